@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.strings import java_trim
-from quarry.operators.joins import broadcast_if_small
+from quarry.sources.storage import stage_table
 
 # Largest number of sub-itemsets one basket may emit.  A basket of n items has
 # 2^n - 1 subsets, so unbounded enumeration must be capped explicitly; use
@@ -36,11 +36,14 @@ def basket_items(line: str | Column, sep: str = ",", trim_items: bool = True, ke
     is Unicode code-point order.  ``trim_items=False`` strips only the line.
     """
     col = F.col(line) if isinstance(line, str) else line
+    quoted = re.escape(sep)
     if trim_items:
-        pieces = F.transform(F.split(col, re.escape(sep), -1), lambda x: java_trim(x))
-    else:
-        pieces = F.split(java_trim(col), re.escape(sep), -1)
-    items = F.array_distinct(F.filter(pieces, lambda x: x != ""))
+        # Control characters next to a separator or a line end are the items'
+        # own edges, so one pass over the line trims every item; this keeps
+        # the parse free of per-item lambdas (which run interpreted).
+        col = F.regexp_replace(col, f"[\\x00-\\x20]*{quoted}[\\x00-\\x20]*", sep.replace("\\", "\\\\").replace("$", "\\$"))
+    pieces = F.split(java_trim(col), quoted, -1)
+    items = F.array_distinct(F.array_remove(pieces, ""))
     return items if keep_order else F.array_sort(items)
 
 
@@ -94,6 +97,44 @@ def _subsets_expr(items: str, min_len: int, max_len: int | None) -> Column:
     return F.expr(f"filter({fold}, s -> size(s) >= {max(min_len, 1)})")
 
 
+def _subsets_by_generators(df: DataFrame, items: str, min_len: int, max_len: int, out: str) -> DataFrame:
+    """Sub-itemsets of up to three items in one pass of nested generators.
+
+    Each item ``a`` is followed by a null "stop" marker and then every later
+    item ``b``; each ``b`` likewise by a stop marker and every item after it.
+    A stop ends the subset, so one chain of explodes yields ``{a}``,
+    ``{a, b}`` and ``{a, b, c}`` without reading the input more than once.
+    Generators, ``slice`` and ``concat`` are code-generated (no per-element
+    lambdas).
+    """
+    keep = [c for c in df.columns if c != items]
+    arr = F.col(items)
+    n = F.size(arr)
+    stop = F.array(F.lit(None).cast("string"))
+    none = F.array().cast("array<string>")
+
+    first = df.select(*keep, arr.alias("_items"), F.posexplode(arr).alias("_i", "_a"))
+    arr, n = F.col("_items"), F.size(F.col("_items"))
+    # level 2: position j = 0 is the stop marker, j >= 1 is items[i + 1 + j] (0-based)
+    later_b = F.slice(arr, F.col("_i") + 2, n) if max_len >= 2 else none
+    second = first.select(*keep, "_items", "_i", "_a", F.posexplode(F.concat(stop, later_b)).alias("_j", "_b"))
+    if max_len >= 3:
+        later_c = F.when(F.col("_b").isNull(), none).otherwise(F.slice(arr, F.col("_i") + F.col("_j") + 2, n))
+    else:
+        later_c = none
+    third = second.select(*keep, "_a", "_b", F.explode(F.concat(stop, later_c)).alias("_c"))
+    size = F.when(F.col("_b").isNull(), 1).when(F.col("_c").isNull(), 2).otherwise(3)
+    itemset = (
+        F.when(F.col("_b").isNull(), F.array("_a"))
+        .when(F.col("_c").isNull(), F.array("_a", "_b"))
+        .otherwise(F.array("_a", "_b", "_c"))
+    )
+    result = third.select(*keep, itemset.alias(out), size.alias("size"))
+    if min_len > 1:
+        result = result.filter(F.col("size") >= min_len)
+    return result
+
+
 def basket_subsets(
     df: DataFrame,
     items: str = "items",
@@ -105,9 +146,13 @@ def basket_subsets(
     """One row per basket and non-empty sorted subset of its items.
 
     ``items`` must hold sorted distinct arrays (see :func:`parse_baskets`).
-    Other columns are carried along.  A basket whose subset count exceeds
-    ``budget`` fails the job with a clear error instead of exhausting memory.
+    Other columns are carried along.  Up to three items, subsets come from
+    nested generators; longer bounds use an array fold, and a basket whose
+    subset count exceeds ``budget`` fails the job with a clear error instead
+    of exhausting memory.
     """
+    if max_len is not None and max_len <= 3:
+        return _subsets_by_generators(df, items, min_len, max_len, out)
     n = F.size(F.col(items))
     count = _binomial_sum(n, max_len)
     guarded = F.when(
@@ -118,19 +163,29 @@ def basket_subsets(
     return df.select(*keep, F.explode(guarded).alias(out)).withColumn("size", F.size(F.col(out)))
 
 
-def prune_rare_items(baskets: DataFrame, key: str, items: str, min_count: int) -> DataFrame:
+# Most frequent items that pruning inlines into the plan as a literal array.
+# There are at most (item entries / min_count) of them, so with a support
+# threshold the list stays small however large the data grows.
+MAX_INLINE_ITEMS = 20_000
+
+
+def prune_rare_items(baskets: DataFrame, key: str, items: str, min_count: int, max_inline: int = MAX_INLINE_ITEMS) -> DataFrame:
     """Drop items found in fewer than ``min_count`` baskets from every basket.
 
-    The frequent-item table is broadcast only when small (it holds at most
-    ``entries / min_count`` rows).  Baskets keep their hash partitioning on
-    ``key`` through the broadcast semi-join, so regrouping them does not shuffle.
+    The frequent items are counted with one partially-aggregated job.  When
+    there are at most ``max_inline`` of them they are intersected with each
+    basket in place (``array_intersect`` keeps the basket's sorted order), with
+    no shuffle.  Beyond that, baskets are exploded, semi-joined to the
+    frequent items and regrouped.
     """
     entries = baskets.select(key, F.explode(F.col(items)).alias("item"))
-    frequent = (
-        entries.groupBy("item").agg(F.count(F.lit(1)).alias("freq")).filter(F.col("freq") >= min_count).select("item")
-    )
-    kept = entries.join(broadcast_if_small(frequent), "item", "left_semi")
-    return kept.groupBy(key).agg(F.array_sort(F.collect_list("item")).alias(items))
+    frequent = entries.groupBy("item").agg(F.count(F.lit(1)).alias("freq")).filter(F.col("freq") >= min_count).select("item")
+    found = [r.item for r in frequent.limit(max_inline + 1).collect()]
+    if len(found) <= max_inline:
+        kept = F.array_intersect(F.col(items), F.array(*[F.lit(x) for x in found]).cast("array<string>"))
+        return baskets.withColumn(items, kept).filter(F.size(F.col(items)) > 0)
+    joined = entries.join(frequent, "item", "left_semi")
+    return joined.groupBy(key).agg(F.array_sort(F.collect_list("item")).alias(items))
 
 
 def itemset_counts(
@@ -190,13 +245,21 @@ def association_rules(
     min_count: int = 1,
     min_antecedent_count: int = 1,
     min_confidence: float = 0.0,
+    materialize: bool = True,
 ) -> DataFrame:
     """Single-consequent rules ``X => y`` from an itemset-count table.
 
     ``counts`` must contain every subset of each itemset it holds (true of
     :func:`itemset_counts` and of FP-Growth output).  Returns ``antecedent,
     consequent, antecedent_count, freq, support, confidence, lift``.
+
+    The count table feeds three joins; with ``materialize`` it is written
+    once under the session's checkpoint folder and read back (which also cuts
+    its lineage) instead of being recomputed for each.  Pass ``False`` for a
+    table already read from storage.
     """
+    if materialize:
+        counts = stage_table(counts, "itemset_counts")
     parents = counts.filter(F.col("freq") >= min_count) if min_count > 1 else counts
     subs = itemset_subpatterns(parents)
     ante = counts.select(F.col("items").alias("antecedent"), F.col("freq").alias("antecedent_count"))
@@ -256,12 +319,12 @@ def min_count_for(min_support: float, n_baskets: int) -> int:
     return int(math.ceil(min_support * n_baskets))
 
 
-def rules_from_itemsets(itemsets: DataFrame, n_baskets: int, min_confidence: float = 0.0) -> DataFrame:
+def rules_from_itemsets(itemsets: DataFrame, n_baskets: int, min_confidence: float = 0.0, materialize: bool = True) -> DataFrame:
     """Rules with any number of antecedent items from a frequent-itemset table.
 
     Returns ``antecedent, consequent, freq, support, confidence, lift``.
     """
-    rules = association_rules(itemsets, n_baskets, min_confidence=min_confidence)
+    rules = association_rules(itemsets, n_baskets, min_confidence=min_confidence, materialize=materialize)
     return rules.select("antecedent", "consequent", "freq", "support", "confidence", "lift")
 
 

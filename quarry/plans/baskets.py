@@ -150,11 +150,11 @@ class MarketBasketResult:
     n_baskets: int
 
 
-def _market_basket(spark: SparkSession, tables_dir: str, max_len: int = 3, min_antecedent_count: int = 2) -> MarketBasketResult:
+def _market_basket(spark: SparkSession, tables_dir: str, max_len: int = 3, min_antecedent_count: int = 2, with_rules: bool = True) -> MarketBasketResult:
     baskets = checkout_baskets(spark, tables_dir)
     n = baskets.count()
     counts = B.itemset_counts(baskets, n, max_len=max_len)
-    rules = B.association_rules(counts, n, min_antecedent_count=min_antecedent_count)
+    rules = B.association_rules(counts, n, min_antecedent_count=min_antecedent_count) if with_rules else None
     return MarketBasketResult(baskets, counts, rules, n)
 
 
@@ -173,10 +173,10 @@ def run_market_basket_rules(spark: SparkSession, tables_dir: str, out_dir: str,
     The itemset table is written first and read back, so the rules are built
     from stored counts rather than by enumerating the subsets again.
     """
-    res = _market_basket(spark, tables_dir, max_len)
+    res = _market_basket(spark, tables_dir, max_len, with_rules=False)
     write_lines(res.baskets.select(F.array_join("items", ",").alias("line")), f"{out_dir}/baskets", col="line")
     write_table(res.itemsets, f"{out_dir}/itemsets")
     stored = spark.read.parquet(f"{out_dir}/itemsets")
-    rules = B.association_rules(stored, res.n_baskets, min_antecedent_count=2)
+    rules = B.association_rules(stored, res.n_baskets, min_antecedent_count=2, materialize=False)
     write_table(rules, f"{out_dir}/rules")
     return MarketBasketResult(res.baskets, stored, spark.read.parquet(f"{out_dir}/rules"), res.n_baskets)

@@ -9,8 +9,9 @@ over the same input resumes instead of starting over.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,3 +32,17 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for ``job`` over ``inputs`` under the checkpoint root."""
     digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/quarry/{job}/{digest}"
+
+
+def stage_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint root and read it back.
+
+    Later steps that use the table several times read the stored copy: the
+    plan is computed a single time, its lineage is cut (a lost executor costs
+    a re-read, not a recomputation), and the copy is columnar, so readers
+    prune columns.  Each call writes a new folder.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/quarry/staged/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
