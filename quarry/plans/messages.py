@@ -21,7 +21,8 @@ from quarry.functions.strings import java_split, java_trim, render_list
 from quarry.operators import metrics as M
 from quarry.operators import models as ML
 from quarry.operators import text as T
-from quarry.operators.records import distinct_by_key, parse_labeled_lines
+from quarry.operators.aggregates import count_by, count_rows, sql_count_by
+from quarry.operators.records import distinct_by_key, parse_labeled_lines, sql_filter
 from quarry.operators.sampling import train_test_split
 from quarry.sources.files import read_table, write_lines, write_table
 
@@ -79,11 +80,7 @@ def message_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_keyword_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All messages and those whose whole line contains 'spam' or 'ham'."""
     m = distinct_by_key(read_table(spark, tables_dir, "sms_lines"), "msg_id")
-    return m.agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("line").like("%spam%")).alias("with_spam"),
-        F.count_if(F.col("line").like("%ham%")).alias("with_ham"),
-    )
+    return count_rows(m, with_spam=F.col("line").like("%spam%"), with_ham=F.col("line").like("%ham%"))
 
 
 def spam_positive_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,10 +116,9 @@ def run_profile_message_corpus(spark: SparkSession, tables_dir: str, view: str =
     """The profile plus its reports; class counts are also produced through SQL."""
     profile = profile_message_corpus(spark, tables_dir)
     rejected = messages(spark, tables_dir).filter(~F.col("has_tab")).select("msg_id", "line")
-    profile.createOrReplaceTempView(view)
-    positives = spark.sql(f"SELECT * FROM {view} WHERE label_double > 0")
-    counts = profile.groupBy("label_double").agg(F.count(F.lit(1)).alias("messages"))
-    counts_sql = spark.sql(f"SELECT label_double, COUNT(*) AS messages FROM {view} GROUP BY label_double")
+    positives = sql_filter(spark, profile, view, "label_double > 0")
+    counts = count_by(profile, ["label_double"], "messages")
+    counts_sql = sql_count_by(spark, profile, view, "label_double", "messages")
     return CorpusProfile(profile, rejected, positives, counts, counts_sql, message_keyword_counts(spark, tables_dir))
 
 
