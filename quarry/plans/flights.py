@@ -24,6 +24,7 @@ from quarry.operators import models as ML
 from quarry.operators.records import distinct_by_key, first_failure, threshold_label
 from quarry.operators.sampling import downsample_class, split_label
 from quarry.sources.files import read_table, write_table
+from quarry.sources.storage import stage_table
 
 SPLIT_SEED = 12345
 DOWNSAMPLE_SEED = 7
@@ -170,10 +171,15 @@ def fit_delay_tree(
     max_depth: int = 5,
     max_bins: int = 32,
 ) -> DelayTree:
-    """Split, fit indexes on training flights, rebalance them, fit the tree, score the test flights."""
+    """Split, fit indexes on training flights, rebalance them, fit the tree, score the test flights.
+
+    The validated flights are staged once as a table: the indexer fit, the
+    tree's passes and the scoring then read it instead of re-running the
+    de-duplication and validation each time.
+    """
     from pyspark.ml import Pipeline
 
-    accepted = flight_delay_labels(spark, tables_dir)
+    accepted = stage_table(flight_delay_labels(spark, tables_dir), "accepted_flights")
     tagged = accepted.withColumn("split", split_label("flight_id", (0.7, 0.3), seed))
     train = tagged.filter(F.col("split") == "train").drop("split")
     test = tagged.filter(F.col("split") == "test").drop("split")
