@@ -209,3 +209,21 @@ def run_flight_delay_tree(spark: SparkSession, tables_dir: str, out_dir: str) ->
     write_table(res.scored, f"{out_dir}/predictions")
     write_table(res.leaves, f"{out_dir}/leaves")
     return res
+
+
+def flight_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days after its flight date each flight row was delivered.
+
+    One row per lag in days: ``lag_days, flights, share, cumulative_share``.
+    The cumulative share tells how long a streaming job must wait (its
+    watermark) to have seen a given fraction of the rows.  The window runs
+    over the per-lag table, whose size is the range of lags, not the data.
+    """
+    from pyspark.sql import Window
+
+    flights = distinct_flights(spark, tables_dir)
+    lag = F.datediff(F.to_date("loaded_at"), F.col("fl_date")).alias("lag_days")
+    per_lag = flights.groupBy(lag).agg(F.count(F.lit(1)).alias("flights"))
+    total = F.sum("flights").over(Window.partitionBy())
+    running = F.sum("flights").over(Window.orderBy("lag_days").rowsBetween(Window.unboundedPreceding, 0))
+    return per_lag.select("lag_days", "flights", (F.col("flights") / total).alias("share"), (running / total).alias("cumulative_share"))

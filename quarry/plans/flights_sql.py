@@ -65,3 +65,12 @@ FLIGHT_DELAY_SHARE_BY_ORIGIN_SQL = (
        avg(delay) AS mean_delay
 FROM acc GROUP BY origin"""
 )
+
+FLIGHT_DELIVERY_LAG_SQL = """
+WITH raw AS (SELECT DISTINCT flight_id, fl_date, loaded_at FROM flight_rows),
+l AS (SELECT CAST(date_diff('day', fl_date, CAST(loaded_at AS DATE)) AS INTEGER) AS lag_days, count(*) AS flights
+      FROM raw GROUP BY 1)
+SELECT lag_days, flights, flights / sum(flights) OVER () AS share,
+       sum(flights) OVER (ORDER BY lag_days ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / sum(flights) OVER () AS cumulative_share
+FROM l
+"""

@@ -315,3 +315,21 @@ def run_spam_filter_tfidf(spark: SparkSession, tables_dir: str, model_dir: str)
     res = fit_spam_filter(spark, tables_dir)
     res.model.write().overwrite().save(model_dir)
     return res
+
+
+def message_length_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text size per class of the accepted messages.
+
+    One row per class (spam, ham): ``class, messages, mean_chars, max_chars,
+    mean_tokens, max_tokens`` where tokens are the non-empty pieces between
+    whitespace characters.  Sizes the tokenisation and hashing work per class.
+    """
+    accepted = parse_labeled_messages(spark, tables_dir)
+    tokens = F.size(F.array_remove(F.split(F.col("text"), r"[ \t\n\x0B\f\r]+", -1), ""))
+    return accepted.groupBy("class").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.avg(F.length("text")).alias("mean_chars"),
+        F.max(F.length("text")).alias("max_chars"),
+        F.avg(tokens).alias("mean_tokens"),
+        F.max(tokens).alias("max_tokens"),
+    )

@@ -104,3 +104,15 @@ r AS (SELECT class, CAST(row_number() OVER (PARTITION BY class ORDER BY occurren
              token, occurrences, messages FROM s)
 SELECT * FROM r WHERE rank <= 20"""
 )
+
+MESSAGE_LENGTH_PROFILE_SQL = (
+    "WITH "
+    + _MESSAGES
+    + r""", a AS (
+  SELECT lower(regexp_replace(class, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')) AS class, text,
+         len(list_filter(regexp_split_to_array(text, '[ \t\n\x0B\f\r]+'), lambda x: x <> '')) AS tokens
+  FROM m WHERE has_tab)
+SELECT class, count(*) AS messages, avg(length(text)) AS mean_chars, max(length(text)) AS max_chars,
+       avg(tokens) AS mean_tokens, max(tokens) AS max_tokens
+FROM a WHERE class IN ('spam', 'ham') GROUP BY class"""
+)

@@ -27,6 +27,7 @@ def con(sf001):
         (P.flight_train_test_split, S.FLIGHT_TRAIN_TEST_SPLIT_SQL),
         (P.flight_delay_downsample, S.FLIGHT_DELAY_DOWNSAMPLE_SQL),
         (P.flight_delay_share_by_origin, S.FLIGHT_DELAY_SHARE_BY_ORIGIN_SQL),
+        (P.flight_delivery_lag, S.FLIGHT_DELIVERY_LAG_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )

@@ -68,6 +68,7 @@ def con(sf001):
         (P.message_clean_tokens, S.MESSAGE_CLEAN_TOKENS_SQL),
         (P.message_term_doc_freq, S.MESSAGE_TERM_DOC_FREQ_SQL),
         (P.message_top_terms_by_class, S.MESSAGE_TOP_TERMS_BY_CLASS_SQL),
+        (P.message_length_profile, S.MESSAGE_LENGTH_PROFILE_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
