@@ -104,3 +104,12 @@ def farthest_point(assigned: DataFrame, features: str = "features") -> list[floa
 def assignment_cost(df: DataFrame, centres: Sequence[Sequence[float]], features: str = "features") -> float:
     """Summed squared distance of every point to its nearest centre."""
     return float(assign_clusters(df.select(features), centres, features).agg(F.sum("sq_distance")).first()[0] or 0.0)
+
+
+def write_clusters(assignments: DataFrame, centres: DataFrame, model: KMeansModel, path: str, pmml: bool = True) -> None:
+    """Publish a clustering: every row's cluster, the centre table, the model and its PMML export."""
+    assignments.write.mode("overwrite").parquet(f"{path}/assignments")
+    centres.write.mode("overwrite").parquet(f"{path}/centres")
+    model.write().overwrite().save(f"{path}/model")
+    if pmml:
+        model.write().format("pmml").overwrite().save(f"{path}/pmml")

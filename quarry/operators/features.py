@@ -65,3 +65,19 @@ def frequency_index(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     counts = stacked.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
     w = Window.partitionBy("column_name").orderBy(F.desc("rows"), F.asc("value"))
     return counts.select("column_name", "value", "rows", (F.row_number().over(w) - 1).cast("double").alias("index"))
+
+
+def chi_square_select(features: str, label: str, top: int, output_col: str = "selected"):
+    """Keep the ``top`` features most dependent on the label by a chi-square test.
+
+    Every distinct feature value is a category (Spark's categorical test
+    allows up to 10,000 distinct values per feature and label).
+    """
+    from pyspark.ml.feature import UnivariateFeatureSelector
+
+    return (
+        UnivariateFeatureSelector(featuresCol=features, labelCol=label, outputCol=output_col, selectionMode="numTopFeatures")
+        .setFeatureType("categorical")
+        .setLabelType("categorical")
+        .setSelectionThreshold(top)
+    )

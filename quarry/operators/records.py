@@ -168,3 +168,17 @@ def first_failure(rules: Sequence[tuple[str, Column]]) -> Column:
     for name, cond in reversed(list(rules)):
         expr = F.when(F.coalesce(cond, F.lit(False)), expr).otherwise(F.lit(name))
     return expr
+
+
+def split_words(df: DataFrame, col: str, sep: str = " ", out: str = "words") -> DataFrame:
+    """Split on a literal separator keeping case and inner empty pieces, dropping trailing ones."""
+    from quarry.functions.strings import java_split
+
+    return df.withColumn(out, java_split(col, sep))
+
+
+def render_tokens(df: DataFrame, col: str, sep: str = " ", out: str = "tokens") -> DataFrame:
+    """Split, trim each piece, and render the list as ``[a, b]``."""
+    from quarry.functions.strings import java_split, java_trim, render_list
+
+    return df.withColumn(out, render_list(F.transform(java_split(col, sep), lambda x: java_trim(x))))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.operators import cluster as C
 from quarry.operators.features import to_vector
 from quarry.operators.records import distinct_by_key
-from quarry.sources.files import read_table, write_table
+from quarry.sources.files import read_table
 
 # The 16 home fields in table order.
 FIELDS = (
@@ -60,10 +60,7 @@ def home_neighbourhood_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame
 def run_home_neighbourhood_kmeans(spark: SparkSession, tables_dir: str, out_dir: str) -> Neighbourhoods:
     """Write assignments and centres, and export the model as PMML."""
     res = fit_neighbourhoods(spark, tables_dir)
-    write_table(res.assignments, f"{out_dir}/assignments")
-    write_table(res.centres, f"{out_dir}/centres")
-    res.model.write().format("pmml").overwrite().save(f"{out_dir}/pmml")
-    res.model.write().overwrite().save(f"{out_dir}/model")
+    C.write_clusters(res.assignments, res.centres, res.model, out_dir)
     return res
 
 

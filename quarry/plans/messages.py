@@ -21,6 +21,7 @@ from quarry.functions.strings import java_split, java_trim, render_list
 from quarry.operators import metrics as M
 from quarry.operators import models as ML
 from quarry.operators import text as T
+from quarry.operators.features import chi_square_select
 from quarry.operators.aggregates import count_by, count_rows, sql_count_by
 from quarry.operators.records import distinct_by_key, parse_labeled_lines, sql_filter
 from quarry.operators.sampling import train_test_split
@@ -276,8 +277,6 @@ def classify_messages_hashed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tfidf_filter_stages(num_features: int = NUM_BUCKETS, select_top: int | None = None) -> list:
     """Clean tokens -> hashed counts -> IDF -> (optional chi-square selection) -> logistic regression."""
-    from pyspark.ml.feature import UnivariateFeatureSelector
-
     stages = [
         T.word_tokenizer("text", "words"),
         T.stop_words_remover("words", "tokens"),
@@ -285,12 +284,7 @@ def tfidf_filter_stages(num_features: int = NUM_BUCKETS, select_top: int | None
         T.idf("tf", "features"),
     ]
     if select_top:
-        stages.append(
-            UnivariateFeatureSelector(featuresCol="features", labelCol="label", outputCol="selected", selectionMode="numTopFeatures")
-            .setFeatureType("categorical")
-            .setLabelType("categorical")
-            .setSelectionThreshold(select_top)
-        )
+        stages.append(chi_square_select("features", "label", select_top, "selected"))
         stages.append(ML.logistic(max_iter=10, reg=0.01, features="selected"))
     else:
         stages.append(ML.logistic(max_iter=10, reg=0.01))

@@ -148,3 +148,17 @@ def test_keyed_split_and_downsample(spark):
     assert abs(kept.filter("label = 0").count() / 16000 - 0.15) < 0.02
     again = downsample_class(df.repartition(7), "k", "label", 0.0, 0.15, 3)
     assert sorted(r.k for r in again.collect()) == sorted(r.k for r in kept.collect())
+
+
+def test_split_and_render_operators(spark):
+    df = spark.createDataFrame([(" a  b  ",), ("",)], "t string")
+    got = [(r.words, r.tokens) for r in R.render_tokens(R.split_words(df, "t"), "t").collect()]
+    assert got == [(["", "a", "", "b"], "[, a, , b]"), ([], "[]")]
+
+
+def test_spam_filter_with_bucket_selection(spark, sf001):
+    from quarry.plans import messages as PM
+
+    res = PM.fit_spam_filter(spark, sf001, select_top=10)
+    assert res.model.stages[-2].selectedFeatures is not None and len(res.model.stages[-2].selectedFeatures) == 10
+    assert res.accuracy.first().accuracy > 0.8
