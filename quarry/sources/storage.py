@@ -28,10 +28,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Bumped whenever a job's streaming state or output layout changes, so state
+# written by an older layout is never resumed by incompatible code.
+STATE_FORMAT = 1
+
+
 def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for ``job`` over ``inputs`` under the checkpoint root."""
     digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/quarry/{job}/{digest}"
+    return f"{checkpoint_root(spark)}/quarry/state-v{STATE_FORMAT}/{job}/{digest}"
 
 
 def stage_table(df: DataFrame, name: str) -> DataFrame:
