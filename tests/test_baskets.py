@@ -144,3 +144,16 @@ def test_run_parse_basket_lines_round_trip(spark, sf0001, out_dir):
 def test_odd_tables_run(spark, odd_dir):
     assert P.basket_association_rules(spark, odd_dir).count() >= 0
     assert P.basket_size_histogram(spark, odd_dir).agg(F.sum("share")).first()[0] == pytest.approx(1.0)
+
+
+def test_sku_mining_from_text_part_files(spark, sf001, out_dir):
+    raw = spark.read.parquet(f"{sf001}/sku_baskets.parquet").dropDuplicates(["basket_id"])
+    raw.select("line").repartition(3).write.text(f"{out_dir}/sku")
+    from_lines = P.sku_frequent_itemsets_from_lines(spark, f"{out_dir}/sku")
+    assert sorted(rows_of(from_lines)) == sorted(rows_of(P.sku_frequent_itemsets(spark, sf001)))
+
+
+def test_sku_tokens_drop_empties(spark):
+    df = spark.createDataFrame([(1, "K1  K2 K1 "), (2, " "), (3, "")], "basket_id long, line string")
+    got = {r.basket_id: r.items for r in P.sku_baskets_from(df).collect()}
+    assert got == {1: ["K1", "K2"]}
