@@ -136,3 +136,45 @@ sub(basket_id, items, last) AS (
 SELECT items, CAST(len(items) AS INTEGER) AS size, count(*) AS freq
 FROM sub, nb GROUP BY items, nb.n HAVING count(*) >= ceil(0.2 * nb.n)
 """
+
+# Frequent itemsets of any size, level by level (Apriori): each frequent set
+# is extended by a later frequent item, counted over the baskets holding all
+# of the set, and kept when it reaches ceil(0.01 * N).
+_FREQUENT = r"""
+RECURSIVE raw AS (SELECT DISTINCT basket_id, line FROM basket_lines),
+entries AS (
+  SELECT DISTINCT basket_id, item FROM (
+    SELECT basket_id, regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS item
+    FROM raw, unnest(string_split(line, ',')) AS t(x))
+  WHERE item <> ''),
+nb AS (SELECT count(DISTINCT basket_id) AS n, CAST(ceil(0.01 * count(DISTINCT basket_id)) AS BIGINT) AS m FROM entries),
+f1 AS (SELECT item FROM entries, nb GROUP BY item, nb.m HAVING count(*) >= nb.m),
+fe AS (SELECT e.basket_id, e.item FROM entries e SEMI JOIN f1 ON f1.item = e.item),
+fs(items, last, freq, k) AS (
+  SELECT [item], item, count(*), 1 FROM fe GROUP BY item
+  UNION ALL
+  SELECT c.items, c.last, c.freq, c.k FROM (
+    SELECT list_append(s.items, e.item) AS items, e.item AS last, count(*) AS freq, s.k + 1 AS k
+    FROM (SELECT DISTINCT items, last, k FROM fs) s
+    JOIN fe b ON b.item = s.items[1]
+    JOIN fe e ON e.basket_id = b.basket_id AND e.item > s.last
+    WHERE (SELECT count(*) FROM fe x WHERE x.basket_id = b.basket_id AND list_contains(s.items, x.item)) = len(s.items)
+    GROUP BY s.items, e.item, s.k) c, nb
+  WHERE c.freq >= nb.m)
+"""
+
+BASKET_FREQUENT_ITEMSETS_SQL = (
+    "WITH " + _FREQUENT + "SELECT items, CAST(len(items) AS INTEGER) AS size, freq, freq / nb.n AS support FROM fs, nb"
+)
+
+FREQUENT_ITEMSET_RULES_SQL = (
+    "WITH "
+    + _FREQUENT
+    + r""", r AS (
+  SELECT list_filter(s.items, lambda v: v <> y) AS antecedent, y AS consequent, s.freq
+  FROM fs s, unnest(s.items) AS t(y) WHERE len(s.items) >= 2)
+SELECT r.antecedent, r.consequent, r.freq, r.freq / nb.n AS support, r.freq / a.freq AS confidence,
+       (r.freq / a.freq) / (c.freq / nb.n) AS lift
+FROM r JOIN fs a ON a.items = r.antecedent JOIN fs c ON c.items = [r.consequent], nb
+WHERE r.freq / a.freq >= 0.1"""
+)

@@ -85,7 +85,9 @@ def fit_letters_forest(spark: SparkSession, tables_dir: str, seed: int = 12345)
     """Five-tree forest (depth 20, 40 bins, continuous features) whose trees vote."""
     pts = letter_labeled_points(spark, tables_dir).withColumn("features", to_vector("features"))
     train, test = train_test_split(pts, "sample_id", (0.7, 0.3), seed)
-    model = ML.forest(trees=5, max_depth=20, max_bins=40, seed=seed, subset="auto").fit(train)
+    # Deep trees: keep each row's node id between passes instead of re-walking the tree.
+    rf = ML.forest(trees=5, max_depth=20, max_bins=40, seed=seed, subset="auto").setCacheNodeIds(True).setMaxMemoryInMB(512)
+    model = rf.fit(train)
     scored = ML.voting_predictions(model, test).select("sample_id", "label", "prediction")
     return _report(model, scored)
 

@@ -31,6 +31,8 @@ def con(sf001):
         (P.basket_size_histogram, S.BASKET_SIZE_HISTOGRAM_SQL),
         (P.parse_basket_lines, S.PARSE_BASKET_LINES_SQL),
         (P.sku_frequent_itemsets, S.SKU_FREQUENT_ITEMSETS_SQL),
+        (P.basket_frequent_itemsets, S.BASKET_FREQUENT_ITEMSETS_SQL),
+        (P.frequent_itemset_rules, S.FREQUENT_ITEMSET_RULES_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
