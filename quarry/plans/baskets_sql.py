@@ -178,3 +178,6 @@ SELECT r.antecedent, r.consequent, r.freq, r.freq / nb.n AS support, r.freq / a.
 FROM r JOIN fs a ON a.items = r.antecedent JOIN fs c ON c.items = [r.consequent], nb
 WHERE r.freq / a.freq >= 0.1"""
 )
+
+# Final state of the streaming per-product counts: baskets containing each item.
+STREAM_BASKET_ITEM_COUNTS_SQL = "WITH " + _ENTRIES + "SELECT items[1] AS item, freq AS baskets FROM c1"

@@ -116,3 +116,11 @@ SELECT class, count(*) AS messages, avg(length(text)) AS mean_chars, max(length(
        avg(tokens) AS mean_tokens, max(tokens) AS max_tokens
 FROM a WHERE class IN ('spam', 'ham') GROUP BY class"""
 )
+
+# Final state of the streaming per-label counts.
+STREAM_MESSAGE_CLASS_COUNTS_SQL = (
+    "WITH "
+    + _MESSAGES
+    + """SELECT CASE WHEN lower(class) = 'spam' THEN 1.0 ELSE 0.0 END AS label_double, count(*) AS messages
+FROM m WHERE has_tab GROUP BY 1"""
+)

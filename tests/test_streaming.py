@@ -88,3 +88,12 @@ def test_flight_scoring_once_per_flight(spark, sf0001, tmp_path):
 def test_registered_stream_jobs_use_checkpoint_root(spark, sf0001):
     counts = S.stream_message_class_counts(spark, sf0001)
     assert counts.agg(F.sum("messages")).first()[0] == PM.messages(spark, sf0001).filter("has_tab").count()
+
+
+def test_stream_results_match_reference_sql(spark, sf001, tmp_path):
+    from quarry.plans import baskets_sql, messages_sql
+    from tests.helpers import assert_matches_sql, duck
+
+    con = duck(sf001)
+    assert_matches_sql(S.stream_basket_item_counts(spark, sf001, work=str(tmp_path / "b")), con, baskets_sql.STREAM_BASKET_ITEM_COUNTS_SQL)
+    assert_matches_sql(S.stream_message_class_counts(spark, sf001, work=str(tmp_path / "m")), con, messages_sql.STREAM_MESSAGE_CLASS_COUNTS_SQL)
