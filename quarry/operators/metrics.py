@@ -107,7 +107,7 @@ def roc_auc_binned(df: DataFrame, label: str = "label", score: str = "score", bi
     return cum.agg(
         F.sum("pos").cast("long").alias("positives"),
         F.sum("neg").cast("long").alias("negatives"),
-        (F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))) / (F.sum("pos") * F.sum("neg"))).alias("auc_estimate"),
+        F.try_divide(F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))), F.sum("pos") * F.sum("neg")).alias("auc_estimate"),
     )
 
 
@@ -127,14 +127,16 @@ def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "p
         F.sum((p - l) * (p - l)).alias("se"),
         F.sum(F.abs(p - l)).alias("ae"),
     )
-    m = F.col("sl") / F.col("n")
-    mse = F.col("se") / F.col("n")
-    ss_tot = F.col("sll") - F.col("n") * m * m
+    # try_divide: an empty table or a constant label gives null, not a failure
+    n = F.col("n").cast("double")
+    m = F.try_divide(F.col("sl"), n)
+    mse = F.try_divide(F.col("se"), n)
+    ss_tot = F.col("sll") - n * m * m
     return s.select(
         F.col("n").cast("long"),
         mse.alias("mse"),
         F.sqrt(mse).alias("rmse"),
-        (F.col("ae") / F.col("n")).alias("mae"),
-        (F.lit(1.0) - F.col("se") / ss_tot).alias("r2"),
-        ((F.col("spp") - 2.0 * m * F.col("sp") + F.col("n") * m * m) / F.col("n")).alias("explained_variance"),
+        F.try_divide(F.col("ae"), n).alias("mae"),
+        (F.lit(1.0) - F.try_divide(F.col("se"), ss_tot)).alias("r2"),
+        F.try_divide(F.col("spp") - 2.0 * m * F.col("sp") + n * m * m, n).alias("explained_variance"),
     )

@@ -168,3 +168,14 @@ def test_fixed_centres_include_empty_cluster(spark):
     assert got[1] == (0, 0.0) and got[2] == (1, 0.0) and got[3][0] == 0
     cost = {r.cluster: (r.homes, r.cost) for r in C.cluster_cost(assigned, 4).collect()}
     assert cost[2] == (0, 0.0) and cost[3] == (0, 0.0)
+
+
+def test_metrics_on_degenerate_tables(spark):
+    empty = spark.createDataFrame([], "label double, prediction double")
+    r = M.regression_metrics(empty).first()
+    assert r.n == 0 and r.mse is None
+    const = spark.createDataFrame([(1.0, 1.0), (1.0, 0.0)], "label double, prediction double")
+    assert M.regression_metrics(const).first().r2 is None
+    assert M.accuracy(empty).first().accuracy == 0.0
+    one_class = spark.createDataFrame([(1.0, 0.3), (1.0, 0.5)], "label double, score double")
+    assert M.roc_auc_binned(one_class, "label", "score").first().auc_estimate is None
