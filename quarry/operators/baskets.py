@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.strings import java_trim
+from quarry.operators.joins import broadcast_if_small
 from quarry.sources.storage import stage_table
 
 # Largest number of sub-itemsets one basket may emit.  A basket of n items has
@@ -374,3 +375,44 @@ def distinct_items_per_group(baskets: DataFrame, group: str, items: str = "items
     return n.join(est, group, "left").select(
         group, "baskets", F.coalesce(F.col("distinct_items_estimate"), F.lit(0)).cast("double").alias("distinct_items_estimate")
     )
+
+
+def grouped_itemset_counts(baskets: DataFrame, group: str, items: str = "items", max_len: int = 3) -> DataFrame:
+    """Baskets containing each itemset within each group: ``group, items, size, freq``.
+
+    The count is keyed on ``(group, itemset)`` with partial aggregation, so a
+    group holding a large share of the baskets is combined map-side.
+    """
+    subsets = basket_subsets(baskets.select(group, items), items=items, max_len=max_len, out="itemset")
+    counts = subsets.groupBy(group, "itemset").agg(F.count(F.lit(1)).alias("freq"))
+    return counts.select(group, F.col("itemset").alias("items"), F.size("itemset").alias("size"), "freq")
+
+
+def grouped_association_rules(counts: DataFrame, group_sizes: DataFrame, group: str, min_support: float = 0.004) -> DataFrame:
+    """Single-consequent rules within each group, kept at ``freq >= ceil(min_support * N_group)``.
+
+    ``group_sizes`` holds ``group, n`` (baskets per group); it has one row per
+    group, and is broadcast only after its size is checked.  The count table
+    is staged once because three joins read it.
+    """
+    counts = stage_table(counts, "grouped_itemset_counts")
+    sizes = broadcast_if_small(group_sizes.select(group, F.col("n").cast("double").alias("n")))
+    multi = counts.filter(F.size("items") >= 2)
+    subs = multi.select(group, F.col("items").alias("itemset"), F.col("freq").alias("itemset_freq"), F.explode("items").alias("consequent"))
+    subs = subs.withColumn("antecedent", F.array_remove("itemset", F.col("consequent")))
+    ante = counts.select(group, F.col("items").alias("antecedent"), F.col("freq").alias("antecedent_count"))
+    cons = counts.filter(F.size("items") == 1).select(group, F.col("items")[0].alias("consequent"), F.col("freq").alias("consequent_count"))
+    joined = subs.join(ante, [group, "antecedent"]).join(cons, [group, "consequent"]).join(sizes, group)
+    conf = F.col("itemset_freq") / F.col("antecedent_count")
+    rules = joined.select(
+        group,
+        "antecedent",
+        "consequent",
+        "antecedent_count",
+        F.col("itemset_freq").alias("freq"),
+        (F.col("itemset_freq") / F.col("n")).alias("support"),
+        conf.alias("confidence"),
+        (conf / (F.col("consequent_count") / F.col("n"))).alias("lift"),
+        F.ceil(F.lit(min_support) * F.col("n")).alias("_min"),
+    )
+    return rules.filter(F.col("freq") >= F.col("_min")).drop("_min")

@@ -180,3 +180,16 @@ def run_market_basket_rules(spark: SparkSession, tables_dir: str, out_dir: str,
     rules = B.association_rules(stored, res.n_baskets, min_antecedent_count=2, materialize=False)
     write_table(rules, f"{out_dir}/rules")
     return MarketBasketResult(res.baskets, stored, spark.read.parquet(f"{out_dir}/rules"), res.n_baskets)
+
+
+def basket_rules_by_store(spark: SparkSession, tables_dir: str, min_support: float = RULE_MIN_SUPPORT) -> DataFrame:
+    """Association rules (antecedents of one or two items) computed within each store.
+
+    Each store's rules need ``freq >= ceil(min_support * N_store)``, where
+    ``N_store`` counts the store's non-empty baskets, so the large hub store's
+    buying patterns can be compared with the rest.
+    """
+    baskets = checkout_baskets(spark, tables_dir)
+    sizes = baskets.groupBy("store_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = B.grouped_itemset_counts(baskets, "store_id")
+    return B.grouped_association_rules(counts, sizes, "store_id", min_support)

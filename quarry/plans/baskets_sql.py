@@ -181,3 +181,29 @@ WHERE r.freq / a.freq >= 0.1"""
 
 # Final state of the streaming per-product counts: baskets containing each item.
 STREAM_BASKET_ITEM_COUNTS_SQL = "WITH " + _ENTRIES + "SELECT items[1] AS item, freq AS baskets FROM c1"
+
+BASKET_RULES_BY_STORE_SQL = r"""
+WITH raw AS (SELECT DISTINCT basket_id, store_id, line FROM basket_lines),
+entries AS (
+  SELECT DISTINCT basket_id, store_id, item FROM (
+    SELECT basket_id, store_id, regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS item
+    FROM raw, unnest(string_split(line, ',')) AS t(x))
+  WHERE item <> ''),
+nb AS (SELECT store_id, count(DISTINCT basket_id) AS n FROM entries GROUP BY store_id),
+c1 AS (SELECT store_id, [item] AS items, count(*) AS freq FROM entries GROUP BY store_id, item),
+c2 AS (SELECT a.store_id, [a.item, b.item] AS items, count(*) AS freq
+       FROM entries a JOIN entries b ON a.basket_id = b.basket_id AND a.item < b.item GROUP BY a.store_id, a.item, b.item),
+c3 AS (SELECT a.store_id, [a.item, b.item, c.item] AS items, count(*) AS freq
+       FROM entries a JOIN entries b ON a.basket_id = b.basket_id AND a.item < b.item
+       JOIN entries c ON a.basket_id = c.basket_id AND b.item < c.item GROUP BY a.store_id, a.item, b.item, c.item),
+counts AS (SELECT * FROM c1 UNION ALL SELECT * FROM c2 UNION ALL SELECT * FROM c3),
+subs AS (SELECT store_id, items AS itemset, freq AS itemset_freq, y AS consequent, list_filter(items, lambda v: v <> y) AS antecedent
+         FROM counts, unnest(items) AS t(y) WHERE len(items) >= 2)
+SELECT s.store_id, s.antecedent, s.consequent, a.freq AS antecedent_count, s.itemset_freq AS freq,
+       s.itemset_freq / nb.n AS support, s.itemset_freq / a.freq AS confidence,
+       (s.itemset_freq / a.freq) / (c.freq / nb.n) AS lift
+FROM subs s JOIN counts a ON a.store_id = s.store_id AND a.items = s.antecedent
+JOIN c1 c ON c.store_id = s.store_id AND c.items = [s.consequent]
+JOIN nb ON nb.store_id = s.store_id
+WHERE s.itemset_freq >= ceil(0.004 * nb.n)
+"""

@@ -33,6 +33,7 @@ def con(sf001):
         (P.sku_frequent_itemsets, S.SKU_FREQUENT_ITEMSETS_SQL),
         (P.basket_frequent_itemsets, S.BASKET_FREQUENT_ITEMSETS_SQL),
         (P.frequent_itemset_rules, S.FREQUENT_ITEMSET_RULES_SQL),
+        (P.basket_rules_by_store, S.BASKET_RULES_BY_STORE_SQL),
     ],
     ids=lambda x: getattr(x, "__name__", "sql"),
 )
