@@ -392,11 +392,14 @@ def grouped_association_rules(counts: DataFrame, group_sizes: DataFrame, group:
     """Single-consequent rules within each group, kept at ``freq >= ceil(min_support * N_group)``.
 
     ``group_sizes`` holds ``group, n`` (baskets per group); it has one row per
-    group, and is broadcast only after its size is checked.  The count table
-    is staged once because three joins read it.
+    group, and is broadcast only after its size is checked.  Every count a
+    kept rule needs (its itemset, antecedent and consequent) is at least the
+    group's floor, so counts below it are dropped first; the rest is staged
+    once because three joins read it.
     """
-    counts = stage_table(counts, "grouped_itemset_counts")
     sizes = broadcast_if_small(group_sizes.select(group, F.col("n").cast("double").alias("n")))
+    floor = F.ceil(F.lit(min_support) * F.col("n"))
+    counts = stage_table(counts.join(sizes, group).filter(F.col("freq") >= floor).drop("n"), "grouped_itemset_counts")
     multi = counts.filter(F.size("items") >= 2)
     subs = multi.select(group, F.col("items").alias("itemset"), F.col("freq").alias("itemset_freq"), F.explode("items").alias("consequent"))
     subs = subs.withColumn("antecedent", F.array_remove("itemset", F.col("consequent")))
