@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from the session settings."""
     # The configured root is stable across applications; the context's own
-    # checkpoint folder carries a per-application suffix.
-    root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    # checkpoint folder carries a per-application suffix, so it comes second.
+    root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: configure a shared folder for job state"

@@ -23,7 +23,11 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
     disk with checkpointed snapshots instead of on the JVM heap.
     """
     key = "spark.sql.streaming.stateStore.providerClass"
-    if not spark.sparkContext.getConf().contains(key):
+    try:
+        chosen = spark.sparkContext.getConf().contains(key)
+    except Exception:
+        return
+    if not chosen:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
