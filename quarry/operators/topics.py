@@ -31,3 +31,13 @@ def topic_term_weights(model: LDAModel) -> DataFrame:
     return desc.select(
         F.col("topic").cast("int").alias("topic"), F.explode(F.arrays_zip("termIndices", "termWeights")).alias("tw")
     ).select("topic", F.col("tw.termIndices").cast("int").alias("term"), F.col("tw.termWeights").alias("weight"), F.lit(v).alias("vocab_size"))
+
+
+def describe_topics_with_words(model: LDAModel, vocabulary: list[str], terms: int = 5) -> DataFrame:
+    """Like :func:`describe_topics`, with each term index replaced by its word.
+
+    ``vocabulary`` is a fitted ``CountVectorizerModel.vocabulary``; its size is
+    the vectoriser's ``vocabSize`` parameter, so it is inlined as a literal.
+    """
+    words = F.array(*[F.lit(w) for w in vocabulary])
+    return describe_topics(model, terms).withColumn("word", F.element_at(words, F.col("term") + 1))

@@ -20,9 +20,33 @@ from quarry.plans.messages import message_features
 class TopicFit:
     model: LDAModel
     corpus: DataFrame
+    vocabulary: list[str] | None = None
 
 
-def fit_message_topics(spark: SparkSession, tables_dir: str, k: int = 10, max_iter: int = 10, seed: int = 5) -> TopicFit:
+def fit_message_topics(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 10,
+    max_iter: int = 10,
+    seed: int = 5,
+    vocabulary: str = "hashed",
+    vocab_size: int = 1000,
+) -> TopicFit:
+    """Fit LDA on the message corpus.
+
+    ``vocabulary="hashed"`` uses the 100-bucket TF-IDF features (terms are
+    bucket numbers); ``"words"`` counts the clean tokens over the
+    ``vocab_size`` most frequent words, so topics read as words.
+    """
+    if vocabulary == "words":
+        from pyspark.ml.feature import CountVectorizer
+
+        from quarry.plans.messages import message_clean_tokens
+
+        tokens = message_clean_tokens(spark, tables_dir)
+        cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size).fit(tokens)
+        corpus = cv.transform(tokens).select("msg_id", "features")
+        return TopicFit(TP.fit_topics(corpus, k=k, max_iter=max_iter, seed=seed), corpus, list(cv.vocabulary))
     corpus = message_features(spark, tables_dir).select("msg_id", array_to_vector("features").alias("features"))
     return TopicFit(TP.fit_topics(corpus, k=k, max_iter=max_iter, seed=seed), corpus)
 

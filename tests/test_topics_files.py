@@ -27,6 +27,13 @@ def test_topics_describe_and_matrix(spark, sf001):
         assert full[(t, term)] == pytest.approx(wt)
 
 
+def test_topics_over_words(spark, sf0001):
+    fit = topics.fit_message_topics(spark, sf0001, k=4, vocabulary="words", vocab_size=200)
+    desc = topics.TP.describe_topics_with_words(fit.model, fit.vocabulary, 5).collect()
+    assert len(desc) == 20
+    assert all(r.word == fit.vocabulary[r.term] for r in desc)
+
+
 def test_topic_fit_metrics(spark, sf0001):
     m = topics.topic_fit_metrics(spark, sf0001).first()
     assert m.log_likelihood < 0 and m.log_perplexity > 0 and m.documents > 0
