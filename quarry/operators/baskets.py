@@ -37,6 +37,7 @@ def basket_items(line: str | Column, sep: str = ",", trim_items: bool = True, ke
     is Unicode code-point order.  ``trim_items=False`` strips only the line.
     """
     col = F.col(line) if isinstance(line, str) else line
+    col = F.coalesce(col, F.lit(""))  # a missing line is an empty basket
     quoted = re.escape(sep)
     if trim_items:
         # Control characters next to a separator or a line end are the items'

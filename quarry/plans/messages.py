@@ -44,7 +44,10 @@ def _class_norm():
 def parse_labeled_messages_split(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Accepted messages and the quarantine (``msg_id, line, reason``)."""
     m = messages(spark, tables_dir).withColumn("class_norm", _class_norm())
-    reason = F.when(~F.col("has_tab"), F.lit("no_tab")).when(~F.col("class_norm").isin("spam", "ham"), F.lit("bad_class"))
+    # null-safe: a missing line has no tab, a missing class is not usable
+    has_tab = F.coalesce(F.col("has_tab"), F.lit(False))
+    usable = F.coalesce(F.col("class_norm").isin("spam", "ham"), F.lit(False))
+    reason = F.when(~has_tab, F.lit("no_tab")).when(~usable, F.lit("bad_class"))
     tagged = m.withColumn("reason", reason)
     accepted = tagged.filter(F.col("reason").isNull()).select(
         "msg_id",

@@ -47,11 +47,11 @@ def test_subsets_match_sql(spark, sf0001):
 
 def test_parse_strips_control_and_dedups(spark):
     df = spark.createDataFrame(
-        [(1, " b ,a,\ta\t,, c"), (2, ""), (3, " , "), (4, "Ä,a,B")], "basket_id long, line string"
+        [(1, " b ,a,\ta\t,, c"), (2, ""), (3, " , "), (4, "Ä,a,B"), (5, None)], "basket_id long, line string"
     )
     got = {r.basket_id: r.items for r in B.parse_baskets(df).collect()}
     assert got[1] == ["a", "b", "c"]
-    assert got[2] == [] and got[3] == []
+    assert got[2] == [] and got[3] == [] and got[5] == []
     # code-point order: upper case before lower case, non-ASCII last
     assert got[4] == ["B", "a", "Ä"]
 

@@ -224,3 +224,13 @@ def test_java_split_rendering(spark):
 def test_odd_tables_run(spark, odd_dir):
     assert P.parse_labeled_messages(spark, odd_dir).count() >= 0
     assert P.message_tfidf_features(spark, odd_dir).count() >= 0
+
+
+def test_parse_quarantines_null_and_odd_lines(spark, tmp_path):
+    # made-up message lines, including a missing one
+    rows = [(1, "spam\tbuy now"), (2, None), (3, " Ham \thi"), (4, "junk\tx"), (5, "no tab here")]
+    df = spark.createDataFrame(rows, "msg_id long, line string").withColumn("received_at", F.current_timestamp())
+    df.write.parquet(str(tmp_path / "sms_lines.parquet"))
+    acc, q = P.parse_labeled_messages_split(spark, str(tmp_path))
+    assert sorted((r.msg_id, r["class"]) for r in acc.collect()) == [(1, "spam"), (3, "ham")]
+    assert sorted((r.msg_id, r.reason) for r in q.collect()) == [(2, "no_tab"), (4, "bad_class"), (5, "no_tab")]
