@@ -168,7 +168,7 @@ def basket_subsets(
 # Most frequent items that pruning inlines into the plan as a literal array.
 # There are at most (item entries / min_count) of them, so with a support
 # threshold the list stays small however large the data grows.
-MAX_INLINE_ITEMS = 20_000
+MAX_INLINE_ITEMS = 5_000
 
 
 def prune_rare_items(baskets: DataFrame, key: str, items: str, min_count: int, max_inline: int = MAX_INLINE_ITEMS) -> DataFrame:

@@ -160,3 +160,12 @@ def test_sku_tokens_drop_empties(spark):
     df = spark.createDataFrame([(1, "K1  K2 K1 "), (2, " "), (3, "")], "basket_id long, line string")
     got = {r.basket_id: r.items for r in P.sku_baskets_from(df).collect()}
     assert got == {1: ["K1", "K2"]}
+
+
+def test_pruning_join_path_matches_inline_path(spark, sf001):
+    baskets = P.checkout_baskets(spark, sf001).select("basket_id", "items")
+    n = baskets.count()
+    m = B.min_count_for(0.004, n)
+    inline = B.prune_rare_items(baskets, "basket_id", "items", m)
+    joined = B.prune_rare_items(baskets, "basket_id", "items", m, max_inline=0)
+    assert sorted(rows_of(inline)) == sorted(rows_of(joined.select(*inline.columns)))
