@@ -55,3 +55,14 @@ def test_whole_files_of_tables(spark, sf0001):
     assert names == sorted(f for f in os.listdir(sf0001) if f.endswith(".parquet"))
     for r in rows:
         assert len(r.content) == r.length == os.path.getsize(r.path.replace("file:", ""))
+
+
+def test_command_line_finds_jobs():
+    from quarry.__main__ import find_job
+    from quarry.plans import baskets as PB
+    from quarry.streaming import jobs as SJ
+
+    assert find_job("basket_association_rules") is PB.basket_association_rules
+    assert find_job("stream_message_class_counts") is SJ.stream_message_class_counts
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
