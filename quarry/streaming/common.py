@@ -31,11 +31,27 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory, asked of the cluster's file system."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+    except Exception:
+        return False
+
+
 def table_stream(spark: SparkSession, folder: str, name: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` (only ``<name>.parquet`` when ``name`` is given).
+    """Stream the Parquet files of a table.
 
-    New files dropped into the folder are picked up by later micro-batches.
+    With ``name``, the table is ``<folder>/<name>.parquet``: either one file
+    (streamed from ``folder`` with a file-name filter) or a folder of part
+    files.  Without it, every Parquet file in ``folder`` is streamed.  New
+    files dropped into the streamed folder are picked up by later micro-batches.
     """
+    if name and _is_directory(spark, f"{folder.rstrip('/')}/{name}.parquet"):
+        folder, name = f"{folder.rstrip('/')}/{name}.parquet", None
     pattern = f"{name}.parquet" if name else "*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)

@@ -97,3 +97,10 @@ def test_stream_results_match_reference_sql(spark, sf001, tmp_path):
     con = duck(sf001)
     assert_matches_sql(S.stream_basket_item_counts(spark, sf001, work=str(tmp_path / "b")), con, baskets_sql.STREAM_BASKET_ITEM_COUNTS_SQL)
     assert_matches_sql(S.stream_message_class_counts(spark, sf001, work=str(tmp_path / "m")), con, messages_sql.STREAM_MESSAGE_CLASS_COUNTS_SQL)
+
+
+def test_stream_reads_table_stored_as_folder(spark, sf0001, tmp_path):
+    tables = tmp_path / "tables"
+    spark.read.parquet(f"{sf0001}/sms_lines.parquet").repartition(3).write.parquet(str(tables / "sms_lines.parquet"))
+    counts = S.stream_message_class_counts(spark, str(tables), work=str(tmp_path / "w"))
+    assert counts.agg(F.sum("messages")).first()[0] == PM.messages(spark, sf0001).filter("has_tab").count()
