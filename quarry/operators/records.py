@@ -93,11 +93,17 @@ def labeled_points(
     feature_cols: Sequence[str],
     key: str | None = None,
     pad_to: int | None = None,
+    length: int | None = None,
 ) -> DataFrame:
-    """A label and an array of numeric fields, optionally zero-padded to ``pad_to``."""
-    feats = F.array(*[F.col(c).cast("double") for c in feature_cols])
-    if pad_to is not None and pad_to > len(feature_cols):
-        feats = F.concat(feats, F.array_repeat(F.lit(0.0), pad_to - len(feature_cols)))
+    """A label and an array of numeric fields.
+
+    ``length`` keeps only the first fields; ``pad_to`` zero-pads the array to
+    that size (``length=28, pad_to=30`` gives 28 measurements and two zeros).
+    """
+    cols = list(feature_cols)[:length] if length is not None else list(feature_cols)
+    feats = F.array(*[F.col(c).cast("double") for c in cols])
+    if pad_to is not None and pad_to > len(cols):
+        feats = F.concat(feats, F.array_repeat(F.lit(0.0), pad_to - len(cols)))
     cols = ([F.col(key)] if key else []) + [label.alias("label"), feats.alias("features")]
     return df.select(*cols)
 

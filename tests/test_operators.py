@@ -57,6 +57,8 @@ def test_cast_and_rebase_and_vectors(spark):
     assert R.parse_vectors(df, "v").first().features == [2.5, 1.0, 0.0]
     pts = R.labeled_points(df, F.lit(1.0), ["a", "b"], key="k", pad_to=4).first()
     assert pts.features == [1.0, 3.0, 0.0, 0.0]
+    short = R.labeled_points(df, F.lit(0.0), ["a", "b"], length=1, pad_to=2).first()
+    assert short.features == [1.0, 0.0] and short.label == 0.0
 
 
 def test_filters_union_first_rows_and_sql(spark):
