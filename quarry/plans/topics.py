@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import topics as TP
 from quarry.plans.messages import message_features
+from quarry.sources.storage import stage_table
 
 
 @dataclass
@@ -45,9 +46,11 @@ def fit_message_topics(
 
         tokens = message_clean_tokens(spark, tables_dir)
         cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size).fit(tokens)
-        corpus = cv.transform(tokens).select("msg_id", "features")
+        corpus = cv.transform(stage_table(tokens.select("msg_id", "tokens"), "topic_tokens")).select("msg_id", "features")
         return TopicFit(TP.fit_topics(corpus, k=k, max_iter=max_iter, seed=seed), corpus, list(cv.vocabulary))
-    corpus = message_features(spark, tables_dir).select("msg_id", array_to_vector("features").alias("features"))
+    # LDA reads its input once per iteration: stage the corpus so each pass is a scan
+    features = stage_table(message_features(spark, tables_dir).select("msg_id", "features"), "topic_corpus")
+    corpus = features.select("msg_id", array_to_vector("features").alias("features"))
     return TopicFit(TP.fit_topics(corpus, k=k, max_iter=max_iter, seed=seed), corpus)
 
 
