@@ -179,3 +179,14 @@ def test_metrics_on_degenerate_tables(spark):
     assert M.accuracy(empty).first().accuracy == 0.0
     one_class = spark.createDataFrame([(1.0, 0.3), (1.0, 0.5)], "label double, score double")
     assert M.roc_auc_binned(one_class, "label", "score").first().auc_estimate is None
+
+
+def test_forest_tuning_reports_grid_and_best(spark, sf0001):
+    grid = credit.credit_forest_tuning(spark, sf0001).collect()
+    assert len(grid) == 16
+    assert {(r.max_bins, r.max_depth, r.num_trees, r.impurity) for r in grid} == {
+        (b, d, t, i) for b in (25, 31) for d in (5, 10) for t in (20, 60) for i in ("gini", "entropy")
+    }
+    chosen = [r for r in grid if r.chosen]
+    assert len(chosen) == 1
+    assert chosen[0].validated_auc == max(r.validated_auc for r in grid)
