@@ -190,3 +190,14 @@ def test_forest_tuning_reports_grid_and_best(spark, sf0001):
     chosen = [r for r in grid if r.chosen]
     assert len(chosen) == 1
     assert chosen[0].validated_auc == max(r.validated_auc for r in grid)
+
+
+def test_point_writers_split_rows(spark, odd_dir, out_dir):
+    ok, bad = tumors.run_labeled_points(spark, odd_dir, out_dir, "diagnosis")
+    total = tumors.diagnosis_split(spark, odd_dir)
+    assert ok.count() + bad.count() == sum(part.count() for part in total)
+    ok, bad = tumors.run_labeled_points(spark, odd_dir, out_dir, "prognosis")
+    assert all(len(r.features) == 32 for r in ok.collect())
+    letters_ok, letters_bad = letters.run_letter_labeled_points(spark, odd_dir, out_dir)
+    assert letters_ok.filter((F.col("label") < 0) | (F.col("label") > 25)).count() == 0
+    assert letters_bad.filter(F.col("letter").rlike("^[A-Z]$")).count() == 0
