@@ -107,3 +107,9 @@ def test_unseen_categories_get_extra_index(spark, sf001):
 def test_odd_tables_run(spark, odd_dir):
     acc, q = P.flight_delay_labels_split(spark, odd_dir)
     assert acc.count() + q.count() == P.distinct_flights(spark, odd_dir).count()
+
+
+def test_label_writer_splits_every_flight(spark, sf0001, out_dir):
+    acc, q = P.run_flight_delay_labels(spark, sf0001, out_dir)
+    assert acc.count() + q.count() == P.distinct_flights(spark, sf0001).count()
+    assert acc.join(q, "flight_id").count() == 0

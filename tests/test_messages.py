@@ -234,3 +234,9 @@ def test_parse_quarantines_null_and_odd_lines(spark, tmp_path):
     acc, q = P.parse_labeled_messages_split(spark, str(tmp_path))
     assert sorted((r.msg_id, r["class"]) for r in acc.collect()) == [(1, "spam"), (3, "ham")]
     assert sorted((r.msg_id, r.reason) for r in q.collect()) == [(2, "no_tab"), (4, "bad_class"), (5, "no_tab")]
+
+
+def test_feature_writer_replaces_earlier_output(spark, sf0001, out_dir):
+    first = P.run_write_message_features(spark, sf0001, out_dir).count()
+    again = P.run_write_message_features(spark, sf0001, out_dir).count()
+    assert first == again == P.messages(spark, sf0001).count()
