@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.lines import kept_text, repeated_lines
 from quarry.llm.mixing import mix_sources
+from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.secret_scan import KINDS, scan_secrets
 from quarry.llm.token_counts import count_tokens
 from quarry.llm.toxicity import fit_toxicity, score_toxicity
@@ -64,3 +65,8 @@ def document_line_dedup(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     kept = docs.join(repeated_lines(docs, min_docs=10), "doc_id")
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(kept_text(F.col("text"), F.col("keep")), 256).alias("kept_sha256"))
+
+
+def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """The class of near duplicates that each document belongs to."""
+    return near_duplicates(read_table(spark, tables, "documents"))
