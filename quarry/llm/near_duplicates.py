@@ -7,18 +7,21 @@ weighted Jaccard similarity.  Documents that share a band of components are
 compared by the full overlap of their shingle multisets.
 
 Equal documents are merged first.  Within a band's bucket each document is
-compared with one leader; only documents that this leaves in different classes
-are compared with each other, so a large group of copies costs one comparison
-for each member, yet no link between two classes is lost.
+compared with one leader.  Where that leaves a bucket in several classes, their
+members are compared too: pair by pair in small buckets, block by block in large
+ones.  So a large group of copies costs one comparison for each member, yet no
+link between two classes is lost.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.words import mix, shingles
@@ -27,6 +30,9 @@ from quarry.sources.storage import stage_table
 #: Components of a band, and bands.  At a similarity of 0.8 this misses one pair in 16,000.
 BAND_ROWS, BANDS = 6, 32
 
+#: Members of a bucket whose texts are compared in one step.
+BLOCK = 32
+
 
 def multisets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each text: hash, text number and multiplicity, ordered by text."""
@@ -83,7 +89,7 @@ def overlap(left: pa.Array, right: pa.Array, words: int) -> np.ndarray:
 
 
 def _profiles(docs: DataFrame, words: int) -> DataFrame:
-    """Per document: ``same``, equal for equal multisets; ``n`` shingles; a hash for each band."""
+    """Per document: ``same``, equal for equal multisets; ``n`` shingles; a hash for each band; a bit of each component."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,6 +100,7 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
             bands = np.repeat(np.arange(BANDS, dtype=np.uint64)[None, :], rows, axis=0)
             for k in range(BAND_ROWS):
                 bands = mix(bands ^ times[:, k::BAND_ROWS])
+            bits = np.packbits((mix(times) & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
             marks = []
             for salt in (1, 2):  # wrapping sums over all shingles, in any order
                 sums = np.zeros(rows, np.uint64)
@@ -101,11 +108,25 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
                 marks.append(sums)
             n = np.bincount(owner, counts, rows).astype(np.int64)
             same = pa.array([f"{a:016x}{b:016x}" for a, b in zip(*(x.tolist() for x in marks))], pa.string())
-            flat = pa.array(bands.view(np.int64).reshape(-1))
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, rows * BANDS + 1, BANDS, dtype=np.int32)), flat)
-            yield pa.RecordBatch.from_arrays([batch.column(0), same, pa.array(n), lists], names=["id", "same", "n", "bands"])
+            lists = [
+                pa.ListArray.from_arrays(pa.array(np.arange(rows + 1, dtype=np.int32) * x.shape[1]), pa.array(x.reshape(-1)))
+                for x in (bands.view(np.int64), bits)
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column(0), same, pa.array(n), *lists], names=["id", "same", "n", "bands", "bits"])
+
+    return docs.mapInArrow(profile, f"id {docs.schema['id'].dataType.simpleString()}, same string, n long, bands array<long>, bits array<long>")
+
 
-    return docs.mapInArrow(profile, f"id {docs.schema['id'].dataType.simpleString()}, same string, n long, bands array<long>")
+def _may_be_similar(x: str, y: str, similarity: float) -> Column:
+    """False only for pairs that can't be so similar, by size or by far too many differing components.
+
+    A component's bit differs for half of the components that do.  The bound
+    lies five standard deviations above the number expected at ``similarity``.
+    """
+    n, p = BAND_ROWS * BANDS, (1 - similarity) / 2
+    differ = sum(F.bit_count(F.col(f"{x}.bits")[k].bitwiseXOR(F.col(f"{y}.bits")[k])) for k in range(n // 64))
+    sizes = F.least(f"{x}.n", f"{y}.n") >= similarity * F.greatest(f"{x}.n", f"{y}.n")
+    return sizes & (differ <= n * p + 5 * math.sqrt(n * p * (1 - p)))
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
@@ -144,6 +165,73 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def _open_buckets(placed: DataFrame, roots: DataFrame) -> DataFrame:
+    """Buckets whose members are in several classes, with each member's class and the bucket's largest."""
+    classed = placed.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    shares = classed.groupBy("band", "hash", "root").agg(F.count("*").alias("size"))
+    largest = shares.groupBy("band", "hash").agg(F.max_by("root", F.struct("size", "root")).alias("largest"), F.count("*").alias("classes"))
+    return stage_table(classed.join(largest.where("classes > 1"), ["band", "hash"]), "open-buckets")
+
+
+def _apart(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of a bucket that are in different classes and may be similar.
+
+    Of two classes at least one isn't the largest, so only members outside the
+    largest class look for partners.
+    """
+    x, y = members.where("root <> largest").alias("x"), members.alias("y")
+    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("band", "hash")]
+    found = x.join(y, [*same, F.col("x.root") != F.col("y.root"), _may_be_similar("x", "y", similarity)])
+    return found.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+
+
+def similar_pairs(texts: pa.Array, split: int, words: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions i < split <= j of texts that are at least so similar (split 0: all i < j)."""
+    keys, owner, counts = multisets(texts, words)
+    sizes = np.bincount(owner, counts, len(texts))
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    each, owner = mix(np.repeat(keys, counts) ^ mix(nth.astype(np.uint64))), np.repeat(owner, counts)
+    # As sets of (shingle, occurrence), two multisets share exactly their overlap.
+    _, column, uses = np.unique(each, return_inverse=True, return_counts=True)
+    common = np.zeros((len(texts), len(texts)))
+    shared = np.flatnonzero(uses[column] > 1)
+    column, owner = np.unique(column[shared], return_inverse=True)[1], owner[shared]
+    for low in range(0, int(column.max(initial=-1)) + 1, 8192):
+        part = (column >= low) & (column < low + 8192)
+        has = np.zeros((len(texts), 8192), np.float32)
+        has[owner[part], column[part] - low] = 1
+        common += has @ has.T
+    near = np.triu(common >= similarity * (sizes[:, None] + sizes[None, :] - common), 1)
+    if split:
+        near[split:] = near[:, :split] = False
+    return np.nonzero(near)
+
+
+def _linked_in_blocks(members: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Links (a, b) between classes within large buckets, comparing blocks of texts with one another."""
+    place = F.row_number().over(Window.partitionBy("band", "hash").orderBy("id")) - 1
+    placed = members.select("band", "hash", "id", "root", F.floor(place / BLOCK).alias("block")).join(docs, "id")
+    blocks = placed.groupBy("band", "hash", "block").agg(F.collect_list(F.struct("id", "root", "text")).alias("own"))
+    x, y = blocks.alias("x"), blocks.alias("y")
+    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("band", "hash")]
+    both = x.join(y, [*same, F.col("x.block") <= F.col("y.block")]).select(
+        F.col("x.own").alias("x"), F.when(F.col("x.block") < F.col("y.block"), F.col("y.own")).alias("y")
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for x, y in zip(batch.column(0), batch.column(1)):
+                rows = pa.concat_arrays([x.values, y.values]) if y.is_valid else x.values
+                i, j = similar_pairs(rows.field("text"), len(x) if y.is_valid else 0, words, similarity)
+                ends = [(rows.field("id").take(pa.array(k)), rows.field("root").take(pa.array(k))) for k in (i, j)]
+                found = pa.RecordBatch.from_arrays([ends[0][0], ends[1][0]], names=["a", "b"])
+                yield found.filter(pc.not_equal(ends[0][1], ends[1][1]))
+
+    kind = docs.schema["id"].dataType.simpleString()
+    found = both.mapInArrow(compare, f"a {kind}, b {kind}")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: id and ``class_id``, the least id of its class of near duplicates.
 
@@ -155,27 +243,23 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, id
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     profiles = stage_table(_profiles(docs, words), "profiles")
-    copies = profiles.groupBy("same").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bands").alias("bands"))
-    bands = copies.where("n > 0").select("id", "n", F.posexplode("bands").alias("band", "hash"))
-    groups = bands.groupBy("band", "hash").agg(F.min("id").alias("leader"), F.min_by("n", "id").alias("leader_n"), F.count("*").alias("members"))
-    buckets = stage_table(bands.join(groups.where("members > 1"), ["band", "hash"]), "buckets")
-
-    # The smaller of two similar texts has at least that share of the larger one's shingles.
-    alike = lambda x, y: F.least(x, y) >= similarity * F.greatest(x, y)
-    led = buckets.where((F.col("id") != F.col("leader")) & alike(F.col("n"), F.col("leader_n"))).select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct()
-    links = stage_table(_linked(led, docs, words, similarity), "led-links")
+    copies = profiles.groupBy("same").agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "bands", "bits")))
+    bands = copies.where("n > 0").select("id", F.posexplode("bands").alias("band", "hash"))
+    groups = bands.groupBy("band", "hash").agg(F.min("id").alias("leader"), F.count("*").alias("members"))
+    sketches = copies.select("id", "n", "bits")
+    buckets = stage_table(bands.join(groups.where("members > 1"), ["band", "hash"]).join(sketches, "id"), "buckets")
+
+    led = buckets.where("id <> leader").select("leader", "id", F.struct("n", "bits").alias("x")).distinct()
+    led = led.join(sketches.select(F.col("id").alias("leader"), F.struct("n", "bits").alias("y")), "leader")
+    led = led.where(_may_be_similar("x", "y", similarity)).select(F.col("leader").alias("a"), F.col("id").alias("b"))
+    tested = stage_table(led, "led-pairs")
+    links = stage_table(_linked(tested, docs, words, similarity), "led-links")
     roots = components(links)
 
-    # What leaders left apart: members outside their bucket's largest class, against members of other classes.
-    classed = buckets.join(roots, "id", "left").select("band", "hash", "id", "n", F.coalesce("root", "id").alias("root"))
-    shares = classed.groupBy("band", "hash", "root").agg(F.count("*").alias("size"))
-    largest = shares.groupBy("band", "hash").agg(F.max_by("root", F.struct("size", "root")).alias("largest"), F.count("*").alias("classes"))
-    open_ = stage_table(classed.join(largest.where("classes > 1"), ["band", "hash"]), "open-buckets")
-    x, y = open_.where("root <> largest").alias("x"), open_.alias("y")
-    apart = (F.col("x.root") != F.col("y.root")) & alike(F.col("x.n"), F.col("y.n"))
-    rest = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.hash") == F.col("y.hash")) & apart)
-    rest = rest.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct().join(led, ["a", "b"], "left_anti")
-    more = stage_table(_linked(rest, docs, words, similarity), "more-links")
+    open_ = _open_buckets(buckets.where("members > 2"), roots)
+    few = _apart(open_.where(F.col("members") <= BLOCK), similarity).join(tested, ["a", "b"], "left_anti")
+    more = _linked(few, docs, words, similarity).union(_linked_in_blocks(open_.where(F.col("members") > BLOCK), docs, words, similarity))
+    more = stage_table(more, "more-links")
     if not more.isEmpty():
         roots = components(links.union(more))
 

@@ -7,12 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.contamination import contaminated
 from quarry.llm.lines import kept_text, repeated_lines
 from quarry.llm.mixing import mix_sources
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.secret_scan import KINDS, scan_secrets
 from quarry.llm.token_counts import count_tokens
 from quarry.llm.toxicity import fit_toxicity, score_toxicity
+from quarry.llm.warc import derive_records
 from quarry.sources import read_table
 
 #: Documents longer than this many tokens don't fit one training sequence.
@@ -70,3 +72,13 @@ def document_line_dedup(spark: SparkSession, tables: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """The class of near duplicates that each document belongs to."""
     return near_duplicates(read_table(spark, tables, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item."""
+    return contaminated(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
+def page_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Metadata and plain-text records of every stored page."""
+    return derive_records(read_table(spark, tables, "pages"))
