@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.contamination import contaminated
+from quarry.llm.fingerprints import likeness, term_band, with_fingerprints, with_next
 from quarry.llm.lines import kept_text, repeated_lines
 from quarry.llm.mixing import mix_sources
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.secret_scan import KINDS, scan_secrets
 from quarry.llm.token_counts import count_tokens
-from quarry.llm.toxicity import fit_toxicity, score_toxicity
+from quarry.llm.toxicity import SpanModel, fit_toxicity, score_toxicity
 from quarry.llm.warc import derive_records
 from quarry.sources import read_table
+from quarry.sources.storage import stage_table
 
 #: Documents longer than this many tokens don't fit one training sequence.
 SEQUENCE_TOKENS = 2048
@@ -43,11 +45,15 @@ def _held_out(doc_id: str = "doc_id"):
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
 
 
+def toxicity_model(spark: SparkSession, tables: str) -> SpanModel:
+    """A model fitted on labelled documents that aren't held out."""
+    labels = read_table(spark, tables, "labels").where(~_held_out()).select("doc_id", "toxic")
+    return fit_toxicity(read_table(spark, tables, "documents").select("doc_id", "text").join(labels, "doc_id"))
+
+
 def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     """Toxicity score of every document, from a model fitted on four fifths of the labelled ones."""
-    docs = read_table(spark, tables, "documents")
-    labels = read_table(spark, tables, "labels").where(~_held_out()).select("doc_id", "toxic")
-    scored = score_toxicity(docs, fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    scored = score_toxicity(read_table(spark, tables, "documents"), toxicity_model(spark, tables))
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
 
 
@@ -82,3 +88,22 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 def page_records(spark: SparkSession, tables: str) -> DataFrame:
     """Metadata and plain-text records of every stored page."""
     return derive_records(read_table(spark, tables, "pages"))
+
+
+def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """Fingerprints of every document, and how far they tell an edited copy from another document.
+
+    The edited copy has the last third of its characters replaced by the start
+    of the next document.
+    """
+    docs = read_table(spark, tables, "documents")
+    rows = with_next(docs).withColumn("n_chars", F.length("text").cast("long"))
+    third = F.floor(F.col("n_chars") / 3).cast("int")
+    edited = F.concat(F.left("text", F.col("n_chars").cast("int") - third), F.left("next_text", third))
+    rows = rows.select("doc_id", "n_chars", "next_id", "text", edited.alias("edited"))
+    prints = with_fingerprints(rows, term_band(docs), {"fingerprint": "text", "edited_fingerprint": "edited"})
+    prints = stage_table(prints.withColumn("edited_sha256", F.sha2("edited", 256)).drop("text", "edited"), "fingerprints")
+    following = prints.select(F.col("doc_id").alias("next_id"), F.col("fingerprint").alias("next_fingerprint"))
+    near = {f"near_{kind}": likeness(F.col("fingerprint"), F.col(f"{kind}_fingerprint")) for kind in ("edited", "next")}
+    columns = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint"]
+    return prints.join(following, "next_id").select(*columns, *(c.alias(k) for k, c in near.items()))
