@@ -105,7 +105,7 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, 1.0).otherwise(F.size(same) / F.greatest(F.size(used), F.lit(1)))
 
 
-def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", slice_rows: int = 20_000) -> DataFrame:
+def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", slice_rows: int = 2000, most_slices: int = 100_000) -> DataFrame:
     """Rows (id, text, next_id, next_text): each text with that of the next lower id; the lowest id is followed by the highest.
 
     Ids are whole numbers and unique.  They are cut into slices; a slice also
@@ -113,11 +113,12 @@ def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", s
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).where("id IS NOT NULL")
     n, low, high = rows.agg(F.count("*"), F.min("id"), F.max("id")).first()
-    width = max(1, (high - low + 1) * slice_rows // n) if n else 1
+    slices = min(-(-n // slice_rows), most_slices)
+    width = -(-(high - low + 1) // slices) if n else 1
     rows = rows.withColumn("slice", F.floor((F.col("id") - F.lit(low or 0)) / width))
-    tops = rows.groupBy("slice").agg(F.max("id").alias("top"))  # one row for about slice_rows documents
+    tops = rows.groupBy("slice").agg(F.max("id").alias("top"))  # few enough to broadcast
     below = F.coalesce(F.lag("top").over(Window.orderBy("slice")), F.lit(high))
-    guests = rows.drop("slice").join(tops.select("slice", below.alias("id")), "id").select("id", "text", "slice", F.lit(True).alias("guest"))
+    guests = rows.drop("slice").join(F.broadcast(tops.select("slice", below.alias("id"))), "id").select("id", "text", "slice", F.lit(True).alias("guest"))
     order = Window.partitionBy("slice").orderBy("guest", F.desc("id"))
     both = rows.withColumn("guest", F.lit(False)).unionByName(guests)
     both = both.withColumns({f"next_{c}": F.lead(c).over(order) for c in ("id", "text")}).where("NOT guest")

@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.words import mix, shingles
+from quarry.llm.words import in_parts, mix, shingles
 from quarry.sources.storage import stage_table
 
 #: Components of a band, and bands.  At a similarity of 0.8 this misses one pair in 16,000.
@@ -92,7 +92,7 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
     """Per document: ``same``, equal for equal multisets; ``n`` shingles; a hash for each band; a bit of each component."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             keys, owner, counts = multisets(batch.column(1), words)
             rows = batch.num_rows
             # Times are compared at single precision, as processors may differ in the last bits of a logarithm.
@@ -135,7 +135,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) ->
     both = pairs.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             near = overlap(batch.column(2), batch.column(3), words) >= similarity
             yield batch.select([0, 1]).filter(pa.array(near))
 

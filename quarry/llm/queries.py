@@ -12,6 +12,7 @@ from quarry.llm.fingerprints import likeness, term_band, with_fingerprints, with
 from quarry.llm.lines import kept_text, repeated_lines
 from quarry.llm.mixing import mix_sources
 from quarry.llm.near_duplicates import near_duplicates
+from quarry.llm.repeats import kept_bytes, repeated_bytes
 from quarry.llm.secret_scan import KINDS, scan_secrets
 from quarry.llm.token_counts import count_tokens
 from quarry.llm.toxicity import SpanModel, fit_toxicity, score_toxicity
@@ -107,3 +108,10 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     near = {f"near_{kind}": likeness(F.col("fingerprint"), F.col(f"{kind}_fingerprint")) for kind in ("edited", "next")}
     columns = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint"]
     return prints.join(following, "next_id").select(*columns, *(c.alias(k) for k, c in near.items()))
+
+
+def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that occur earlier in the corpus."""
+    found = kept_bytes(repeated_bytes(read_table(spark, tables, "documents")))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

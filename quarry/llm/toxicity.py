@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.words import Words, split_words
+from quarry.llm.words import Words, in_parts, split_words
 
 PREFIXES = (3, 4, 5, 6, 8)
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
@@ -235,7 +235,7 @@ def score_toxicity(docs: DataFrame, model: SpanModel, id_col: str = "doc_id", te
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = sent.value
-        for batch in batches:
+        for batch in in_parts(batches):
             words = split_words(batch.column(1))
             mass, chances = _mass(fitted, words)
             scores = 1 / (1 + np.exp(-np.clip(fitted.scale[0] * mass + fitted.scale[1], -30, 30)))

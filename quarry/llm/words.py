@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,16 @@ def split_words(texts: pa.Array) -> Words:
     return Words(codes, distinct, bounds)
 
 
+def in_parts(batches: Iterator[pa.RecordBatch], most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that the texts of a part, in the columns after the first, have about ``most_bytes`` together."""
+    for batch in batches:
+        sizes = sum(pc.fill_null(pc.binary_length(c), 0).to_numpy(zero_copy_only=False).astype(np.int64) for c in batch.columns[1:] if pa.types.is_string(c.type))
+        part = np.cumsum(sizes) // most_bytes
+        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            yield batch.slice(start, end - start)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit keys so that every output bit depends on every input bit (splitmix64)."""
     x = (x + _ODD).astype(np.uint64)
