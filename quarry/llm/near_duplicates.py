@@ -33,6 +33,9 @@ BAND_ROWS, BANDS = 6, 32
 #: Members of a bucket whose texts are compared in one step.
 BLOCK = 32
 
+#: Text that a task works on at a time.
+PART_BYTES = 2 << 20
+
 
 def multisets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct shingles of each text: hash, text number and multiplicity, ordered by text."""
@@ -92,7 +95,7 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
     """Per document: ``same``, equal for equal multisets; ``n`` shingles; a hash for each band; a bit of each component."""
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_parts(batches):
+        for batch in in_parts(batches, PART_BYTES):
             keys, owner, counts = multisets(batch.column(1), words)
             rows = batch.num_rows
             # Times are compared at single precision, as processors may differ in the last bits of a logarithm.
@@ -135,7 +138,7 @@ def _linked(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) ->
     both = pairs.join(text("a"), "a").join(text("b"), "b").select("a", "b", "text_a", "text_b")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in in_parts(batches):
+        for batch in in_parts(batches, PART_BYTES):
             near = overlap(batch.column(2), batch.column(3), words) >= similarity
             yield batch.select([0, 1]).filter(pa.array(near))
 
@@ -249,6 +252,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, id
     sketches = copies.select("id", "n", "bits")
     buckets = stage_table(bands.join(groups.where("members > 1"), ["band", "hash"]).join(sketches, "id"), "buckets")
 
+    # Only these documents' texts are needed from here on.
+    docs = stage_table(docs.join(buckets.select("id").distinct(), "id", "left_semi"), "bucket-texts")
+
     led = buckets.where("id <> leader").select("leader", "id", F.struct("n", "bits").alias("x")).distinct()
     led = led.join(sketches.select(F.col("id").alias("leader"), F.struct("n", "bits").alias("y")), "leader")
     led = led.where(_may_be_similar("x", "y", similarity)).select(F.col("leader").alias("a"), F.col("id").alias("b"))

@@ -104,43 +104,35 @@ def repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     are compared by 64-bit hashes.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).where("id IS NOT NULL")
-    # All of a later copy of a whole document goes, so copies needn't be sorted.
-    sums = docs.where(F.octet_length("text") >= length).select("id", F.sha2("text", 256).alias("sum"))
-    first = sums.groupBy("sum").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = stage_table(sums.join(first, "sum").where("id <> first").select("id"), "document-copies")
-    own = docs.join(copies, "id", "left_anti")
-
     group = Window.partitionBy("digit")
-    seen = _first_pass(own, length).withColumns(
+    seen = _first_pass(docs, length).withColumns(
         {"n": F.count("*").over(group), "before": F.lag("around").over(group.orderBy("around", "id", "at"))}
     )
     later = F.coalesce(F.col("before") == F.col("around"), F.lit(False))
     places = seen.where("n > 1").groupBy("id").agg(F.collect_list(F.when(later, F.col("at"))).alias("whole"), F.collect_list(F.when(~later, F.col("at"))).alias("open"))
     places = stage_table(places, "repeat-places")
 
-    strings = _last_pass(own.join(places.where(F.size("open") > 0).select("id", "open"), "id"), length)
+    strings = _last_pass(docs.join(places.where(F.size("open") > 0).select("id", "open"), "id"), length)
     again = strings.withColumn("nth", F.row_number().over(Window.partitionBy("string").orderBy("id", "start"))).where("nth > 1")
     starts = again.groupBy("id").agg(F.collect_list("start").alias("starts"))
-    found = docs.join(places.select("id", "whole"), "id", "left").join(starts, "id", "left").join(copies.withColumn("copy", F.lit(True)), "id", "left")
+    found = docs.join(places.select("id", "whole"), "id", "left").join(starts, "id", "left")
     span_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, spans = [], []
-            for text, whole, start, copy in zip(*batch.columns[1:]):
+            for text, whole, start in zip(*batch.columns[1:]):
                 size = len(_bytes(text))
                 numbers = lambda x: x.values.to_numpy().astype(np.int64) if x.is_valid else np.zeros(0, np.int64)
                 around, begins = _around(numbers(whole), size, length), numbers(start)
                 low, high = np.append(around[0], begins), np.append(around[1], begins + length)
-                if copy.is_valid:
-                    low, high = np.array([0]), np.array([size])
                 depth = np.cumsum(np.bincount(low, minlength=size + 1) - np.bincount(high, minlength=size + 1)) > 0
                 edges = np.flatnonzero(np.diff(np.concatenate([[False], depth, [False]])))
                 sizes.append(size)
                 spans.append([{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()])
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(spans, span_type)], names=["id", "text", "n_bytes", "spans"])
 
-    merged = found.select("id", "text", "whole", "starts", "copy").mapInArrow(merge, "id long, text string, n_bytes long, spans array<struct<start: long, end: long>>")
+    merged = found.select("id", "text", "whole", "starts").mapInArrow(merge, "id long, text string, n_bytes long, spans array<struct<start: long, end: long>>")
     return merged.withColumnRenamed("id", id_col)
 
 
