@@ -108,21 +108,22 @@ def label_words(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, list[list[
     """
     share = float(np.clip(toxic.mean(), 1e-3, 0.9)) if len(toxic) else 0.5
     owner = np.repeat(np.arange(len(toxic)), np.diff(words.bounds))
-    pairs = np.unique(words.codes.astype(np.int64) * len(toxic) + owner)
-    seen: dict[str, set[int]] = {}
     names = [features(w) for w in words.distinct]
-    for code, text in zip((pairs // len(toxic)).tolist(), (pairs % len(toxic)).tolist()):
-        for name in names[code]:
-            seen.setdefault(name, set()).add(text)
-    seen = {name: texts for name, texts in seen.items() if len(texts) >= 3}
-    bar = math.log(max(len(seen), 1)) + 5
-    marking = set()
-    for name, texts in seen.items():
-        hits = float(toxic[list(texts)].sum())
-        if hits >= 0.8 * len(texts) and hits and _evidence(hits, len(texts) - hits, share) > bar:
-            marking.add(name)
-    marked = np.array([any(f in marking for f in x) for x in names], bool)
-    return (marked[words.codes] & toxic.astype(bool)[owner]).astype(int), [[f for f in x if f in seen] for x in names]
+    every = {name: k for k, name in enumerate(dict.fromkeys(f for x in names for f in x))}
+    sizes = np.array([len(x) for x in names], dtype=np.int64)
+    of_word = np.array([every[f] for x in names for f in x], dtype=np.int64)
+    pairs = np.unique(words.codes.astype(np.int64) * len(toxic) + owner)
+    n = sizes[pairs // len(toxic)]
+    at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat((np.cumsum(sizes) - sizes)[pairs // len(toxic)], n)
+    found = np.unique(of_word[at] * len(toxic) + np.repeat(pairs % len(toxic), n))  # features by text
+    total = np.bincount(found // len(toxic), minlength=len(every))
+    hits = np.bincount(found // len(toxic), toxic[found % len(toxic)], len(every))
+    bar = math.log(max(int((total >= 3).sum()), 1)) + 5
+    likely = np.flatnonzero((total >= 3) & (hits > 0) & (hits >= 0.8 * total))
+    marking = np.zeros(len(every), bool)
+    marking[[k for k in likely.tolist() if _evidence(hits[k], total[k] - hits[k], share) > bar]] = True
+    marked = np.bincount(np.repeat(np.arange(len(names)), sizes), marking[of_word], len(names)) > 0
+    return (marked[words.codes] & toxic.astype(bool)[owner]).astype(int), [[f for f in x if total[every[f]] >= 3] for x in names]
 
 
 def fit_spans(texts: list[str], toxic: list[int], rounds: int = 40, rate: float = 0.5, penalty: float = 1e-4) -> SpanModel:
@@ -205,7 +206,7 @@ def _spans(text: str, hits: np.ndarray) -> list[dict[str, int]]:
     return out
 
 
-def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_docs: int = 4000, max_chars: int = 10_000) -> SpanModel:
+def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_docs: int = 2500, max_chars: int = 6000) -> SpanModel:
     """Fit on at most ``max_docs`` labelled texts of at most ``max_chars`` characters.
 
     These bounds limit what the driver holds.  The texts are those with the
