@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters U+0000 .. U+0020: what String.trim removes at both ends.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -41,7 +41,7 @@ def java_split(c: str | Column, sep: str = " ") -> Column:
     """
     col = _col(c)
     quoted = re.escape(sep)
-    stripped = F.regexp_replace(col, f"(?:{quoted})+$", "")
+    stripped = F.regexp_replace(col, rf"(?:{quoted})+\z", "")
     return F.when(stripped == "", F.array().cast("array<string>")).otherwise(
         F.split(stripped, quoted, -1)
     )

@@ -154,6 +154,16 @@ def flight_delay_share_by_origin(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def flight_delay_share_by_carrier_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted flights, delayed flights and delayed share per carrier and scheduled departure hour."""
+    hour = F.floor(F.col("crs_dep_time") / 100).cast("int")
+    return flight_delay_labels(spark, tables_dir).groupBy("carrier", hour.alias("dep_hour")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.sum(F.col("label").cast("long")).alias("delayed"),
+        F.avg("label").alias("delayed_share"),
+    )
+
+
 @dataclass
 class DelayTree:
     model: PipelineModel

@@ -113,3 +113,16 @@ def test_label_writer_splits_every_flight(spark, sf0001, out_dir):
     acc, q = P.run_flight_delay_labels(spark, sf0001, out_dir)
     assert acc.count() + q.count() == P.distinct_flights(spark, sf0001).count()
     assert acc.join(q, "flight_id").count() == 0
+
+
+def test_delay_share_by_carrier_and_hour_counts_every_accepted_flight(spark, sf001):
+    rows = P.flight_delay_share_by_carrier_hour(spark, sf001).collect()
+    assert sum(r.flights for r in rows) == P.flight_delay_labels(spark, sf001).count()
+    assert all(0 <= r.dep_hour <= 24 and abs(r.delayed_share - r.delayed / r.flights) < 1e-12 for r in rows)
+
+
+def test_split_keeps_a_space_before_a_final_line_break(spark):
+    from quarry.functions import java_split
+
+    rows = spark.createDataFrame([("win now \r",), ("a b  ",)], "line string").select(java_split("line").alias("x")).collect()
+    assert [r.x for r in rows] == [["win", "now", "\r"], ["a", "b"]]
