@@ -5,8 +5,10 @@ and each pass drops what is already unique.  Only suffixes at synchronising
 positions take part in the first pass: of each string of ``length`` bytes, the
 position whose next few bytes hash lowest.  Equal strings agree on it, so all
 repeats meet there, with one suffix in about forty.  The next pass compares all
-that surrounds such a position; the last one, at full depth, is only needed
-where surroundings differ.  Its equal groups are the repeated strings.
+that surrounds such a position.  Where surroundings differ, a further pass
+compares what the strings of each quarter around it have in common; the last
+one, at full depth, is only needed where that repeats.  Its equal groups are the
+repeated strings.
 """
 
 from __future__ import annotations
@@ -56,12 +58,27 @@ def _around(at: np.ndarray, size: int, length: int) -> tuple[np.ndarray, np.ndar
     return np.maximum(at - (length - DIGIT), 0), np.minimum(at + length, size)
 
 
+def _quarters(hashes: Hashes, at: np.ndarray, size: int, length: int) -> np.ndarray:
+    """Four 16-bit hashes in one number: of the bytes that all strings starting in each quarter before ``at`` share."""
+    step, out = _quarter(length), np.zeros(len(at), np.uint64)
+    for k in range(4):
+        start = at - k * step
+        found = hashes(np.maximum(start, 0), np.clip(start + length - step + 1, 0, size))
+        out |= (found >> np.uint64(48)) << np.uint64(16 * k)
+    return out
+
+
+def _quarter(length: int) -> int:
+    """Starts in a quarter: strings begin up to ``length - DIGIT`` bytes before their synchronising position."""
+    return (length - DIGIT) // 4 + 1
+
+
 def _bytes(text: pa.Scalar) -> np.ndarray:
     return np.frombuffer((text.as_py() or "").encode(), np.uint8)
 
 
 def _first_pass(docs: DataFrame, length: int) -> DataFrame:
-    """Synchronising positions: ``id``, ``at``, the hash of their first bytes and of all around them."""
+    """Synchronising positions: ``id``, ``at``, the hash of their first bytes, of all around them and of their quarters."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -73,21 +90,23 @@ def _first_pass(docs: DataFrame, length: int) -> DataFrame:
                 at = np.unique(anchors(hashes, len(data), length))
                 start, end = _around(at, len(data), length)
                 around = mix(hashes(start, end) ^ (at - start).astype(np.uint64))
-                columns = [pa.repeat(id_, len(at)), pa.array(at.astype(np.int32)), pa.array(hashes(at, at + DIGIT).view(np.int64)), pa.array(around.view(np.int64))]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "at", "digit", "around"])
+                columns = [pa.repeat(id_, len(at)), pa.array(at.astype(np.int32)), pa.array(hashes(at, at + DIGIT).view(np.int64)), pa.array(around.view(np.int64)), pa.array(_quarters(hashes, at, len(data), length).view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "at", "digit", "around", "quarters"])
 
-    return docs.mapInArrow(scan, "id long, at int, digit long, around long")
+    return docs.mapInArrow(scan, "id long, at int, digit long, around long, quarters long")
 
 
 def _last_pass(docs: DataFrame, length: int) -> DataFrame:
-    """Hashes of the strings whose synchronising position is in ``open``: ``id``, ``start``, ``string``."""
+    """Hashes of the strings in the quarters that ``open`` lists, as 4 * position + quarter: ``id``, ``start``, ``string``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for id_, text, open_ in zip(*batch.columns):
                 data = _bytes(text)
                 hashes = Hashes(data)
-                start = np.flatnonzero(np.isin(anchors(hashes, len(data), length), open_.values.to_numpy()))
+                at = anchors(hashes, len(data), length)
+                quarter = (at - np.arange(len(at))) // _quarter(length)
+                start = np.flatnonzero(np.isin(4 * at + quarter, open_.values.to_numpy()))
                 columns = [pa.repeat(id_, len(start)), pa.array(start.astype(np.int32)), pa.array(hashes(start, start + length).view(np.int64))]
                 yield pa.RecordBatch.from_arrays(columns, names=["id", "start", "string"])
 
@@ -109,7 +128,12 @@ def repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
         {"n": F.count("*").over(group), "before": F.lag("around").over(group.orderBy("around", "id", "at"))}
     )
     later = F.coalesce(F.col("before") == F.col("around"), F.lit(False))
-    places = seen.where("n > 1").groupBy("id").agg(F.collect_list(F.when(later, F.col("at"))).alias("whole"), F.collect_list(F.when(~later, F.col("at"))).alias("open"))
+    parts = F.array(*(F.shiftrightunsigned("quarters", 16 * k).bitwiseAND(F.lit(0xFFFF)) for k in range(4)))
+    seen = seen.where("n > 1").withColumn("later", later)
+    seen = seen.select("id", "at", "digit", "later", F.posexplode(F.when(F.col("later"), F.array(F.lit(0).cast("long"))).otherwise(parts)).alias("quarter", "part"))
+    seen = seen.withColumn("n", F.count("*").over(Window.partitionBy("digit", "later", "quarter", "part"))).where("later OR n > 1")
+    open_ = F.when(~F.col("later"), F.col("at").cast("long") * 4 + F.col("quarter"))
+    places = seen.groupBy("id").agg(F.collect_list(F.when(F.col("later"), F.col("at"))).alias("whole"), F.collect_list(open_).alias("open"))
     places = stage_table(places, "repeat-places")
 
     strings = _last_pass(docs.join(places.where(F.size("open") > 0).select("id", "open"), "id"), length)
