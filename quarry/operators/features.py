@@ -9,6 +9,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.sources.storage import stage_table
+
 
 def index_strings(cols: Sequence[str], suffix: str = "_index", handle_invalid: str = "keep") -> StringIndexer:
     """One multi-column indexer: most frequent value gets 0, ties alphabetical.
@@ -23,6 +25,23 @@ def index_strings(cols: Sequence[str], suffix: str = "_index", handle_invalid: s
     )
 
 
+def rank_by_frequency(df: DataFrame, column: str, rank_col: str) -> DataFrame:
+    """Distinct values of ``column`` with their rank from 0: most frequent first, ties in order of the value.
+
+    Null counts as a value.  The values are sorted across partitions and each
+    partition starts where the one before it ends, so there may be any number
+    of them; only the partitions' sizes meet in one task.
+    """
+    order = [F.desc("_n"), F.asc(column)]
+    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    placed = stage_table(counts.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "value-ranks")
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
+    ranked = placed.withColumn("_within", within).join(sizes.select("_part", before.alias("_before")), "_part")
+    return ranked.select(column, (F.col("_before") + F.col("_within")).alias(rank_col))
+
+
 def index_to_label(input_col: str, output_col: str, labels: Sequence[str]) -> IndexToString:
     """Map predicted indexes back to their labels."""
     return IndexToString(inputCol=input_col, outputCol=output_col, labels=list(labels))

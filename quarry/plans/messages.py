@@ -11,7 +11,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +20,7 @@ from quarry.functions.strings import java_split, java_trim, render_list
 from quarry.operators import metrics as M
 from quarry.operators import models as ML
 from quarry.operators import text as T
-from quarry.operators.features import chi_square_select
+from quarry.operators.features import chi_square_select, rank_by_frequency
 from quarry.operators.aggregates import count_by, count_rows, sql_count_by
 from quarry.operators.records import distinct_by_key, parse_labeled_lines, sql_filter
 from quarry.operators.sampling import train_test_split
@@ -197,17 +196,25 @@ def message_tfidf_features(spark: SparkSession, tables_dir: str, num_features: i
     return T.tf_idf_rows(tf, tokens.count())
 
 
+def message_vectors(spark: SparkSession, tables_dir: str, num_features: int = NUM_BUCKETS) -> DataFrame:
+    """Dense TF-IDF vectors: ``msg_id, label_text, features``."""
+    tokens = message_clean_tokens(spark, tables_dir)
+    tf = T.hashing_tf("tokens", "tf", num_features).transform(tokens)
+    weighted = T.idf("tf", "tfidf").fit(tf).transform(tf)
+    return weighted.select("msg_id", "label_text", vector_to_array("tfidf").alias("features"))
+
+
 def message_features(spark: SparkSession, tables_dir: str, num_features: int = NUM_BUCKETS) -> DataFrame:
     """Labelled dense TF-IDF vectors: ``msg_id, label_text, label, features``.
 
     ``label`` indexes ``label_text`` by message count, most frequent first.
+    A line without a class is its own label text, so there can be many.
     """
-    tokens = message_clean_tokens(spark, tables_dir)
-    tf = T.hashing_tf("tokens", "tf", num_features).transform(tokens)
-    weighted = T.idf("tf", "tfidf").fit(tf).transform(tf)
-    indexer = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="frequencyDesc", handleInvalid="keep")
-    labelled = indexer.fit(weighted).transform(weighted)
-    return labelled.select("msg_id", "label_text", "label", vector_to_array("tfidf").alias("features"))
+    vectors = message_vectors(spark, tables_dir, num_features)
+    classes = messages(spark, tables_dir).select(F.lower("class").alias("label_text"))
+    ranks = rank_by_frequency(classes, "label_text", "label").withColumnRenamed("label_text", "ranked")
+    labelled = vectors.join(ranks, F.col("label_text").eqNullSafe(F.col("ranked")))
+    return labelled.select("msg_id", "label_text", F.col("label").cast("double").alias("label"), "features")
 
 
 def write_message_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,8 +232,8 @@ def message_chi_square_top_buckets(spark: SparkSession, tables_dir: str, top: in
     """Buckets most dependent on the class by a chi-square test of their TF-IDF values."""
     from pyspark.ml.functions import array_to_vector
 
-    feats = message_features(spark, tables_dir).filter(F.col("label_text").isin("spam", "ham"))
-    vec = feats.select(array_to_vector("features").alias("features"), "label")
+    feats = message_vectors(spark, tables_dir).filter(F.col("label_text").isin("spam", "ham"))
+    vec = feats.select(array_to_vector("features").alias("features"), (F.col("label_text") == "spam").cast("double").alias("label"))
     tested = ChiSquareTest.test(vec, "features", "label", flatten=True)
     w = Window.orderBy(F.asc("pValue"), F.desc("statistic"), F.asc("featureIndex"))
     ranked = tested.orderBy(F.asc("pValue"), F.desc("statistic"), F.asc("featureIndex")).limit(top)

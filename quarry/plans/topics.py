@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import topics as TP
-from quarry.plans.messages import message_features
+from quarry.plans.messages import message_vectors
 from quarry.sources.storage import stage_table
 
 
@@ -49,7 +49,7 @@ def fit_message_topics(
         corpus = cv.transform(stage_table(tokens.select("msg_id", "tokens"), "topic_tokens")).select("msg_id", "features")
         return TopicFit(TP.fit_topics(corpus, k=k, max_iter=max_iter, seed=seed), corpus, list(cv.vocabulary))
     # LDA reads its input once per iteration: stage the corpus so each pass is a scan
-    features = stage_table(message_features(spark, tables_dir).select("msg_id", "features"), "topic_corpus")
+    features = stage_table(message_vectors(spark, tables_dir).select("msg_id", "features"), "topic_corpus")
     corpus = features.select("msg_id", array_to_vector("features").alias("features"))
     return TopicFit(TP.fit_topics(corpus, k=k, max_iter=max_iter, seed=seed), corpus)
 

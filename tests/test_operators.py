@@ -164,3 +164,11 @@ def test_spam_filter_with_bucket_selection(spark, sf001):
     res = PM.fit_spam_filter(spark, sf001, select_top=10)
     assert res.model.stages[-2].selectedFeatures is not None and len(res.model.stages[-2].selectedFeatures) == 10
     assert res.accuracy.first().accuracy > 0.8
+
+
+def test_rank_by_frequency_over_many_partitions(spark):
+    values = ["ham"] * 5 + ["spam"] * 3 + [None] * 3 + [f"w{k:02d}" for k in range(40)] + ["w07"]
+    df = spark.createDataFrame([(v,) for v in values], "v string").repartition(6)
+    got = {r.v: r["rank"] for r in FE.rank_by_frequency(df, "v", "rank").collect()}
+    rest = [f"w{k:02d}" for k in range(40) if k != 7]
+    assert got == {v: k for k, v in enumerate(["ham", None, "spam", "w07", *rest])}
