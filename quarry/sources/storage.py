@@ -42,6 +42,11 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     return f"{checkpoint_root(spark)}/quarry/state-v{STATE_FORMAT}/{job}/{digest}"
 
 
+def new_folder(spark: SparkSession, job: str) -> str:
+    """A folder under the checkpoint root that no other run uses."""
+    return f"{checkpoint_root(spark)}/quarry/outputs/{job}-{uuid.uuid4().hex}"
+
+
 def stage_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint root and read it back.
 
