@@ -213,13 +213,11 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
     lowest hash of their id, so a rerun fits on the same ones.  Rows without a
     text or label are left out.
     """
-    rows = (
-        labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull() & (F.length(text_col) <= max_chars))
-        .select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"), F.xxhash64(id_col).alias("key"))
-        .orderBy("key", "text")
-        .limit(max_docs)
-        .collect()
-    )
+    rows = labelled.where(F.col(text_col).isNotNull() & F.col(label_col).isNotNull() & (F.length(text_col) <= max_chars))
+    rows = rows.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label"), F.xxhash64(id_col).alias("key"))
+    # The highest key in use is found first, so that no texts but the chosen ones are moved.
+    last = rows.select("key").orderBy("key").limit(max_docs).agg(F.max("key")).first()[0]
+    rows = rows.where(F.col("key") <= F.lit(last)).orderBy("key", "text").limit(max_docs).collect()
     return fit_spans([r.text for r in rows], [r.label for r in rows])
 
 
