@@ -211,13 +211,19 @@ def similar_pairs(texts: pa.Array, split: int, words: int, similarity: float) ->
 
 
 def _linked_in_blocks(members: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Links (a, b) between classes within large buckets, comparing blocks of texts with one another."""
-    place = F.row_number().over(Window.partitionBy("band", "hash").orderBy("id")) - 1
+    """Links (a, b) between classes within large buckets, comparing blocks of texts with one another.
+
+    Members are dealt to blocks in order of their class, so two blocks of one
+    class are known by their first and last root, and left alone.
+    """
+    place = F.row_number().over(Window.partitionBy("band", "hash").orderBy("root", "id")) - 1
     placed = members.select("band", "hash", "id", "root", F.floor(place / BLOCK).alias("block")).join(docs, "id")
-    blocks = placed.groupBy("band", "hash", "block").agg(F.collect_list(F.struct("id", "root", "text")).alias("own"))
+    blocks = placed.groupBy("band", "hash", "block").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.collect_list(F.struct("id", "root", "text")).alias("own")
+    )
     x, y = blocks.alias("x"), blocks.alias("y")
     same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("band", "hash")]
-    both = x.join(y, [*same, F.col("x.block") <= F.col("y.block")]).select(
+    both = x.join(y, [*same, F.col("x.block") <= F.col("y.block"), F.col("x.low") < F.col("y.high")]).select(
         F.col("x.own").alias("x"), F.when(F.col("x.block") < F.col("y.block"), F.col("y.own")).alias("y")
     )
 
