@@ -23,17 +23,19 @@ Q, EDITS = 8, 0.08
 #: Passages are compared in windows of this many characters; shorter ones as a whole.
 WINDOW = 80
 _FILTER_BITS = 24
+#: Stands for no character.
+_NONE = 0xFFFFFFFF
 
 
 class Index(NamedTuple):
-    """Grams of all windows in order of their hash, and a bitmap that rules most other grams out."""
+    """Items laid end to end with room between them, their grams in order of hash, and a bitmap that rules most other grams out."""
 
-    windows: list[str]
+    codes: np.ndarray
     item: np.ndarray
-    least: np.ndarray
+    first: np.ndarray
+    length: np.ndarray
     grams: np.ndarray
-    window: np.ndarray
-    offset: np.ndarray
+    place: np.ndarray
     maybe: np.ndarray
 
 
@@ -59,78 +61,109 @@ def plain(text: str) -> str:
     return " ".join(text.lower().split())
 
 
+def _most(length: np.ndarray) -> np.ndarray:
+    """Edits allowed in a window."""
+    return np.floor(EDITS * length).astype(np.int64)
+
+
+def _least(length: np.ndarray) -> np.ndarray:
+    """Grams that a window shares with any passage it matches."""
+    return length + 1 - Q * (_most(length) + 1)
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, end to end."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
 def build_index(passages: list[tuple[int, str]]) -> Index:
-    """Index the windows of (item, text) passages; those too short for the bound to tell anything are left out."""
-    windows, items, least, grams, owner, offset = [], [], [], [], [], []
-    for item, text in passages:
-        text = plain(text)
-        starts = range(0, max(len(text) - WINDOW, 0) + 1, WINDOW // 2)
-        for start in sorted({*starts, max(len(text) - WINDOW, 0)}):
-            window = text[start : start + WINDOW]
-            found = _grams(_codes(window))
-            bound = len(window) + 1 - Q * (int(EDITS * len(window)) + 1)
-            if bound <= 0:
-                continue
-            least.append(bound)
-            grams.append(found)
-            owner.append(np.full(len(found), len(windows)))
-            offset.append(np.arange(len(found)))
-            windows.append(window)
-            items.append(item)
+    """Index (item, text) passages; those too short for the bound to tell anything are left out."""
+    coded = [(item, _codes(plain(text))) for item, text in passages]
+    known = [(item, codes) for item, codes in coded if _least(np.int64(min(len(codes), WINDOW))) > 0]
     join = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
-    all_grams = join(grams, np.uint64)
-    order = np.argsort(all_grams, kind="stable")
+    lengths = np.array([len(codes) for _, codes in known], dtype=np.int64)
+    first = np.cumsum(lengths + WINDOW) - lengths - WINDOW
+    grams = join([_grams(codes) for _, codes in known], np.uint64)
+    order = np.argsort(grams, kind="stable")
     maybe = np.zeros(1 << _FILTER_BITS, bool)
-    maybe[all_grams & np.uint64((1 << _FILTER_BITS) - 1)] = True
-    return Index(windows, np.array(items, dtype=np.int64), np.array(least, dtype=np.int64), all_grams[order], join(owner, np.int64)[order], join(offset, np.int64)[order], maybe)
+    maybe[grams & np.uint64((1 << _FILTER_BITS) - 1)] = True
+    codes = join([np.pad(codes, (0, WINDOW), constant_values=_NONE) for _, codes in known], np.uint32)
+    return Index(codes, np.array([item for item, _ in known], dtype=np.int64), first, lengths, grams[order], _ranges(first, lengths - Q + 1)[order], maybe)
 
 
-def occurs(window: str, text: str, most: int) -> bool:
-    """True if at most ``most`` edits turn ``window`` into a part of ``text``.
+def _match(windows: np.ndarray, regions: np.ndarray, most: int) -> np.ndarray:
+    """For each column, whether at most ``most`` edits turn the window into a part of the region.
 
-    ``text`` is the band to align in: the window may start anywhere in it, and
-    ``cost[s]`` is the price of reaching ``s`` characters past a start at 0.
+    ``cost[s]`` is the price of having reached ``s`` characters past the window's
+    own place in the region, less ``s``; the window may start at any ``s``.
     """
-    pattern, blank = _codes(window), np.full(most, 0xFFFFFFFF, np.uint32)  # room for characters missing at the start
-    row = np.concatenate([blank, _codes(text)])
-    reach = max(len(row) - len(pattern), most)
-    cost, steps = np.zeros(reach + 1, np.int64), np.arange(reach + 1)
-    row = np.append(row, np.full(max(len(pattern) + reach - len(row), 0), 0xFFFFFFFF, np.uint32))
-    for i, char in enumerate(pattern):
-        changed = cost + (row[i : i + reach + 1] != char)
-        dropped = np.append(cost[1:], most + 1) + 1
-        cost = np.minimum(changed, dropped)
-        cost = np.minimum.accumulate(cost - steps) + steps  # characters that only the text has
-        if cost.min() > most:
-            return False
-    return True
+    reach = len(regions) - len(windows) + 1
+    steps = np.arange(reach, dtype=np.int32)[:, None]
+    cost = np.repeat(-steps, windows.shape[1], axis=1)
+    for i, chars in enumerate(windows):
+        changed = cost + (regions[i : i + reach] != chars)
+        np.minimum(changed[:-1], cost[1:] + 2, out=changed[:-1])  # characters that only the window has
+        cost = np.minimum.accumulate(changed, axis=0)  # characters that only the text has
+        if i % 8 == 7 and (cost + steps).min() > most:
+            break
+    return (cost + steps).min(axis=0) <= most
+
+
+def occurs(window: str, text: str, most: int) -> bool:
+    """True if at most ``most`` edits turn ``window`` into a part of ``text``."""
+    room = (most, most + max(len(window) - len(text), 0))  # for characters missing at either end
+    return bool(_match(_codes(window)[:, None], np.pad(_codes(text), room, constant_values=_NONE)[:, None], most)[0])
 
 
 def find_passages(text: str, index: Index) -> list[int]:
-    """Items of which a window occurs in the text with few enough edits."""
-    text = plain(text)
-    grams = _grams(_codes(text))
+    """Items of which a window, wherever it starts, occurs in the text with few enough edits."""
+    codes = _codes(plain(text))
+    grams = _grams(codes)
     if not len(index.grams) or not len(grams):
         return []
     at = np.flatnonzero(index.maybe[grams & np.uint64((1 << _FILTER_BITS) - 1)])
     low, high = np.searchsorted(index.grams, grams[at], "left"), np.searchsorted(index.grams, grams[at], "right")
-    n = high - low
-    entry = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(low, n)
-    window, diagonal = index.window[entry], np.repeat(at, n) - index.offset[entry] + WINDOW
-    if not len(window):
+    place, size = index.place[_ranges(low, high - low)], len(index.codes)
+    if not len(place):
         return []
     # A match's diagonals lie within the edit budget, so one of the overlapping bands holds them all.
     width = int(EDITS * WINDOW) + 1
-    span = (len(text) + 2 * WINDOW) // width + 1
-    band = np.concatenate([diagonal // width, np.maximum(diagonal // width - 1, 0)])
-    keys, counts = np.unique(np.tile(window, 2) * span + band, return_counts=True)
+    band = (np.repeat(at, high - low) - place + size) // width
+    shared = np.unique(np.concatenate([band, np.maximum(band - 1, 0)]) * size + np.tile(place, 2))
+
+    # Windows with enough shared grams: from each gram on, those that reach the last one needed.
+    place = shared % size
+    owner = np.searchsorted(index.first, place, "right") - 1
+    window = np.minimum(index.length[owner], WINDOW)
+    last = np.arange(len(shared)) + _least(window) - 1
+    until = shared[np.minimum(last, len(shared) - 1)]
+    enough = np.flatnonzero((last < len(shared)) & (until - shared <= window - Q))
+    if not len(enough):
+        return []
+    shared_at, place, owner, window = shared[enough], place[enough], owner[enough], window[enough]
+    begin = shared_at - place + index.first[owner]
+    low = np.maximum(until[enough] - window + Q, begin)
+    high = np.minimum(shared_at, begin + index.length[owner] - window) + 1
+    low[1:] = np.maximum(low[1:], high[:-1])
+    starts, owner = _ranges(low, high - low), np.repeat(owner, high - low)
+    grams_in = np.searchsorted(shared, starts + np.repeat(window, high - low) - Q, "right") - np.searchsorted(shared, starts, "left")
+
+    order = np.lexsort([-grams_in, owner])  # the likeliest windows of an item first
+    starts, owner = starts[order], owner[order]
+    row = np.pad(codes, 2 * WINDOW, constant_values=_NONE)
     found: set[int] = set()
-    for key in keys[counts >= index.least[keys // span]].tolist():
-        item, pattern, start = int(index.item[key // span]), index.windows[key // span], key % span * width - WINDOW
-        most = int(EDITS * len(pattern))
-        region = text[max(0, start - most) : max(0, start + 2 * width + most + len(pattern))]
-        if item not in found and occurs(pattern, region, most):
-            found.add(item)
+    items, heads = np.unique(owner, return_index=True)
+    for k, head, tail in zip(items.tolist(), heads.tolist(), [*heads[1:].tolist(), len(owner)]):
+        length = min(int(index.length[k]), WINDOW)
+        most, count = int(EDITS * length), 1
+        while head < tail and int(index.item[k]) not in found:
+            some = starts[head : min(head + count, tail)]
+            place = some % size
+            region = some // size * width + place - size - most + 2 * WINDOW
+            windows = index.codes[place + np.arange(length)[:, None]]
+            if _match(windows, row[region + np.arange(length + 2 * (width + most))[:, None]], most).any():
+                found.add(int(index.item[k]))
+            head, count = head + count, 256
     return sorted(found)
 
 

@@ -46,6 +46,24 @@ def test_alignment_and_filter_match_all_cells():
             assert find_passages(text, index) == [3] * near
 
 
+def test_passages_are_found_wherever_they_start():
+    rng = random.Random(9)
+    say = lambda n: " ".join("".join(rng.choice("aeinorst") for _ in range(rng.randint(2, 8))) for _ in range(n))
+    items = [(k, say(50)) for k in range(5)]
+    index = build_index(items)
+    for start in range(150):
+        passage = plain(items[start % 5][1])[start : start + 80]
+        for copy in (passage, _noisy(passage, 4, rng)):
+            assert find_passages(f"{say(20)} {copy}{say(20)}", index) == [start % 5]
+        assert find_passages(copy, index) == [start % 5]  # also with nothing around it
+    windows = lambda text: (text[k : k + 80] for k in range(len(text) - 79))
+    for edits in (6, 7, 8, 9, 10, 12) * 3:  # near the limit, every window counts
+        start, text = rng.randrange(100), say(10)
+        text = plain(f"{text} {_noisy(plain(items[0][1])[start : start + 90], edits, rng)}{say(10)}")
+        near = any(_edits(w, text) <= int(EDITS * 80) for w in windows(plain(items[0][1])[max(start - 40, 0) : start + 130]))
+        assert find_passages(text, index) == [0] * near
+
+
 def test_documents_with_passages(spark):
     rng = random.Random(8)
     say = lambda n: " ".join("".join(rng.choice("aeinorst") for _ in range(rng.randint(2, 8))) for _ in range(n))
