@@ -23,6 +23,8 @@ from quarry.llm.words import split_words
 
 #: Tokens on both sides of a splice that the two encodings must share.
 AGREE = 4
+#: White space as tokenizers know it (Unicode's property): the separators U+001C to U+001F are tokens, not space.
+SPACE = r"[\t-\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+"
 
 
 @lru_cache(maxsize=2)
@@ -79,7 +81,7 @@ def count_long(tokenizer: Tokenizer, text: str, chunk: int, overlap: int, agree:
 
 def _word_sums(tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:
     """Tokens per text from the tokens of each distinct word."""
-    words = split_words(texts)
+    words = split_words(texts, SPACE)
     each = np.array([len(x) for x in tokenizer.encode_batch_fast(words.distinct, add_special_tokens=False)], dtype=np.int64)
     sums = np.concatenate([[0], np.cumsum(each[words.codes])]) if len(words.codes) else np.zeros(1, np.int64)
     return sums[words.bounds[1:]] - sums[words.bounds[:-1]]

@@ -21,9 +21,10 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Split texts at white space; a null text has no words."""
-    lists = pc.utf8_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+def split_words(texts: pa.Array, space: str | None = None) -> Words:
+    """Split texts at white space, or at what the pattern ``space`` matches; a null text has no words."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    lists = pc.split_pattern_regex(texts, space) if space else pc.utf8_split_whitespace(texts)
     coded = lists.flatten().dictionary_encode()
     codes = coded.indices.to_numpy(zero_copy_only=False)
     distinct = coded.dictionary.to_pylist()
