@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.llm.contamination import contaminated
 from quarry.llm.fingerprints import likeness, term_band, with_fingerprints, with_next
 from quarry.llm.lines import kept_text, repeated_lines
-from quarry.llm.mixing import mix_sources
+from quarry.llm.mixing import mix_sources, words_of
 from quarry.llm.near_duplicates import near_duplicates
 from quarry.llm.repeats import kept_bytes, repeated_bytes
 from quarry.llm.secret_scan import KINDS, scan_secrets
@@ -36,8 +36,8 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How often the words of each document are used in a mix of 1.5 times the corpus."""
-    pieces, documents = mix_sources(read_table(spark, tables, "documents"), with_text=False)
-    taken = pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    pieces, documents = mix_sources(read_table(spark, tables, "documents"))
+    taken = pieces.groupBy("doc_id").agg(F.sum(words_of(F.col("text"))).alias("taken"))
     return documents.join(taken, "doc_id", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
 
 
