@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.collocations import collocations
 from quarry.llm.contamination import contaminated
+from quarry.llm.exact_duplicates import exact_duplicates
 from quarry.llm.fingerprints import likeness, term_band, with_fingerprints, with_next
 from quarry.llm.lines import kept_text, repeated_lines
 from quarry.llm.mixing import mix_sources, words_of
 from quarry.llm.near_duplicates import near_duplicates
+from quarry.llm.periodic_runs import periodic_runs
 from quarry.llm.repeats import kept_bytes, repeated_bytes
 from quarry.llm.secret_scan import KINDS, scan_secrets
 from quarry.llm.token_counts import count_tokens
@@ -115,3 +118,26 @@ def document_repeats(spark: SparkSession, tables: str) -> DataFrame:
     found = kept_bytes(repeated_bytes(read_table(spark, tables, "documents")))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents with equal texts, of which the newest, with the largest id, stays."""
+    return exact_duplicates(read_table(spark, tables, "documents"), keep_largest=True)
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs per document: their number, the longest one, and digests of all runs and of the text without repeats."""
+    found = periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("under"))))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    found = found.withColumn("longest", longest)
+    length, period = F.col("longest.length"), -F.col("longest.under")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"), length.alias("length"), period.alias("period"),
+        F.expr("(1000 * longest.length) div -longest.under").alias("exponent_milli"), F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def document_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, tables, "documents"))
