@@ -340,6 +340,23 @@ def top_rules_per_consequent(rules: DataFrame, k: int = 5) -> DataFrame:
     return rules.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
 
 
+def recommend_items(baskets: DataFrame, rules: DataFrame, k: int = 3, key: str = "basket_id", items: str = "items") -> DataFrame:
+    """The ``k`` best further items of each basket: ``key, rank, item, confidence``.
+
+    A rule applies to a basket that holds its whole antecedent, of one or two
+    items, but not its consequent; an item scores the highest confidence among
+    these.  Ties go to the first item in order.  Rules are found by their
+    antecedent, so no basket is compared with every rule.  There are only as
+    many rules as the minimum count allows, whatever the number of baskets.
+    """
+    by_antecedent = rules.groupBy("antecedent").agg(F.collect_list(F.struct(F.col("consequent").alias("item"), "confidence")).alias("implied"))
+    subsets = basket_subsets(baskets.select(key, items, F.col(items).alias("held")), items, max_len=2, out="antecedent")
+    applied = subsets.join(broadcast_if_small(by_antecedent, 200_000), "antecedent").select(key, "held", F.inline("implied"))
+    scores = applied.where(~F.array_contains("held", F.col("item"))).groupBy(key, "item").agg(F.max("confidence").alias("confidence"))
+    order = Window.partitionBy(key).orderBy(F.desc("confidence"), "item")
+    return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(key, "rank", "item", "confidence")
+
+
 def item_basket_counts(baskets: DataFrame, items: str = "items") -> DataFrame:
     """Baskets containing each item (items are distinct within a basket)."""
     return baskets.select(F.explode(F.col(items)).alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("baskets"))

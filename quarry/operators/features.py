@@ -25,21 +25,29 @@ def index_strings(cols: Sequence[str], suffix: str = "_index", handle_invalid: s
     )
 
 
+def number_rows(df: DataFrame, order: Sequence[Column], number_col: str) -> DataFrame:
+    """Number all rows from 0 in an order that has no ties.
+
+    Rows are sorted across partitions and each partition starts where the one
+    before it ends, so there may be any number of them; only the partitions'
+    sizes meet in one task.
+    """
+    placed = stage_table(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "numbered-rows")
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    before = F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
+    numbered = placed.withColumn("_within", within).join(sizes.select("_part", before.alias("_before")), "_part")
+    return numbered.withColumn(number_col, F.col("_before") + F.col("_within")).drop("_part", "_within", "_before")
+
+
 def rank_by_frequency(df: DataFrame, column: str, rank_col: str) -> DataFrame:
     """Distinct values of ``column`` with their rank from 0: most frequent first, ties in order of the value.
 
-    Null counts as a value.  The values are sorted across partitions and each
-    partition starts where the one before it ends, so there may be any number
-    of them; only the partitions' sizes meet in one task.
+    Null counts as a value.
     """
     order = [F.desc("_n"), F.asc(column)]
     counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
-    placed = stage_table(counts.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()), "value-ranks")
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    before = F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")
-    within = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
-    ranked = placed.withColumn("_within", within).join(sizes.select("_part", before.alias("_before")), "_part")
-    return ranked.select(column, (F.col("_before") + F.col("_within")).alias(rank_col))
+    return number_rows(counts, order, rank_col).select(column, rank_col)
 
 
 def index_to_label(input_col: str, output_col: str, labels: Sequence[str]) -> IndexToString:

@@ -82,9 +82,16 @@ def cast_and_rebase(df: DataFrame, cols: Sequence[str], one_based: Sequence[str]
     return df.select(*out)
 
 
-def parse_vectors(df: DataFrame, col: str = "value", sep: str = ",", out: str = "features") -> DataFrame:
-    """Every field of a delimited numeric line becomes one array element."""
-    return df.withColumn(out, F.split(F.col(col), sep).cast("array<double>"))
+def parse_vectors(df: DataFrame, col: str = "value", sep: str = ",", out: str = "features", size: int | None = None) -> DataFrame:
+    """Every field of a delimited numeric line becomes one array element.
+
+    With ``size``, a line that isn't exactly so many finite numbers gives null.
+    """
+    if size is None:
+        return df.withColumn(out, F.split(F.col(col), sep).cast("array<double>"))
+    numbers = F.transform(F.split(F.col(col), sep, -1), lambda x: x.try_cast("double"))
+    finite = F.forall(numbers, lambda x: F.coalesce(F.abs(x) < F.lit(float("inf")), F.lit(False)))
+    return df.withColumn(out, F.when((F.size(numbers) == size) & finite, numbers))
 
 
 def labeled_points(

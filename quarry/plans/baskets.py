@@ -9,12 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import baskets as B
 from quarry.operators.records import distinct_by_key
 from quarry.sources.files import read_lines, read_table, write_lines, write_table
+from quarry.sources.storage import stage_table
 
 # Default minimum support used for rule mining over the checkout baskets.
 RULE_MIN_SUPPORT = 0.004
@@ -85,6 +86,44 @@ def basket_association_rules(spark: SparkSession, tables_dir: str, min_count: in
     return B.association_rules(counts, n, min_count=min_count)
 
 
+def rules_of(baskets: DataFrame, min_support: float = RULE_MIN_SUPPORT) -> DataFrame:
+    """Rules with antecedents of one or two items that hold in ``ceil(min_support * N)`` of N baskets."""
+    n = baskets.count()
+    min_count = B.min_count_for(min_support, n)
+    return B.association_rules(B.itemset_counts(baskets, n, min_count=min_count, max_len=3), n, min_count=min_count)
+
+
+def basket_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up to three further products for every basket, by the rules that its products fulfil."""
+    baskets = stage_table(checkout_baskets(spark, tables_dir).select("basket_id", "items"), "baskets")
+    return B.recommend_items(baskets, rules_of(baskets))
+
+
+def basket_recommendation_backtest(spark: SparkSession, tables_dir: str, cutoff: str = "2025-10-01T00:00:00Z") -> DataFrame:
+    """How often rules of earlier baskets would have recommended a product of a later one, had it been missing.
+
+    Each product of each basket from ``cutoff`` on is hidden once.  Per product:
+    ``cases``, ``hits`` of the three recommendations for what is left, and
+    ``bestseller_hits`` if the three best-selling products not in the basket
+    were recommended instead.
+    """
+    baskets = stage_table(checkout_baskets(spark, tables_dir).select("basket_id", "purchased_at", "items", "n_items"), "baskets")
+    earlier = F.col("purchased_at") < F.lit(cutoff).cast("timestamp")
+    past, later = baskets.where(earlier), baskets.where(~earlier & (F.col("n_items") > 1))
+    cases = later.select("basket_id", F.explode("items").alias("hidden"), "items", "n_items")
+    left = cases.select(F.struct("basket_id", "hidden").alias("case"), F.array_remove("items", F.col("hidden")).alias("items"))
+    found = B.recommend_items(left, rules_of(past), key="case").where("item = case.hidden").select("case.*", F.lit(1).alias("hit"))
+
+    # Bestsellers that can be among the first three outside a basket.
+    most = later.agg(F.max("n_items")).first()[0] or 0
+    best = B.top_items(past, 1, most + 3).select(F.col("item").alias("hidden"), F.col("rank").alias("place"))
+    skipped = F.row_number().over(Window.partitionBy("basket_id").orderBy("place")) - 1
+    sold = cases.select("basket_id", "hidden").join(F.broadcast(best), "hidden")
+    sold = sold.withColumn("skipped", skipped).where("place - skipped <= 3").select("basket_id", "hidden", F.lit(1).alias("sold"))
+    tried = cases.select("basket_id", "hidden").join(found, ["basket_id", "hidden"], "left").join(sold, ["basket_id", "hidden"], "left")
+    return tried.groupBy(F.col("hidden").alias("item")).agg(F.count("*").alias("cases"), F.count("hit").alias("hits"), F.count("sold").alias("bestseller_hits"))
+
+
 def top_rules_per_consequent(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` strongest rules predicting each product, ranked by lift."""
     return B.top_rules_per_consequent(basket_association_rules(spark, tables_dir), k)

@@ -207,3 +207,18 @@ JOIN c1 c ON c.store_id = s.store_id AND c.items = [s.consequent]
 JOIN nb ON nb.store_id = s.store_id
 WHERE s.itemset_freq >= ceil(0.004 * nb.n)
 """
+
+# Every rule is tried on every basket that holds its first item.
+BASKET_RECOMMENDATIONS_SQL = (
+    "WITH "
+    + _ENTRIES
+    + ","
+    + _RULES
+    + """, b AS MATERIALIZED (SELECT basket_id, list(item) AS items FROM entries GROUP BY basket_id),
+kept AS MATERIALIZED (SELECT antecedent, consequent, confidence FROM rules, nb WHERE freq >= ceil(0.004 * nb.n)),
+scores AS (SELECT basket_id, consequent AS item, max(confidence) AS confidence
+           FROM entries e JOIN kept k ON k.antecedent[1] = e.item JOIN b USING (basket_id)
+           WHERE list_has_all(items, antecedent) AND NOT list_contains(items, consequent) GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY basket_id ORDER BY confidence DESC, item) AS rank FROM scores)
+SELECT basket_id, rank, item, confidence FROM ranked WHERE rank <= 3"""
+)

@@ -21,9 +21,11 @@ from quarry.functions.strings import java_trim
 from quarry.operators import features as FE
 from quarry.operators import metrics as M
 from quarry.operators import models as ML
+from quarry.operators.history import known_before
+from quarry.operators.joins import broadcast_if_small
 from quarry.operators.records import distinct_by_key, first_failure, threshold_label
 from quarry.operators.sampling import downsample_class, split_label
-from quarry.sources.files import read_table, write_table
+from quarry.sources.files import read_csv_by_header, read_table, write_lines, write_table
 from quarry.sources.storage import stage_table
 
 SPLIT_SEED = 12345
@@ -32,6 +34,13 @@ CATEGORY_COLUMNS = ("carrier", "origin", "dest")
 # Feature slots in order; the three categorical slots hold frequency codes.
 FEATURE_SLOTS = ("month_day", "week_day", "crs_dep_time", "crs_arr_time", "carrier_code", "crs_elapsed_time", "origin_code", "dest_code")
 
+# Columns of the schedule feed's exports.
+FEED_COLUMNS = (
+    "flight_id long, fl_date date, day_of_month int, day_of_week int, carrier string, flight_num int, origin string, dest string, "
+    "crs_dep_time int, crs_arr_time int, crs_elapsed_time double, dep_delay double, arr_delay_minutes double, distance double, "
+    "cancelled int, loaded_at timestamp"
+)
+
 ACCEPTED_COLUMNS = (
     "flight_id", "label", "delay", "month_day", "week_day", "crs_dep_time", "crs_arr_time",
     "carrier", "crs_elapsed_time", "origin", "dest",
@@ -70,6 +79,7 @@ def normalise(raw: DataFrame) -> DataFrame:
         airport_code("dest").alias("dest"),
         "dep_delay",
         "loaded_at",
+        "fl_date",
     )
 
 
@@ -81,6 +91,19 @@ def validate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, quarantine
 
 
+def load_flight_csv(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Load the feed's CSV exports: writes ``flights/``, one row for each flight, and returns it.
+
+    Columns are found by the names in each file's header.  Lines that can't be
+    read, or have no flight_id, go to ``quarantine/`` as written.
+    """
+    schema = spark.createDataFrame([], FEED_COLUMNS).schema
+    lines = stage_table(read_csv_by_header(spark, path, schema, key="flight_id"), "flight-lines")
+    write_table(distinct_by_key(lines.where("line IS NULL").drop("line"), "flight_id"), f"{out_dir}/flights")
+    write_lines(lines.where("line IS NOT NULL"), f"{out_dir}/quarantine", col="line")
+    return spark.read.parquet(f"{out_dir}/flights")
+
+
 def distinct_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_by_key(read_table(spark, tables_dir, "flight_rows"), "flight_id")
 
@@ -154,6 +177,25 @@ def flight_delay_share_by_origin(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def flight_delay_history(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Each accepted flight with its airport's and carrier's delays of the last ``days`` days, as known before its own day.
+
+    A flight counts from the day after both its own date and its delivery, so
+    the features hold nothing that a forecast made the night before could not
+    have used.  Without such flights the share is null.
+    """
+    flights = normalise(distinct_flights(spark, tables_dir)).where(first_failure(validation_rules()).isNull())
+    delivered = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    flights = stage_table(flights.select("flight_id", "label", "fl_date", "carrier", "origin", delivered.alias("delivered")), "dated-flights")
+    found = flights.select("flight_id", "label", "fl_date", "carrier", "origin")
+    for group in ("origin", "carrier"):
+        known = known_before(flights, group, "fl_date", "delivered", "label", days)
+        share = F.when(F.col("n") > 0, F.col("total") / F.col("n"))
+        known = known.select(group, "fl_date", F.col("n").alias(f"{group}_flights"), share.alias(f"{group}_delayed_share"))
+        found = found.join(broadcast_if_small(known), [group, "fl_date"])
+    return found.select("flight_id", "label", "origin_flights", "origin_delayed_share", "carrier_flights", "carrier_delayed_share")
+
+
 def flight_delay_share_by_carrier_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted flights, delayed flights and delayed share per carrier and scheduled departure hour."""
     hour = F.floor(F.col("crs_dep_time") / 100).cast("int")

@@ -74,3 +74,25 @@ SELECT lag_days, flights, flights / sum(flights) OVER () AS share,
        sum(flights) OVER (ORDER BY lag_days ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) / sum(flights) OVER () AS cumulative_share
 FROM l
 """
+
+# Groups of flights with one origin (or carrier) and day, each compared with all earlier ones.
+FLIGHT_DELAY_HISTORY_SQL = (
+    "WITH "
+    + _ACCEPTED
+    + """, f AS (SELECT acc.*, r.fl_date, r.loaded_at FROM acc JOIN raw r USING (flight_id)),
+o AS (SELECT t.origin, t.fl_date, count(h.flight_id) AS n, avg(h.label) AS share FROM (SELECT DISTINCT origin, fl_date FROM f) t
+      LEFT JOIN f h ON h.origin = t.origin AND h.fl_date BETWEEN t.fl_date - 30 AND t.fl_date - 1 AND h.loaded_at < t.fl_date GROUP BY ALL),
+c AS (SELECT t.carrier, t.fl_date, count(h.flight_id) AS n, avg(h.label) AS share FROM (SELECT DISTINCT carrier, fl_date FROM f) t
+      LEFT JOIN f h ON h.carrier = t.carrier AND h.fl_date BETWEEN t.fl_date - 30 AND t.fl_date - 1 AND h.loaded_at < t.fl_date GROUP BY ALL)
+SELECT flight_id, label, o.n AS origin_flights, o.share AS origin_delayed_share, c.n AS carrier_flights, c.share AS carrier_delayed_share
+FROM f JOIN o USING (origin, fl_date) JOIN c USING (carrier, fl_date)"""
+)
+
+AIRPORT_DAILY_DELAYS_SQL = (
+    "WITH "
+    + _ACCEPTED
+    + """SELECT fl_date, acc.origin, count(*) AS flights, CAST(sum(label) AS BIGINT) AS delayed, avg(label) AS delayed_share
+FROM acc JOIN raw USING (flight_id) GROUP BY ALL"""
+)
+
+FLIGHTS_SQL = "SELECT DISTINCT * REPLACE (nullif(carrier, '') AS carrier, nullif(origin, '') AS origin, nullif(dest, '') AS dest) FROM flight_rows"

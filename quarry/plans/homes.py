@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from quarry.operators import cluster as C
 from quarry.operators.features import to_vector
-from quarry.operators.records import distinct_by_key
-from quarry.sources.files import read_table
+from quarry.operators.records import distinct_by_key, parse_vectors
+from quarry.sources.files import read_lines, read_table, write_lines, write_table
+from quarry.sources.storage import stage_table
 
 # The 16 home fields in table order.
 FIELDS = (
@@ -61,9 +62,28 @@ def run_home_neighbourhood_kmeans(spark: SparkSession, tables_dir: str, out_dir:
     """Write assignments and centres, and export the model as PMML."""
     res = fit_neighbourhoods(spark, tables_dir)
     C.write_clusters(res.assignments, res.centres, res.model, out_dir)
+    write_table(spark.createDataFrame([(res.cost,)], "total_cost double"), f"{out_dir}/cost")
     return res
 
 
+def neighbourhoods_from_text(spark: SparkSession, path: str, out_dir: str, k: int = 4, max_iter: int = 10, seed: int = SEED) -> DataFrame:
+    """Clusters of homes given as lines of 16 numbers: ``cluster, centre, homes, cost``.
+
+    Writes each line's cluster, the centres, the model and its PMML export, the
+    total cost in ``cost/``, and lines that aren't 16 numbers in ``quarantine/``.
+    """
+    lines = stage_table(parse_vectors(read_lines(spark, path), size=len(FIELDS)), "home-lines")
+    write_lines(lines.where("features IS NULL"), f"{out_dir}/quarantine", col="value")
+    points = lines.where("features IS NOT NULL").select("features")
+    model = C.fit_kmeans(points.withColumn("vec", to_vector("features")), k=k, max_iter=max_iter, seed=seed, features="vec")
+    centres = C.centres_of(model)
+    table = spark.createDataFrame(list(enumerate(centres)), "cluster int, centre array<double>")
+    C.write_clusters(C.assign_clusters(points, centres), table, model, out_dir)
+    costs = C.cluster_cost(spark.read.parquet(f"{out_dir}/assignments"), len(centres))
+    write_table(costs.agg(F.sum("homes").alias("homes"), F.sum("cost").alias("total_cost")), f"{out_dir}/cost")
+    return spark.read.parquet(f"{out_dir}/centres").join(costs, "cluster")
+
+
 def fixed_centres(spark: SparkSession, tables_dir: str, k: int = 4) -> list[list[float]]:
     """Points of the ``k`` complete homes with the lowest ids (a distributed top-k)."""
     rows = home_points(spark, tables_dir).orderBy("home_id").limit(k).collect()

@@ -2,20 +2,20 @@
 
 from quarry.sources.files import (
     read_csv,
+    read_csv_by_header,
     read_lines,
     read_table,
     read_whole_files,
     write_lines,
     write_table,
 )
-from quarry.sources.storage import work_dir
 
 __all__ = [
     "read_csv",
+    "read_csv_by_header",
     "read_lines",
     "read_table",
     "read_whole_files",
-    "work_dir",
     "write_lines",
     "write_table",
 ]

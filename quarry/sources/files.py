@@ -6,10 +6,14 @@ filters into them; all writers are distributed (one part file per task).
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.sources.storage import stage_table
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``tables_dir``."""
@@ -53,6 +57,38 @@ def read_csv(
     return reader.csv(path)
 
 
+def read_csv_by_header(spark: SparkSession, path: str, schema: StructType, key: str | None = None, sep: str = ",") -> DataFrame:
+    """Typed records of CSV files whose columns may stand in any order, with unreadable lines beside them.
+
+    Each file's first line names its columns; names that ``schema`` lacks are
+    ignored.  An empty field is null.  ``line`` is null for a record and holds
+    the text as written where a field doesn't fit its type, ``key`` is empty,
+    the number of fields is wrong, or the file's first line lacks a column of ``schema`` (then
+    for all its lines, the first included).  A record is one line.
+    """
+    source = F.col("_metadata.file_path")
+    lines = spark.read.text(path).select("value", source.alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    first = lines.where("start = 0").withColumn("row", F.monotonically_increasing_id()).groupBy("file").agg(F.min_by("value", "row").alias("header"))
+    names = F.split("header", re.escape(sep), -1)
+    known = F.size(F.array_except(F.array(*(F.lit(c) for c in schema.names)), names)) == 0
+    # A row for each file, of which Spark's file index keeps a list anyway.
+    headers = stage_table(first.where(known), "csv-headers")
+    tagged = lines.select("value", "file").join(F.broadcast(headers), "file", "left").where("header IS NULL OR value <> header")
+
+    nothing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+    found = tagged.where("header IS NULL").select(*nothing, F.col("value").alias("line"))
+    types = {f.name: f.dataType.simpleString() for f in schema}
+    for row in headers.select("header").distinct().collect():  # the orders that columns come in
+        columns = row.header.split(sep)
+        fields = [f"`{c}` {types[c]}" if c in types else f"`_unused_{k}` string" for k, c in enumerate(columns)]
+        parsed = F.from_csv("value", ", ".join([*fields, "line string"]), {"sep": sep, "columnNameOfCorruptRecord": "line", "mode": "PERMISSIVE"})
+        records = tagged.where(F.col("header") == row.header).select("value", F.inline(F.array(parsed)))
+        if key:
+            records = records.withColumn("line", F.when(F.col(key).isNull(), F.col("value")).otherwise(F.col("line")))
+        found = found.unionByName(records.select(*(F.when(F.col("line").isNull(), F.col(c)).alias(c) for c in schema.names), "line"))
+    return found
+
+
 def write_lines(df: DataFrame, path: str, col: str | None = None, mode: str = "overwrite") -> None:
     """Write one text line per row.
 

@@ -2,13 +2,11 @@
 
 On a cluster, intermediate state must live on storage every executor and a
 restarted driver can reach.  The session's ``spark.checkpoint.dir`` names that
-folder; jobs put their state under it, keyed by job name and input, so a rerun
-over the same input resumes instead of starting over.
+folder; jobs put their state and tables in new folders under it.
 """
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,17 +29,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-# Bumped whenever a job's streaming state or output layout changes, so state
-# written by an older layout is never resumed by incompatible code.
-STATE_FORMAT = 1
-
-
-def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for ``job`` over ``inputs`` under the checkpoint root."""
-    digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/quarry/state-v{STATE_FORMAT}/{job}/{digest}"
-
-
 def new_folder(spark: SparkSession, job: str) -> str:
     """A folder under the checkpoint root that no other run uses."""
     return f"{checkpoint_root(spark)}/quarry/outputs/{job}-{uuid.uuid4().hex}"

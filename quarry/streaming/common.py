@@ -31,15 +31,11 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a directory, asked of the cluster's file system."""
-    try:
-        jvm = spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
-    except Exception:
-        return False
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def table_stream(spark: SparkSession, folder: str, name: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,7 +46,7 @@ def table_stream(spark: SparkSession, folder: str, name: str | None = None, max_
     files.  Without it, every Parquet file in ``folder`` is streamed.  New
     files dropped into the streamed folder are picked up by later micro-batches.
     """
-    if name and _is_directory(spark, f"{folder.rstrip('/')}/{name}.parquet"):
+    if name and is_directory(spark, f"{folder.rstrip('/')}/{name}.parquet"):
         folder, name = f"{folder.rstrip('/')}/{name}.parquet", None
     pattern = f"{name}.parquet" if name else "*.parquet"
     schema = spark.read.option("pathGlobFilter", pattern).parquet(folder).schema
@@ -69,7 +65,7 @@ def run_available(writer: DataStreamWriter) -> None:
 
 
 def snapshot_writer(out: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` sink that publishes each micro-batch's full result.
+    """A ``foreachBatch`` sink that publishes each micro-batch's rows: all results so far, or in update mode those that changed.
 
     Each batch goes to ``out/epoch=<batch_id>``, replacing that folder if the
     batch is replayed, so a restart never publishes a batch twice.
@@ -82,7 +78,16 @@ def snapshot_writer(out: str) -> Callable[[DataFrame, int], None]:
 
 
 def latest_snapshot(spark: SparkSession, out: str) -> DataFrame:
-    """The most recently published snapshot under ``out`` (reads only that partition)."""
-    snaps = spark.read.parquet(out)
-    last = snaps.agg(F.max("epoch")).first()[0]
-    return snaps.filter(F.col("epoch") == F.lit(last)).drop("epoch")
+    """The most recently published snapshot under ``out`` (reads only its folder)."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(out)
+    folders = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(root)
+    last = max(int(f.getPath().getName().partition("=")[2]) for f in folders if f.getPath().getName().startswith("epoch="))
+    return spark.read.parquet(f"{out}/epoch={last}")
+
+
+def merged_changes(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """The current row of every key, from all changes published under ``out``."""
+    changes = spark.read.parquet(out)
+    values = [c for c in changes.columns if c not in (*keys, "epoch")]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "epoch").alias("_row"))
+    return latest.select(*keys, "_row.*")

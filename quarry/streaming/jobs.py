@@ -6,15 +6,13 @@
 * Spam and flight-delay scoring: a pipeline model trained beforehand on a
   batch read is loaded and applied to arriving rows, once per id.
 
-Each job takes a ``work`` folder for its checkpoint, model and outputs; by
-default one is derived under the session's ``spark.checkpoint.dir`` from the
-job name and the input folder, so rerunning over the same input resumes.
+Each job takes a ``work`` folder for its checkpoint, model and outputs, and
+resumes where it stopped when called again with the same one.  Without it, the
+job starts afresh in a new folder under the session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +23,8 @@ from quarry.operators.baskets import basket_items
 from quarry.operators.records import first_failure
 from quarry.plans import flights as FL
 from quarry.plans import messages as MS
-from quarry.sources.storage import work_dir
-from quarry.streaming.common import latest_snapshot, prefer_rocksdb_state, run_available, snapshot_writer, table_stream
-
-
-def _work(spark: SparkSession, job: str, source: str, work: str | None) -> str:
-    return work or work_dir(spark, job, os.path.abspath(source) if "://" not in source else source)
+from quarry.sources.storage import new_folder
+from quarry.streaming.common import is_directory, latest_snapshot, merged_changes, prefer_rocksdb_state, run_available, snapshot_writer, table_stream
 
 
 def basket_item_counts_stream(lines: DataFrame) -> DataFrame:
@@ -54,7 +48,7 @@ def run_basket_item_counts(spark: SparkSession, folder: str, work: str, name: st
 
 def stream_basket_item_counts(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Running baskets-per-product counts over ``basket_lines`` read as a stream."""
-    return run_basket_item_counts(spark, tables_dir, _work(spark, "stream_basket_item_counts", tables_dir, work))
+    return run_basket_item_counts(spark, tables_dir, work or new_folder(spark, "stream_basket_item_counts"))
 
 
 def message_class_counts_stream(lines: DataFrame) -> DataFrame:
@@ -79,15 +73,35 @@ def run_message_class_counts(spark: SparkSession, folder: str, work: str, name:
 
 def stream_message_class_counts(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Running message counts per label over ``sms_lines`` read as a stream."""
-    return run_message_class_counts(spark, tables_dir, _work(spark, "stream_message_class_counts", tables_dir, work))
+    return run_message_class_counts(spark, tables_dir, work or new_folder(spark, "stream_message_class_counts"))
+
+
+def run_airport_daily_delays(spark: SparkSession, folder: str, work: str, name: str | None = "flight_rows", max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process the flights that have arrived in ``folder`` and return every airport's days so far.
+
+    Each flight_id counts once, on its own date, however late it is delivered.
+    A micro-batch publishes only the days that it changed.
+    """
+    prefer_rocksdb_state(spark)
+    rows = table_stream(spark, folder, name, max_files_per_trigger).dropDuplicates(["flight_id"])
+    flights = FL.normalise(rows).where(first_failure(FL.validation_rules()).isNull())
+    days = flights.groupBy("fl_date", "origin").agg(F.count(F.lit(1)).alias("flights"), F.sum(F.col("label").cast("long")).alias("delayed"))
+    writer = days.writeStream.outputMode("update").option("checkpointLocation", f"{work}/checkpoint").foreachBatch(snapshot_writer(f"{work}/days"))
+    run_available(writer)
+    merged = merged_changes(spark, f"{work}/days", ["fl_date", "origin"])
+    return merged.withColumn("delayed_share", F.col("delayed") / F.col("flights"))
+
+
+def stream_airport_daily_delays(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Each airport's daily share of flights over an hour late, over ``flight_rows`` read as a stream."""
+    return run_airport_daily_delays(spark, tables_dir, work or new_folder(spark, "stream_airport_daily_delays"))
 
 
-def _load_or_train(path: str, train) -> PipelineModel:
-    try:
-        return PipelineModel.load(path)
-    except Exception:
+def _trained(spark: SparkSession, path: str, train) -> str:
+    """The folder of a saved model; it is trained only if none is there, so a model that can't be read is an error."""
+    if not is_directory(spark, f"{path}/metadata"):
         train(path)
-        return PipelineModel.load(path)
+    return path
 
 
 def run_spam_scoring(spark: SparkSession, folder: str, work: str, model_path: str, name: str | None = "sms_lines", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -120,9 +134,8 @@ def stream_spam_scoring(spark: SparkSession, tables_dir: str, work: str | None =
     The filter is trained once on a batch read and saved under the work
     folder; later runs load it rather than refit.
     """
-    w = _work(spark, "stream_spam_scoring", tables_dir, work)
-    model_path = f"{w}/model"
-    _load_or_train(model_path, lambda p: MS.run_spam_filter_tfidf(spark, tables_dir, p))
+    w = work or new_folder(spark, "stream_spam_scoring")
+    model_path = _trained(spark, f"{w}/model", lambda p: MS.run_spam_filter_tfidf(spark, tables_dir, p))
     return run_spam_scoring(spark, tables_dir, w, model_path)
 
 
@@ -153,7 +166,6 @@ def run_flight_scoring(spark: SparkSession, folder: str, work: str, model_path:
 
 def stream_flight_delay_scoring(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Delay predictions for ``flight_rows`` read as a stream, with the saved delay tree."""
-    w = _work(spark, "stream_flight_delay_scoring", tables_dir, work)
-    model_path = f"{w}/model"
-    _load_or_train(model_path, lambda p: FL.fit_delay_tree(spark, tables_dir).model.write().overwrite().save(p))
+    w = work or new_folder(spark, "stream_flight_delay_scoring")
+    model_path = _trained(spark, f"{w}/model", lambda p: FL.fit_delay_tree(spark, tables_dir).model.write().overwrite().save(p))
     return run_flight_scoring(spark, tables_dir, w, model_path)

@@ -126,3 +126,7 @@ def test_split_keeps_a_space_before_a_final_line_break(spark):
 
     rows = spark.createDataFrame([("win now \r",), ("a b  ",)], "line string").select(java_split("line").alias("x")).collect()
     assert [r.x for r in rows] == [["win", "now", "\r"], ["a", "b"]]
+
+
+def test_delay_history_matches_comparison_of_all_days(spark, sf001):
+    assert_matches_sql(P.flight_delay_history(spark, sf001), duck(sf001), S.FLIGHT_DELAY_HISTORY_SQL)

@@ -85,6 +85,41 @@ def test_flight_scoring_once_per_flight(spark, sf0001, tmp_path):
     assert_same_rows(rows_of(q), rows_of(quarantine))
 
 
+def test_airport_days_count_late_and_repeated_flights_once(spark, sf0001, tmp_path):
+    from quarry.plans import flights_sql
+    from tests.helpers import assert_matches_sql, duck
+
+    src, work = str(tmp_path / "src"), str(tmp_path / "work")
+    _stage(spark, sf0001, "flight_rows", src, 1)
+    early = S.run_airport_daily_delays(spark, src, work, name=None, max_files_per_trigger=1)
+    assert early.count() > 0
+    published = spark.read.parquet(f"{work}/days")
+    _stage(spark, sf0001, "flight_rows", src, 3)
+    _stage(spark, sf0001, "flight_rows", src, 2)
+    final = S.run_airport_daily_delays(spark, src, work, name=None, max_files_per_trigger=1)
+    assert_matches_sql(final.select("fl_date", "origin", "flights", "delayed", "delayed_share"), duck(sf0001), flights_sql.AIRPORT_DAILY_DELAYS_SQL)
+    # A batch publishes the days that it changed, not all of them.
+    last = spark.read.parquet(f"{work}/days").groupBy("epoch").count().orderBy("epoch").collect()
+    assert published.count() > 0 and min(r["count"] for r in last) < final.count()
+
+
+def test_replaced_table_is_read_again(spark, sf0001, tmp_path):
+    rows = spark.read.parquet(f"{sf0001}/sms_lines.parquet")
+    for part in (rows.limit(20), rows):
+        part.write.mode("overwrite").parquet(str(tmp_path / "sms_lines.parquet"))
+        counts = S.stream_message_class_counts(spark, str(tmp_path))
+        want = part.dropDuplicates(["msg_id"]).where("line LIKE '%\t%'").count()
+        assert counts.agg(F.sum("messages")).first()[0] == want
+
+
+def test_unreadable_model_is_an_error(spark, sf0001, tmp_path):
+    (tmp_path / "model" / "metadata").mkdir(parents=True)
+    (tmp_path / "model" / "metadata" / "part-00000").write_text("damaged\n")
+    with pytest.raises(Exception):
+        S.stream_spam_scoring(spark, sf0001, work=str(tmp_path))
+    assert (tmp_path / "model" / "metadata" / "part-00000").read_text() == "damaged\n"
+
+
 def test_registered_stream_jobs_use_checkpoint_root(spark, sf0001):
     counts = S.stream_message_class_counts(spark, sf0001)
     assert counts.agg(F.sum("messages")).first()[0] == PM.messages(spark, sf0001).filter("has_tab").count()

@@ -201,3 +201,19 @@ def test_point_writers_split_rows(spark, odd_dir, out_dir):
     letters_ok, letters_bad = letters.run_letter_labeled_points(spark, odd_dir, out_dir)
     assert letters_ok.filter((F.col("label") < 0) | (F.col("label") > 25)).count() == 0
     assert letters_bad.filter(F.col("letter").rlike("^[A-Z]$")).count() == 0
+
+
+def test_risk_bands_have_equal_sizes(spark):
+    rows = [(k, 1.0 if k % 3 == 0 else 0.0, (k % 7) / 7) for k in range(103)]
+    scored = spark.createDataFrame(rows, "application_id long, label double, probability double").repartition(5)
+    ordered = sorted(rows, key=lambda r: (-r[2], r[0]))
+    want, start, captured = [], 0, 0
+    for band in range(1, 11):
+        part = ordered[start : start + (11 if band <= 3 else 10)]
+        start += len(part)
+        bad = int(sum(r[1] for r in part))
+        captured += bad
+        want.append((band, len(part), bad, bad / len(part), part[-1][2], part[0][2], captured / 35))
+    assert [tuple(r) for r in credit.risk_bands(scored).orderBy("band").collect()] == want
+    assert credit.risk_bands(scored.limit(4)).count() == 4
+    assert credit.risk_bands(scored.limit(0)).count() == 0
