@@ -23,12 +23,6 @@ from quarry.functions.strings import java_trim
 from quarry.operators.joins import broadcast_if_small
 from quarry.sources.storage import stage_table
 
-# Largest number of sub-itemsets one basket may emit.  A basket of n items has
-# 2^n - 1 subsets, so unbounded enumeration must be capped explicitly; use
-# frequent_itemsets (FP-Growth) for long itemsets instead.
-DEFAULT_SUBSET_BUDGET = 5_000_000
-
-
 def basket_items(line: str | Column, sep: str = ",", trim_items: bool = True, keep_order: bool = False) -> Column:
     """Parse a separated line into its sorted, distinct, non-empty items.
 
@@ -55,114 +49,36 @@ def parse_baskets(df: DataFrame, col: str = "line", sep: str = ",", out: str = "
     return df.withColumn(out, items).withColumn("n_items", F.size(F.col(out)))
 
 
-def _binomial_sum(n: Column, max_len: int | None) -> Column:
-    """Number of non-empty subsets of at most ``max_len`` items from ``n``."""
-    if max_len is None:
-        return F.pow(F.lit(2.0), n) - 1.0
-    top = F.least(n, F.lit(max_len))
-    folded = F.aggregate(
-        F.sequence(F.lit(1), F.greatest(top, F.lit(1))),
-        F.struct(F.lit(1.0).alias("c"), F.lit(0.0).alias("s")),
-        lambda acc, k: F.struct(
-            (acc["c"] * (n - k + 1) / k).alias("c"),
-            (acc["s"] + acc["c"] * (n - k + 1) / k).alias("s"),
-        ),
-        lambda acc: acc["s"],
-    )
-    return F.when(n <= 0, F.lit(0.0)).otherwise(folded)
-
-
-def _subsets_expr(items: str, min_len: int, max_len: int | None) -> Column:
-    """Array of the sorted sub-itemsets of a sorted distinct array."""
-    a = items
-    if max_len is not None and max_len <= 3:
-        parts = []
-        if min_len <= 1 <= max_len:
-            parts.append(f"transform({a}, x -> array(x))")
-        if min_len <= 2 <= max_len:
-            parts.append(
-                f"flatten(transform({a}, (x, i) -> transform(slice({a}, i + 2, size({a})), y -> array(x, y))))"
-            )
-        if min_len <= 3 <= max_len:
-            parts.append(
-                f"flatten(transform({a}, (x, i) -> flatten(transform(slice({a}, i + 2, size({a})),"
-                f" (y, j) -> transform(slice({a}, i + j + 3, size({a})), z -> array(x, y, z))))))"
-            )
-        if not parts:
-            return F.array().cast("array<array<string>>")
-        return F.expr(parts[0] if len(parts) == 1 else "concat(" + ", ".join(parts) + ")")
-    limit = f"size({a})" if max_len is None else str(int(max_len))
-    fold = (
-        f"aggregate({a}, array(cast(array() as array<string>)),"
-        f" (acc, x) -> concat(acc, transform(filter(acc, s -> size(s) < {limit}), s -> concat(s, array(x)))))"
-    )
-    return F.expr(f"filter({fold}, s -> size(s) >= {max(min_len, 1)})")
-
-
-def _subsets_by_generators(df: DataFrame, items: str, min_len: int, max_len: int, out: str) -> DataFrame:
-    """Sub-itemsets of up to three items in one pass of nested generators.
-
-    Each item ``a`` is followed by a null "stop" marker and then every later
-    item ``b``; each ``b`` likewise by a stop marker and every item after it.
-    A stop ends the subset, so one chain of explodes yields ``{a}``,
-    ``{a, b}`` and ``{a, b, c}`` without reading the input more than once.
-    Generators, ``slice`` and ``concat`` are code-generated (no per-element
-    lambdas).
-    """
-    keep = [c for c in df.columns if c != items]
-    arr = F.col(items)
-    n = F.size(arr)
-    stop = F.array(F.lit(None).cast("string"))
-    none = F.array().cast("array<string>")
-
-    first = df.select(*keep, arr.alias("_items"), F.posexplode(arr).alias("_i", "_a"))
-    arr, n = F.col("_items"), F.size(F.col("_items"))
-    # level 2: position j = 0 is the stop marker, j >= 1 is items[i + 1 + j] (0-based)
-    later_b = F.slice(arr, F.col("_i") + 2, n) if max_len >= 2 else none
-    second = first.select(*keep, "_items", "_i", "_a", F.posexplode(F.concat(stop, later_b)).alias("_j", "_b"))
-    if max_len >= 3:
-        later_c = F.when(F.col("_b").isNull(), none).otherwise(F.slice(arr, F.col("_i") + F.col("_j") + 2, n))
-    else:
-        later_c = none
-    third = second.select(*keep, "_a", "_b", F.explode(F.concat(stop, later_c)).alias("_c"))
-    size = F.when(F.col("_b").isNull(), 1).when(F.col("_c").isNull(), 2).otherwise(3)
-    itemset = (
-        F.when(F.col("_b").isNull(), F.array("_a"))
-        .when(F.col("_c").isNull(), F.array("_a", "_b"))
-        .otherwise(F.array("_a", "_b", "_c"))
-    )
-    result = third.select(*keep, itemset.alias(out), size.alias("size"))
-    if min_len > 1:
-        result = result.filter(F.col("size") >= min_len)
-    return result
-
-
-def basket_subsets(
-    df: DataFrame,
-    items: str = "items",
-    min_len: int = 1,
-    max_len: int | None = 3,
-    out: str = "itemset",
-    budget: int = DEFAULT_SUBSET_BUDGET,
-) -> DataFrame:
-    """One row per basket and non-empty sorted subset of its items.
+def basket_subsets(df: DataFrame, items: str = "items", min_len: int = 1, max_len: int | None = 3, out: str = "itemset") -> DataFrame:
+    """One row per basket and non-empty sorted subset of its items, of ``max_len`` items at most.
 
     ``items`` must hold sorted distinct arrays (see :func:`parse_baskets`).
-    Other columns are carried along.  Up to three items, subsets come from
-    nested generators; longer bounds use an array fold, and a basket whose
-    subset count exceeds ``budget`` fails the job with a clear error instead
-    of exhausting memory.
+    Other columns are carried along.  Each item is followed by a null, which
+    ends the subset, and then by every later item of the basket, and so on for
+    each further item: one chain of generators, which stream their rows, so a
+    basket's subsets are never held together.  Without ``max_len`` a basket of n
+    items has ``2 ** n - 1`` subsets; :func:`frequent_itemsets` finds long
+    itemsets without listing them.
     """
-    if max_len is not None and max_len <= 3:
-        return _subsets_by_generators(df, items, min_len, max_len, out)
-    n = F.size(F.col(items))
-    count = _binomial_sum(n, max_len)
-    guarded = F.when(
-        count > F.lit(float(budget)),
-        F.raise_error(F.lit(f"basket exceeds the subset budget of {budget}; lower max_len")),
-    ).otherwise(_subsets_expr(items, min_len, max_len))
+    if max_len is None:
+        max_len = df.agg(F.max(F.size(items))).first()[0] or 1
     keep = [c for c in df.columns if c != items]
-    return df.select(*keep, F.explode(guarded).alias(out)).withColumn("size", F.size(F.col(out)))
+    stop, none = F.array(F.lit(None).cast("string")), F.array().cast("array<string>")
+    found = df.select(*keep, F.col(items).alias("_items"), F.posexplode(items).alias("_at", "_1"))
+    for k in range(2, max_len + 1):
+        later = F.slice("_items", F.col("_at") + 2, F.size("_items"))
+        if k > 2:
+            later = F.when(F.col(f"_{k - 1}").isNull(), none).otherwise(later)
+        taken = [f"_{n}" for n in range(1, k)]
+        found = found.select(*keep, "_items", "_at", *taken, F.posexplode(F.concat(stop, later)).alias("_step", f"_{k}"))
+        found = found.withColumn("_at", F.col("_at") + F.col("_step"))
+    first = lambda n: F.array(*(f"_{i}" for i in range(1, n + 1)))
+    itemset, size = first(max_len), F.lit(max_len)
+    for k in range(max_len, 1, -1):  # the first null ends the subset
+        ended = F.col(f"_{k}").isNull()
+        itemset, size = F.when(ended, first(k - 1)).otherwise(itemset), F.when(ended, k - 1).otherwise(size)
+    result = found.select(*keep, itemset.alias(out), size.alias("size"))
+    return result.where(F.col("size") >= min_len) if min_len > 1 else result
 
 
 # Most frequent items that pruning inlines into the plan as a literal array.

@@ -235,9 +235,10 @@ def fit_delay_tree(
     tagged = accepted.withColumn("split", split_label("flight_id", (0.7, 0.3), seed))
     train = tagged.filter(F.col("split") == "train").drop("split")
     test = tagged.filter(F.col("split") == "test").drop("split")
-    encoder = Pipeline(stages=feature_stages()).fit(train)
+    # Slots with few values, such as weekday and carrier, are split as categories.
+    encoder = Pipeline(stages=[*feature_stages(), FE.index_categoricals("features", "slots", max_categories=20)]).fit(train)
     balanced = downsample_class(encoder.transform(train), "flight_id", "label", 0.0, fraction, DOWNSAMPLE_SEED)
-    tree = ML.decision_tree(max_depth=max_depth, max_bins=max_bins, seed=seed).fit(balanced)
+    tree = ML.decision_tree(max_depth=max_depth, max_bins=max_bins, seed=seed, features="slots").fit(balanced)
     model = PipelineModel(stages=[*encoder.stages, tree])
     scored = model.transform(test).select("flight_id", "label", "prediction")
     leaves = ML.tree_leaf_report(tree, balanced)
@@ -260,6 +261,7 @@ def run_flight_delay_tree(spark: SparkSession, tables_dir: str, out_dir: str) ->
     res.model.write().overwrite().save(f"{out_dir}/model")
     write_table(res.scored, f"{out_dir}/predictions")
     write_table(res.leaves, f"{out_dir}/leaves")
+    write_table(M.accuracy(spark.read.parquet(f"{out_dir}/predictions")), f"{out_dir}/accuracy")
     return res
 
 

@@ -19,6 +19,7 @@ from quarry.operators.features import to_vector
 from quarry.operators.records import LETTERS, distinct_by_key, ordinal_label
 from quarry.operators.sampling import train_test_split
 from quarry.sources.files import read_table, write_table
+from quarry.sources.storage import stage_table
 
 # Shape features in table order.
 FEATURES = (
@@ -68,6 +69,7 @@ class LetterFit:
 
 
 def _report(model, scored: DataFrame) -> LetterFit:
+    scored = stage_table(scored, "letter-predictions")
     rates = letter_rates(scored)
     return LetterFit(model, scored, rates, M.confusion_matrix(scored), M.weighted_rates(rates), M.accuracy(scored))
 
@@ -92,6 +94,14 @@ def fit_letters_forest(spark: SparkSession, tables_dir: str, seed: int = 12345)
     return _report(model, scored)
 
 
+def write_letter_fit(fit: LetterFit, out_dir: str) -> DataFrame:
+    """Save the model and write its rates per letter, weighted rates, accuracy and confusion matrix; returns the rates."""
+    fit.model.write().overwrite().save(f"{out_dir}/model")
+    for name, report in (("rates", fit.rates), ("weighted_rates", fit.weighted), ("accuracy", fit.accuracy), ("confusion", fit.confusion)):
+        write_table(report, f"{out_dir}/{name}")
+    return fit.rates.sparkSession.read.parquet(f"{out_dir}/rates")
+
+
 def letter_multinomial_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-letter precision, recall and false-positive rate of the softmax model."""
     return fit_letters_logistic(spark, tables_dir).rates

@@ -115,6 +115,13 @@ class CorpusProfile:
     keyword_counts: DataFrame
 
 
+def write_corpus_profile(profile: CorpusProfile, out_dir: str) -> DataFrame:
+    """Write the typed messages, the lines set aside and every report; returns the messages."""
+    for name, table in vars(profile).items():
+        write_table(table, f"{out_dir}/{name}")
+    return profile.messages.sparkSession.read.parquet(f"{out_dir}/messages")
+
+
 def run_profile_message_corpus(spark: SparkSession, tables_dir: str, view: str = "messages_profile") -> CorpusProfile:
     """The profile plus its reports; class counts are also produced through SQL."""
     profile = profile_message_corpus(spark, tables_dir)
@@ -155,6 +162,7 @@ def run_prepare_spam_corpus(spark: SparkSession, tables_dir: str, out_dir: str)
     counts = stored.agg(
         F.count_if(F.col("label") == 1.0).alias("spam"), F.count_if(F.col("label") == 0.0).alias("ham"), F.count(F.lit(1)).alias("total")
     ).first()
+    write_table(spark.createDataFrame([counts]), f"{out_dir}/counts")
     return SpamCorpus(stored, int(counts.spam), int(counts.ham), int(counts.total))
 
 
@@ -314,6 +322,15 @@ def spam_filter_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit_spam_filter(spark, tables_dir).scored
 
 
+def write_classifier(fit: ClassifierResult, out_dir: str) -> DataFrame:
+    """Save the model and write held-out scores and accuracy; returns the scores."""
+    fit.model.write().overwrite().save(f"{out_dir}/model")
+    write_table(fit.scored, f"{out_dir}/scores")
+    scores = fit.scored.sparkSession.read.parquet(f"{out_dir}/scores")
+    write_table(M.accuracy(scores), f"{out_dir}/accuracy")
+    return scores
+
+
 def run_spam_filter_tfidf(spark: SparkSession, tables_dir: str, model_dir: str) -> ClassifierResult:
     """Fit, save the pipeline model to ``model_dir`` and report accuracy."""
     res = fit_spam_filter(spark, tables_dir)

@@ -31,13 +31,13 @@ def fit_message_topics(
     max_iter: int = 10,
     seed: int = 5,
     vocabulary: str = "hashed",
-    vocab_size: int = 1000,
+    min_docs: int = 5,
 ) -> TopicFit:
     """Fit LDA on the message corpus.
 
     ``vocabulary="hashed"`` uses the 100-bucket TF-IDF features (terms are
-    bucket numbers); ``"words"`` counts the clean tokens over the
-    ``vocab_size`` most frequent words, so topics read as words.
+    bucket numbers); ``"words"`` counts every clean token that ``min_docs``
+    messages hold, so topics read as words.
     """
     if vocabulary == "words":
         from pyspark.ml.feature import CountVectorizer
@@ -45,7 +45,7 @@ def fit_message_topics(
         from quarry.plans.messages import message_clean_tokens
 
         tokens = message_clean_tokens(spark, tables_dir)
-        cv = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size).fit(tokens)
+        cv = CountVectorizer(inputCol="tokens", outputCol="features", minDF=float(min_docs), vocabSize=2**31 - 1).fit(tokens)
         corpus = cv.transform(stage_table(tokens.select("msg_id", "tokens"), "topic_tokens")).select("msg_id", "features")
         return TopicFit(TP.fit_topics(corpus, k=k, max_iter=max_iter, seed=seed), corpus, list(cv.vocabulary))
     # LDA reads its input once per iteration: stage the corpus so each pass is a scan

@@ -65,10 +65,12 @@ def test_subset_counts_follow_binomials(spark):
     assert fours.count() == 15
 
 
-def test_subset_budget_fails_clearly(spark):
-    df = spark.createDataFrame([(1, [f"i{k:02d}" for k in range(30)])], "basket_id long, items array<string>")
-    with pytest.raises(Exception, match="subset budget"):
-        B.basket_subsets(df, max_len=None, budget=1000).count()
+def test_long_subsets_of_a_wide_basket(spark):
+    df = spark.createDataFrame([(1, [f"i{k:02}" for k in range(40)]), (2, ["a", "b", "c"]), (3, [])], "basket_id int, items array<string>")
+    counts = {tuple(r) for r in B.basket_subsets(df, max_len=4).groupBy("basket_id", "size").count().collect()}
+    assert counts == {(1, k, math.comb(40, k)) for k in range(1, 5)} | {(2, 1, 3), (2, 2, 3), (2, 3, 1)}
+    every = B.basket_subsets(df.where("basket_id = 2"), max_len=None).collect()
+    assert sorted(r.itemset for r in every) == [["a"], ["a", "b"], ["a", "b", "c"], ["a", "c"], ["b"], ["b", "c"], ["c"]]
 
 
 def test_pruning_is_exact(spark, sf001):

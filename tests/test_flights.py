@@ -87,6 +87,7 @@ def test_delay_tree_quality_and_saved_model(spark, sf001, out_dir):
     assert res.leaves.agg(F.sum("rows")).first()[0] == res.train.count()
     acc = res.accuracy.first()
     assert acc.accuracy + acc.test_error == pytest.approx(1.0)
+    assert "feature 1 in {" in res.model.stages[-1].toDebugString or "feature 4 in {" in res.model.stages[-1].toDebugString  # weekday or carrier
     loaded = PipelineModel.load(f"{out_dir}/model")
     test = P.flight_delay_labels(spark, sf001).join(s.select("flight_id"), "flight_id")
     again = loaded.transform(test).select("flight_id", "prediction")

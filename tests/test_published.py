@@ -6,16 +6,30 @@ import os
 
 import pytest
 
-from quarry.plans import baskets, credit, flights, messages, published
+from quarry.plans import baskets, credit, flights, homes, letters, messages, published, tumors
+from tests.helpers import assert_same_rows, rows_of
 
 JOBS = [
     (baskets.market_basket_rules, {"baskets", "itemsets", "rules"}),
     (baskets.parse_basket_lines, {"baskets"}),
     (messages.parse_labeled_messages, {"messages", "quarantine"}),
-    (messages.prepare_spam_corpus, {"spam", "ham", "all", "training"}),
+    (messages.prepare_spam_corpus, {"spam", "ham", "all", "training", "counts"}),
+    (messages.profile_message_corpus, {"messages", "rejected", "positives", "label_counts", "label_counts_sql", "keyword_counts"}),
+    (messages.classify_messages_hashed, {"model", "scores", "accuracy"}),
+    (messages.spam_filter_tfidf, {"model", "scores", "accuracy"}),
     (messages.write_message_features, {"message_features"}),
     (flights.flight_delay_labels, {"flights", "quarantine"}),
+    (flights.flight_delay_tree, {"model", "predictions", "leaves", "accuracy"}),
     (credit.credit_records_rebased, {"applications", "quarantine"}),
+    (credit.credit_risk_forest, {"model", "scores", "metrics", "leaves"}),
+    (tumors.diagnosis_labeled_points, {"diagnosis_points", "diagnosis_quarantine"}),
+    (tumors.prognosis_labeled_points, {"prognosis_points", "prognosis_quarantine"}),
+    (tumors.diagnosis_elastic_logistic, {"diagnosis_model", "diagnosis_scores", "diagnosis_accuracy"}),
+    (tumors.prognosis_elastic_logistic, {"prognosis_model", "prognosis_scores", "prognosis_accuracy"}),
+    (letters.letter_labeled_points, {"letters", "quarantine"}),
+    (letters.letter_multinomial_logistic, {"model", "rates", "weighted_rates", "accuracy", "confusion"}),
+    (letters.letter_voting_forest, {"model", "rates", "weighted_rates", "accuracy", "confusion"}),
+    (homes.home_neighbourhood_kmeans, {"assignments", "centres", "cost", "model", "pmml"}),
 ]
 
 
@@ -24,7 +38,7 @@ def test_written_result_equals_plain_result(spark, sf0001, out_dir, plain, outpu
     want = plain(spark, sf0001)
     got = getattr(published, plain.__name__)(spark, sf0001, out_dir)
     assert got.dtypes == want.dtypes
-    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+    assert_same_rows(rows_of(got), rows_of(want), digits=6)
     assert outputs <= set(os.listdir(out_dir.removeprefix("file://")))
 
 

@@ -28,7 +28,7 @@ def test_topics_describe_and_matrix(spark, sf001):
 
 
 def test_topics_over_words(spark, sf0001):
-    fit = topics.fit_message_topics(spark, sf0001, k=4, vocabulary="words", vocab_size=200)
+    fit = topics.fit_message_topics(spark, sf0001, k=4, vocabulary="words", min_docs=3)
     desc = topics.TP.describe_topics_with_words(fit.model, fit.vocabulary, 5).collect()
     assert len(desc) == 20
     assert all(r.word == fit.vocabulary[r.term] for r in desc)
