@@ -7,10 +7,11 @@ weighted Jaccard similarity.  Documents that share a band of components are
 compared by the full overlap of their shingle multisets.
 
 Equal documents are merged first.  Within a band's bucket each document is
-compared with one leader.  Where that leaves a bucket in several classes, their
-members are compared too: pair by pair in small buckets, block by block in large
-ones.  So a large group of copies costs one comparison for each member, yet no
-link between two classes is lost.
+compared with one leader.  Where that leaves a bucket in several classes, members
+outside the largest one are compared with some of its members, and those still
+apart then with everyone in their buckets.  Sketches rule out most pairs before
+any text is read.  So a large group of copies costs a few comparisons for each
+member, yet no link between two classes is lost.
 """
 
 from __future__ import annotations
@@ -20,8 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.words import in_parts, mix, shingles
@@ -30,9 +30,6 @@ from quarry.sources.storage import stage_table
 #: Components of a band, and bands.  At a similarity of 0.8 this misses one pair in 16,000.
 BAND_ROWS, BANDS = 6, 32
 
-#: Members of a bucket whose texts are compared in one step.
-BLOCK = 32
-
 #: Text that a task works on at a time.
 PART_BYTES = 2 << 20
 
@@ -188,57 +185,16 @@ def _apart(members: DataFrame, similarity: float) -> DataFrame:
     return found.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
-def similar_pairs(texts: pa.Array, split: int, words: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions i < split <= j of texts that are at least so similar (split 0: all i < j)."""
-    keys, owner, counts = multisets(texts, words)
-    sizes = np.bincount(owner, counts, len(texts))
-    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    each, owner = mix(np.repeat(keys, counts) ^ mix(nth.astype(np.uint64))), np.repeat(owner, counts)
-    # As sets of (shingle, occurrence), two multisets share exactly their overlap.
-    _, column, uses = np.unique(each, return_inverse=True, return_counts=True)
-    common = np.zeros((len(texts), len(texts)))
-    shared = np.flatnonzero(uses[column] > 1)
-    column, owner = np.unique(column[shared], return_inverse=True)[1], owner[shared]
-    for low in range(0, int(column.max(initial=-1)) + 1, 8192):
-        part = (column >= low) & (column < low + 8192)
-        has = np.zeros((len(texts), 8192), np.float32)
-        has[owner[part], column[part] - low] = 1
-        common += has @ has.T
-    near = np.triu(common >= similarity * (sizes[:, None] + sizes[None, :] - common), 1)
-    if split:
-        near[split:] = near[:, :split] = False
-    return np.nonzero(near)
-
-
-def _linked_in_blocks(members: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Links (a, b) between classes within large buckets, comparing blocks of texts with one another.
-
-    Members are dealt to blocks in order of their class, so two blocks of one
-    class are known by their first and last root, and left alone.
-    """
-    place = F.row_number().over(Window.partitionBy("band", "hash").orderBy("root", "id")) - 1
-    placed = members.select("band", "hash", "id", "root", F.floor(place / BLOCK).alias("block")).join(docs, "id")
-    blocks = placed.groupBy("band", "hash", "block").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.collect_list(F.struct("id", "root", "text")).alias("own")
-    )
-    x, y = blocks.alias("x"), blocks.alias("y")
-    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("band", "hash")]
-    both = x.join(y, [*same, F.col("x.block") <= F.col("y.block"), F.col("x.low") < F.col("y.high")]).select(
-        F.col("x.own").alias("x"), F.when(F.col("x.block") < F.col("y.block"), F.col("y.own")).alias("y")
-    )
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for x, y in zip(batch.column(0), batch.column(1)):
-                rows = pa.concat_arrays([x.values, y.values]) if y.is_valid else x.values
-                i, j = similar_pairs(rows.field("text"), len(x) if y.is_valid else 0, words, similarity)
-                ends = [(rows.field("id").take(pa.array(k)), rows.field("root").take(pa.array(k))) for k in (i, j)]
-                found = pa.RecordBatch.from_arrays([ends[0][0], ends[1][0]], names=["a", "b"])
-                yield found.filter(pc.not_equal(ends[0][1], ends[1][1]))
+def _led(members: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of a member outside its bucket's largest class and one of that class.
 
-    kind = docs.schema["id"].dataType.simpleString()
-    found = both.mapInArrow(compare, f"a {kind}, b {kind}")
-    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    Each band picks another member, so a document meets many of a large class.
+    """
+    sketch = F.struct("id", "n", "bits")
+    heads = members.where("root = largest").groupBy("band", "hash").agg(F.min_by(sketch, F.xxhash64("id", "band")).alias("y"))
+    found = members.where("root <> largest").select("band", "hash", sketch.alias("x")).join(heads, ["band", "hash"])
+    found = found.where(_may_be_similar("x", "y", similarity))
+    return found.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -268,12 +224,14 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, id
     links = stage_table(_linked(tested, docs, words, similarity), "led-links")
     roots = components(links)
 
-    open_ = _open_buckets(buckets.where("members > 2"), roots)
-    few = _apart(open_.where(F.col("members") <= BLOCK), similarity).join(tested, ["a", "b"], "left_anti")
-    more = _linked(few, docs, words, similarity).union(_linked_in_blocks(open_.where(F.col("members") > BLOCK), docs, words, similarity))
-    more = stage_table(more, "more-links")
-    if not more.isEmpty():
-        roots = components(links.union(more))
+    # Then with members of the largest class, and what is still apart with all others of its buckets.
+    for candidates in (_led, _apart):
+        pairs = candidates(_open_buckets(buckets.where("members > 2"), roots), similarity)
+        pairs = stage_table(pairs.join(tested, ["a", "b"], "left_anti"), "apart-pairs")
+        more = stage_table(_linked(pairs, docs, words, similarity), "more-links")
+        if not more.isEmpty():
+            tested, links = tested.union(pairs), links.union(more)
+            roots = components(links)
 
     classes = copies.select("same", F.col("id").alias("first")).join(roots.withColumnRenamed("id", "first"), "first", "left")
     named = classes.select("same", F.coalesce("root", "first").alias("class_id"))

@@ -112,12 +112,14 @@ def label_words(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, list[list[
     every = {name: k for k, name in enumerate(dict.fromkeys(f for x in names for f in x))}
     sizes = np.array([len(x) for x in names], dtype=np.int64)
     of_word = np.array([every[f] for x in names for f in x], dtype=np.int64)
-    pairs = np.unique(words.codes.astype(np.int64) * len(toxic) + owner)
-    n = sizes[pairs // len(toxic)]
-    at = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat((np.cumsum(sizes) - sizes)[pairs // len(toxic)], n)
-    found = np.unique(of_word[at] * len(toxic) + np.repeat(pairs % len(toxic), n))  # features by text
-    total = np.bincount(found // len(toxic), minlength=len(every))
-    hits = np.bincount(found // len(toxic), toxic[found % len(toxic)], len(every))
+    starts = np.cumsum(sizes) - sizes
+    total, hits = np.zeros(len(every), np.int32), np.zeros(len(every), np.int32)
+    for text, offending in enumerate(toxic.tolist()):
+        held = np.unique(words.codes[words.bounds[text] : words.bounds[text + 1]])
+        n = sizes[held]
+        found = np.unique(of_word[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(starts[held], n)])
+        total[found] += 1
+        hits[found] += offending
     bar = math.log(max(int((total >= 3).sum()), 1)) + 5
     likely = np.flatnonzero((total >= 3) & (hits > 0) & (hits >= 0.8 * total))
     marking = np.zeros(len(every), bool)
