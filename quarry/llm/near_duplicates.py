@@ -21,7 +21,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.words import in_parts, mix, shingles
@@ -30,6 +31,12 @@ from quarry.sources.storage import stage_table
 #: Components of a band, and bands.  At a similarity of 0.8 this misses one pair in 16,000.
 BAND_ROWS, BANDS = 6, 32
 
+#: Buckets of more members than this are compared in blocks.
+FEW = 32
+
+#: Most texts and characters of a block.
+BLOCK, BLOCK_CHARS = 256, 512_000
+
 #: Text that a task works on at a time.
 PART_BYTES = 2 << 20
 
@@ -197,6 +204,63 @@ def _led(members: DataFrame, similarity: float) -> DataFrame:
     return found.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
 
 
+def similar_pairs(texts: pa.Array, split: int, words: int, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions i < split <= j of texts that are at least so similar (split 0: all i < j)."""
+    keys, owner, counts = multisets(texts, words)
+    sizes = np.bincount(owner, counts, len(texts))
+    nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    each, owner = mix(np.repeat(keys, counts) ^ mix(nth.astype(np.uint64))), np.repeat(owner, counts)
+    # As sets of (shingle, occurrence), two multisets share exactly their overlap.
+    _, column, uses = np.unique(each, return_inverse=True, return_counts=True)
+    common = np.zeros((len(texts), len(texts)))
+    shared = np.flatnonzero(uses[column] > 1)
+    column, owner = np.unique(column[shared], return_inverse=True)[1], owner[shared]
+    for low in range(0, int(column.max(initial=-1)) + 1, 8192):
+        part = (column >= low) & (column < low + 8192)
+        has = np.zeros((len(texts), 8192), np.float32)
+        has[owner[part], column[part] - low] = 1
+        common += has @ has.T
+    near = np.triu(common >= similarity * (sizes[:, None] + sizes[None, :] - common), 1)
+    if split:
+        near[split:] = near[:, :split] = False
+    return np.nonzero(near)
+
+
+def _linked_in_blocks(members: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
+    """Links (a, b) between classes within large buckets, comparing blocks of texts with one another.
+
+    Members outside the largest class come first, so the blocks that hold them
+    meet every block from their own on, and the others don't meet.
+    """
+    before = Window.partitionBy("band", "hash").orderBy(F.col("root") == F.col("largest"), "root", "id")
+    sizes = docs.select("id", (F.length("text") + BLOCK_CHARS // BLOCK).alias("chars"))
+    placed = members.select("band", "hash", "id", "root", "largest").join(sizes, "id")
+    placed = placed.withColumn("block", F.floor(F.sum("chars").over(before) / BLOCK_CHARS)).join(docs, "id")
+    blocks = placed.groupBy("band", "hash", "block").agg(
+        F.min("root").alias("low"), F.max("root").alias("high"), F.bool_or(F.col("root") != F.col("largest")).alias("outside"),
+        F.collect_list(F.struct("id", "root", "text")).alias("own"),
+    )
+    x, y = blocks.where("outside").alias("x"), blocks.alias("y")
+    same = [F.col(f"x.{c}") == F.col(f"y.{c}") for c in ("band", "hash")]
+    classes = F.least("x.low", "y.low") != F.greatest("x.high", "y.high")
+    both = x.join(y, [*same, F.col("x.block") <= F.col("y.block"), classes]).select(
+        F.col("x.own").alias("x"), F.when(F.col("x.block") < F.col("y.block"), F.col("y.own")).alias("y")
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for x, y in zip(batch.column(0), batch.column(1)):
+                rows = pa.concat_arrays([x.values, y.values]) if y.is_valid else x.values
+                i, j = similar_pairs(rows.field("text"), len(x) if y.is_valid else 0, words, similarity)
+                ends = [(rows.field("id").take(pa.array(k)), rows.field("root").take(pa.array(k))) for k in (i, j)]
+                found = pa.RecordBatch.from_arrays([ends[0][0], ends[1][0]], names=["a", "b"])
+                yield found.filter(pc.not_equal(ends[0][1], ends[1][1]))
+
+    kind = docs.schema["id"].dataType.simpleString()
+    found = both.mapInArrow(compare, f"a {kind}, b {kind}")
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: id and ``class_id``, the least id of its class of near duplicates.
 
@@ -224,14 +288,21 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, words: int = 5, id
     links = stage_table(_linked(tested, docs, words, similarity), "led-links")
     roots = components(links)
 
-    # Then with members of the largest class, and what is still apart with all others of its buckets.
-    for candidates in (_led, _apart):
-        pairs = candidates(_open_buckets(buckets.where("members > 2"), roots), similarity)
-        pairs = stage_table(pairs.join(tested, ["a", "b"], "left_anti"), "apart-pairs")
-        more = stage_table(_linked(pairs, docs, words, similarity), "more-links")
-        if not more.isEmpty():
-            tested, links = tested.union(pairs), links.union(more)
-            roots = components(links)
+    # Then with members of the largest class.
+    shared = buckets.where("members > 2")
+    pairs = stage_table(_led(_open_buckets(shared, roots), similarity).join(tested, ["a", "b"], "left_anti"), "led-pairs")
+    more = stage_table(_linked(pairs, docs, words, similarity), "led-links")
+    if not more.isEmpty():
+        links = links.union(more)
+        roots = components(links)
+
+    # What is still apart meets all others of its buckets.
+    open_ = _open_buckets(shared, roots)
+    few = _apart(open_.where(F.col("members") <= FEW), similarity).join(tested.union(pairs), ["a", "b"], "left_anti")
+    more = _linked(few, docs, words, similarity).union(_linked_in_blocks(open_.where(F.col("members") > FEW), docs, words, similarity))
+    more = stage_table(more, "more-links")
+    if not more.isEmpty():
+        roots = components(links.union(more))
 
     classes = copies.select("same", F.col("id").alias("first")).join(roots.withColumnRenamed("id", "first"), "first", "left")
     named = classes.select("same", F.coalesce("root", "first").alias("class_id"))

@@ -9,7 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from quarry.llm.near_duplicates import components, multisets, near_duplicates, overlap, signatures
+from quarry.llm import near_duplicates as near
+from quarry.llm.near_duplicates import _linked_in_blocks, components, multisets, near_duplicates, overlap, signatures
 
 
 def _bag(text: str | None) -> Counter:
@@ -61,6 +62,21 @@ def test_large_groups_match_all_pairs(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == dict(enumerate(want))
 
 
+def test_blocks_find_every_link_between_classes(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_CHARS", 40_000)
+    monkeypatch.setattr(near, "BLOCK", 20)
+    rng = random.Random(8)
+    bases = [" ".join(f"w{rng.randrange(400)}" for _ in range(150)) for _ in range(3)]
+    texts = [_edited(bases[k % 3], rng, rng.randint(0, 4)) for k in range(150)]
+    roots = [0 if k < 100 else k // 10 for k in range(150)]  # one class fills whole blocks, others share one
+    bags = [_bag(t) for t in texts]
+    want = {(i, j) for j in range(150) for i in range(j) if roots[i] != roots[j] and _similar(bags[i], bags[j]) >= 0.8}
+    members = spark.createDataFrame([(0, 5, k, r, 0) for k, r in enumerate(roots)], "band int, hash long, id long, root long, largest long")
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    found = [tuple(r) for r in _linked_in_blocks(members, docs, 5, 0.8).collect()]
+    assert len(want) > 500 and len(found) == len(want) and set(found) == want
+
+
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
