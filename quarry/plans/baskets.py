@@ -32,6 +32,11 @@ def checkout_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return all_baskets(spark, tables_dir).filter(F.col("n_items") > 0)
 
 
+def stored_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The baskets of :func:`checkout_baskets`, parsed once for jobs that read them several times."""
+    return stage_table(checkout_baskets(spark, tables_dir), "baskets")
+
+
 def parse_basket_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One clean, sorted, distinct item list per basket (empty baskets kept)."""
     return all_baskets(spark, tables_dir).select("basket_id", "store_id", "purchased_at", "items", "n_items")
@@ -78,24 +83,20 @@ def basket_association_rules(spark: SparkSession, tables_dir: str, min_count: in
     ``min_count`` defaults to ``ceil(0.004 * N)``; items below it are pruned
     before enumeration.
     """
-    baskets = checkout_baskets(spark, tables_dir)
-    n = baskets.count()
-    if min_count is None:
-        min_count = B.min_count_for(RULE_MIN_SUPPORT, n)
-    counts = B.itemset_counts(baskets, n, min_count=min_count, max_len=3)
-    return B.association_rules(counts, n, min_count=min_count)
+    return rules_of(stored_baskets(spark, tables_dir), min_count)
 
 
-def rules_of(baskets: DataFrame, min_support: float = RULE_MIN_SUPPORT) -> DataFrame:
-    """Rules with antecedents of one or two items that hold in ``ceil(min_support * N)`` of N baskets."""
+def rules_of(baskets: DataFrame, min_count: int | None = None) -> DataFrame:
+    """Rules with antecedents of one or two items that hold in ``min_count`` baskets, by default ``ceil(0.004 * N)`` of N."""
     n = baskets.count()
-    min_count = B.min_count_for(min_support, n)
+    if min_count is None:
+        min_count = B.min_count_for(RULE_MIN_SUPPORT, n)
     return B.association_rules(B.itemset_counts(baskets, n, min_count=min_count, max_len=3), n, min_count=min_count)
 
 
 def basket_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Up to three further products for every basket, by the rules that its products fulfil."""
-    baskets = stage_table(checkout_baskets(spark, tables_dir).select("basket_id", "items"), "baskets")
+    baskets = stored_baskets(spark, tables_dir).select("basket_id", "items")
     return B.recommend_items(baskets, rules_of(baskets))
 
 
@@ -107,7 +108,7 @@ def basket_recommendation_backtest(spark: SparkSession, tables_dir: str, cutoff:
     ``bestseller_hits`` if the three best-selling products not in the basket
     were recommended instead.
     """
-    baskets = stage_table(checkout_baskets(spark, tables_dir).select("basket_id", "purchased_at", "items", "n_items"), "baskets")
+    baskets = stored_baskets(spark, tables_dir)
     earlier = F.col("purchased_at") < F.lit(cutoff).cast("timestamp")
     past, later = baskets.where(earlier), baskets.where(~earlier & (F.col("n_items") > 1))
     cases = later.select("basket_id", F.explode("items").alias("hidden"), "items", "n_items")
@@ -190,7 +191,7 @@ class MarketBasketResult:
 
 
 def _market_basket(spark: SparkSession, tables_dir: str, max_len: int = 3, min_antecedent_count: int = 2, with_rules: bool = True) -> MarketBasketResult:
-    baskets = checkout_baskets(spark, tables_dir)
+    baskets = stored_baskets(spark, tables_dir)
     n = baskets.count()
     counts = B.itemset_counts(baskets, n, max_len=max_len)
     rules = B.association_rules(counts, n, min_antecedent_count=min_antecedent_count) if with_rules else None

@@ -85,7 +85,10 @@ def normalise(raw: DataFrame) -> DataFrame:
 
 def validate(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(accepted, quarantine)`` for de-duplicated raw flight rows."""
-    tagged = normalise(raw).withColumn("rule", first_failure(validation_rules()))
+    return split_by_rule(normalise(raw).withColumn("rule", first_failure(validation_rules())))
+
+
+def split_by_rule(tagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     accepted = tagged.filter(F.col("rule").isNull()).select(*ACCEPTED_COLUMNS)
     quarantine = tagged.filter(F.col("rule").isNotNull()).select("flight_id", "rule")
     return accepted, quarantine
@@ -119,7 +122,8 @@ def flight_delay_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_flight_delay_labels(spark: SparkSession, tables_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Write accepted flights and quarantined ids with their failed rule."""
-    accepted, quarantine = flight_delay_labels_split(spark, tables_dir)
+    tagged = normalise(distinct_flights(spark, tables_dir)).withColumn("rule", first_failure(validation_rules()))
+    accepted, quarantine = split_by_rule(stage_table(tagged, "tagged-flights"))
     write_table(accepted, f"{out_dir}/flights")
     write_table(quarantine, f"{out_dir}/quarantine")
     return spark.read.parquet(f"{out_dir}/flights"), spark.read.parquet(f"{out_dir}/quarantine")

@@ -10,11 +10,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeansModel
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.keys import hash_unit
 from quarry.operators import cluster as C
-from quarry.operators.features import to_vector
+from quarry.operators.features import assemble_features, to_vector
+from quarry.operators.metrics import regression_metrics
 from quarry.operators.records import distinct_by_key, parse_vectors
 from quarry.sources.files import read_lines, read_table, write_lines, write_table
 from quarry.sources.storage import stage_table
@@ -136,3 +139,27 @@ def home_kmeans_cost_curve(spark: SparkSession, tables_dir: str, ks=range(1, 9),
     finally:
         pts.unpersist()
     return spark.createDataFrame(rows, "k int, cost double, homes long")
+
+
+def home_price_estimates(spark: SparkSession, tables_dir: str, out_dir: str, folds: int = 5, seed: int = SEED) -> DataFrame:
+    """Each home's price beside an estimate from other homes, to find listings far above or below their worth.
+
+    Homes are dealt into ``folds`` groups by id, and each group is estimated by
+    boosted trees fitted on the others.  Writes ``estimates/`` and, in
+    ``errors/``, R-squared, RMSE and MAE over all homes.
+    """
+    rows = distinct_by_key(read_table(spark, tables_dir, "home_rows"), "home_id").dropna(subset=list(FIELDS))
+    homes = assemble_features(FIELDS[1:]).transform(rows).select("home_id", "price", "features")
+    homes = stage_table(homes.withColumn("fold", F.floor(hash_unit("home_id", seed) * folds).cast("int")), "home-folds")
+    trees = GBTRegressor(labelCol="price", predictionCol="estimated_price", maxIter=30, maxDepth=4, stepSize=0.2, seed=seed)
+    parts = []
+    for fold in range(folds):
+        others = homes.where(F.col("fold") != fold)
+        if not others.isEmpty():
+            parts.append(trees.fit(others).transform(homes.where(F.col("fold") == fold)))
+    columns = ["home_id", "price", "estimated_price", (F.col("price") - F.col("estimated_price")).alias("difference")]
+    for k, part in enumerate(parts):
+        part.select(columns).write.mode("append" if k else "overwrite").parquet(f"{out_dir}/estimates")
+    found = spark.read.parquet(f"{out_dir}/estimates")
+    write_table(regression_metrics(found, "price", "estimated_price").select("n", "r2", "rmse", "mae"), f"{out_dir}/errors")
+    return found

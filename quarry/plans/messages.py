@@ -9,6 +9,7 @@ separate messages.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -72,6 +73,26 @@ def run_parse_labeled_messages(spark: SparkSession, tables_dir: str, out_dir: st
     return spark.read.parquet(f"{out_dir}/messages"), spark.read.parquet(f"{out_dir}/quarantine")
 
 
+def spam_web_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web hosts that spam names, with the number of spam and ham messages that do, as a block list.
+
+    A host follows ``http://`` or ``https://``, or starts with ``www.``; it is
+    listed in lower case without ``www.`` and trailing dots, and needs a dot.
+    """
+    accepted = parse_labeled_messages(spark, tables_dir).select("msg_id", "label", "received_at", F.translate("text", ascii_uppercase, ascii_lowercase).alias("text"))
+    named = F.regexp_extract_all("text", F.lit(r"(?:(?<=http://|https://)|(?<![a-z0-9.-])(?=www\.))[a-z0-9.-]+"), F.lit(0))
+    hosts = accepted.select("msg_id", "label", "received_at", F.explode(named).alias("host"))
+    hosts = hosts.withColumn("host", F.regexp_replace(F.regexp_replace("host", r"^www\.", ""), r"\.+$", "")).where("host LIKE '%.%'")
+    spam = F.col("label") == 1
+    found = hosts.dropDuplicates(["msg_id", "host"]).groupBy("host").agg(
+        F.count_if(spam).alias("spam_messages"),
+        F.count_if(~spam).alias("ham_messages"),
+        F.min(F.when(spam, F.col("received_at"))).alias("first_seen"),
+        F.max(F.when(spam, F.col("received_at"))).alias("last_seen"),
+    )
+    return found.where("spam_messages > 0")
+
+
 def message_class_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per class exactly as written, with its numeric label."""
     m = messages(spark, tables_dir).filter("has_tab")

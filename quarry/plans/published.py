@@ -120,3 +120,8 @@ def home_neighbourhood_kmeans(spark: SparkSession, tables_dir: str, out_dir: str
     out_dir = out_dir or new_folder(spark, "home-clusters")
     homes.run_home_neighbourhood_kmeans(spark, tables_dir, out_dir)
     return spark.read.parquet(f"{out_dir}/assignments")
+
+
+def home_price_estimates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each home's price beside an estimate from other homes; also writes the errors over all homes."""
+    return homes.home_price_estimates(spark, tables_dir, out_dir or new_folder(spark, "home-prices"))

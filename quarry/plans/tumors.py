@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import metrics as M
@@ -101,3 +101,24 @@ def run_elastic_logistic(spark: SparkSession, tables_dir: str, out_dir: str, whi
     write_table(res.scored, f"{out_dir}/{which}_scores")
     write_table(res.accuracy, f"{out_dir}/{which}_accuracy")
     return res
+
+
+def prognosis_recurrence_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of patients free of recurrence after each month, by affected lymph nodes (Kaplan-Meier estimate).
+
+    Patients without recurrence count until their follow-up ended.  One row for
+    each group and time at which someone recurred or left.
+    """
+    patients = distinct_by_key(read_table(spark, tables_dir, "tumor_prognosis"), "patient_id")
+    nodes = F.when(F.col("lymph_node_status").isNull(), "unknown").when(F.col("lymph_node_status") == 0, "none").otherwise("some")
+    recurred = (~F.col("outcome").eqNullSafe("N")).cast("long")
+    times = patients.groupBy(nodes.alias("nodes"), "time_months").agg(F.count("*").alias("patients"), F.sum(recurred).alias("recurrences"))
+    # Windows run over times, not patients, so they are small however many patients there are.
+    later = Window.partitionBy("nodes").orderBy(F.desc("time_months"))
+    earlier = Window.partitionBy("nodes").orderBy("time_months")
+    left = times.withColumn("at_risk", F.sum("patients").over(later))
+    left = left.withColumn("stays", 1 - F.col("recurrences") / F.col("at_risk"))
+    none_left = F.min("stays").over(earlier) == 0
+    free = F.exp(F.sum(F.when(F.col("stays") > 0, F.log("stays"))).over(earlier))
+    free = F.when(none_left, 0.0).when(F.sum("recurrences").over(earlier) == 0, 1.0).otherwise(free)
+    return left.select("nodes", "time_months", "at_risk", "recurrences", free.alias("recurrence_free"))

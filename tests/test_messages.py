@@ -240,3 +240,20 @@ def test_feature_writer_replaces_earlier_output(spark, sf0001, out_dir):
     first = P.run_write_message_features(spark, sf0001, out_dir).count()
     again = P.run_write_message_features(spark, sf0001, out_dir).count()
     assert first == again == P.messages(spark, sf0001).count()
+
+
+def test_web_hosts_of_spam(spark, tmp_path):
+    # Made-up messages; none of the hosts exist.
+    lines = [
+        ("spam", "Win at HTTP://www.Win-it.example/now or www.win-it.example."),
+        ("spam", "see https://win-it.example, awww.not.example wwww.no http://nodot www..x..."),
+        ("ham", "my page: www.win-it.example and www.only-ham.example"),
+        ("spam", "http://a.b:80/x http://http://c.d www.www.e.f-www.g é.www.h.i"),
+        ("other", "www.win-it.example"),
+    ]
+    rows = [(k, k, f"{c}\t{t}") for k, (c, t) in enumerate(lines)]
+    table = spark.createDataFrame([*rows, rows[0]], "msg_id long, at long, line string")
+    table.selectExpr("msg_id", "timestamp_seconds(at) AS received_at", "line").write.parquet(str(tmp_path / "sms_lines.parquet"))
+    got = {r.host: (r.spam_messages, r.ham_messages, r.first_seen.second, r.last_seen.second) for r in P.spam_web_hosts(spark, str(tmp_path)).collect()}
+    want = {"win-it.example": (2, 1, 0, 1), "a.b": (1, 0, 3, 3), "c.d": (1, 0, 3, 3), "www.e.f-www.g": (1, 0, 3, 3), ".x": (1, 0, 1, 1)}
+    assert got == want

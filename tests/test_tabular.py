@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import cluster as C
 from quarry.operators import metrics as M
 from quarry.plans import credit, credit_sql, homes, homes_sql, letters, letters_sql, tumors, tumors_sql
-from tests.helpers import assert_matches_sql, duck, rows_of
+from tests.helpers import assert_matches_sql, assert_same_rows, duck, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -217,3 +217,32 @@ def test_risk_bands_have_equal_sizes(spark):
     assert [tuple(r) for r in credit.risk_bands(scored).orderBy("band").collect()] == want
     assert credit.risk_bands(scored.limit(4)).count() == 4
     assert credit.risk_bands(scored.limit(0)).count() == 0
+
+
+def test_recurrence_curve_matches_products(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/tumor_prognosis.parquet").select("patient_id", "outcome", "time_months", "lymph_node_status").distinct().collect()
+    groups: dict[str, list] = {}
+    for r in rows:
+        nodes = "unknown" if r.lymph_node_status is None else "some" if r.lymph_node_status else "none"
+        groups.setdefault(nodes, []).append((r.time_months, r.outcome != "N"))
+    want = []
+    for nodes, seen in groups.items():
+        free = 1.0
+        for t in sorted({t for t, _ in seen}):
+            at_risk, hits = sum(x >= t for x, _ in seen), sum(x == t and bad for x, bad in seen)
+            free *= 1 - hits / at_risk
+            want.append((nodes, t, at_risk, hits, free))
+    assert_same_rows(rows_of(tumors.prognosis_recurrence_curve(spark, sf001)), want)
+
+
+def test_price_estimates_do_not_see_the_home_itself(spark, sf001, tmp_path):
+    found = homes.home_price_estimates(spark, sf001, str(tmp_path / "a"))
+    errors = spark.read.parquet(str(tmp_path / "a" / "errors")).first()
+    assert errors.n == found.count() == homes.home_points(spark, sf001).count()
+    assert errors.r2 >= 0.8
+    changed = spark.read.parquet(f"{sf001}/home_rows.parquet")
+    one = found.agg(F.min("home_id")).first()[0]
+    changed.withColumn("price", F.when(F.col("home_id") == one, 9e6).otherwise(F.col("price"))).coalesce(1).write.parquet(str(tmp_path / "t" / "home_rows.parquet"))
+    again = homes.home_price_estimates(spark, str(tmp_path / "t"), str(tmp_path / "b"))
+    before, after = (df.where(F.col("home_id") == one).first().estimated_price for df in (found, again))
+    assert after == pytest.approx(before, rel=1e-6)
