@@ -22,6 +22,9 @@ from pyspark.sql import functions as F
 from quarry.llm.words import Words, in_parts, split_words
 
 PREFIXES = (3, 4, 5, 6, 8)
+
+#: Words whose chances are held at a time while fitting.
+FIT_WORDS = 300_000
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 
@@ -128,6 +131,22 @@ def label_words(words: Words, toxic: np.ndarray) -> tuple[np.ndarray, list[list[
     return (marked[words.codes] & toxic.astype(bool)[owner]).astype(int), [[f for f in x if total[every[f]] >= 3] for x in names]
 
 
+def _gradient(scores: np.ndarray, tags: np.ndarray, use: np.ndarray, bounds: np.ndarray, start: float, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Labels less expectations: by word, and summed for bias, start, entering and staying in the offending state."""
+    first = np.zeros(len(tags), bool)
+    first[bounds[:-1][np.diff(bounds) > 0]] = True
+    inner = np.flatnonzero(~first)
+    odds, forward, backward = marginals(scores, bounds, start, moves)
+    gap = np.where(use, tags - 1 / (1 + np.exp(-np.clip(odds, -30, 30))), 0.0)
+    # Chance of each pair of neighbouring states, from the forward and backward odds.
+    left, right = forward[inner - 1], scores[inner] + backward[inner]
+    pair = np.stack([np.zeros(len(inner)), left, right + moves[0, 1], left + right + moves[1, 1]])
+    pair = np.exp(pair - pair.max(axis=0))
+    pair /= pair.sum(axis=0)
+    was, now, on = tags[inner - 1], tags[inner], use[inner]
+    return gap, np.array([gap.sum(), gap[first].sum(), ((1 - was) * now - pair[2])[on].sum(), (was * now - pair[3])[on].sum()])
+
+
 def fit_spans(texts: list[str], toxic: list[int], rounds: int = 40, rate: float = 0.5, penalty: float = 1e-4) -> SpanModel:
     """Fit the chain by gradient ascent on the likelihood of the labelled words."""
     model, labels = SpanModel(), np.array(toxic, dtype=int)
@@ -144,24 +163,20 @@ def fit_spans(texts: list[str], toxic: list[int], rounds: int = 40, rate: float
     weights = np.zeros(len(index))
     slope = np.full(len(index), 1e-6)  # squared gradients so far, by weight
     rest, rest_slope = np.array([model.bias, model.start, 0.0, 0.0]), np.full(4, 1e-6)  # bias, start, leaving and staying
-    first = np.zeros(len(tags), bool)
-    first[words.bounds[:-1][np.diff(words.bounds) > 0]] = True
-    inner = np.flatnonzero(~first)
     total = max(int(tags.sum()), 1)
+    cuts = np.unique(np.append(np.searchsorted(words.bounds, np.arange(0, len(tags), FIT_WORDS)), len(labels)))
     for _ in range(rounds):
         moves = np.array([[0.0, rest[2]], [0.0, rest[3]]])
-        scores = (rest[0] + np.bincount(word_of, weights[feature_of], len(names)))[words.codes]
-        odds, forward, backward = marginals(scores, words.bounds, rest[1], moves)
-        p = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-        gap = np.where(use, tags - p, 0.0)
-        # Chance of each pair of neighbouring states, from the forward and backward odds.
-        left, right = forward[inner - 1], scores[inner] + backward[inner]
-        pair = np.stack([np.zeros(len(inner)), left, right + moves[0, 1], left + right + moves[1, 1]])
-        pair = np.exp(pair - pair.max(axis=0))
-        pair /= pair.sum(axis=0)
-        gain = np.bincount(feature_of, np.bincount(words.codes, gap, len(names))[word_of], len(index)) / total - penalty * weights
-        was, now, on = tags[inner - 1], tags[inner], use[inner]
-        more = np.array([gap.sum(), gap[first].sum(), ((1 - was) * now - pair[2])[on].sum(), (was * now - pair[3])[on].sum()]) / total
+        emissions = rest[0] + np.bincount(word_of, weights[feature_of], len(names))
+        gaps, more = np.zeros(len(names)), np.zeros(4)
+        for low, high in zip(cuts, cuts[1:]):
+            bounds = words.bounds[low : high + 1] - words.bounds[low]
+            part = slice(words.bounds[low], words.bounds[high])
+            gap, changes = _gradient(emissions[words.codes[part]], tags[part], use[part], bounds, rest[1], moves)
+            gaps += np.bincount(words.codes[part], gap, len(names))
+            more += changes
+        more /= total
+        gain = np.bincount(feature_of, gaps[word_of], len(index)) / total - penalty * weights
         slope += gain**2
         rest_slope += more**2
         weights += rate * gain / np.sqrt(slope)
