@@ -121,7 +121,9 @@ def draw_slots(targets: DataFrame, block: int, shard_blocks: int, seed: int) ->
                 yield pd.DataFrame({"number": row.number, "shard": row.shard, "slot": slot, "block": at})
 
     counts = rows.mapInPandas(shards, "number long, blocks long, shard long, first long, n long").where("n > 0")
-    return counts.repartition("number", "shard").mapInPandas(slots, "number long, shard long, slot long, block long")
+    # Few rows become many, so the number of tasks is set here and not by the size of these rows.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return counts.repartition(tasks, "number", "shard").mapInPandas(slots, "number long, shard long, slot long, block long")
 
 
 def mix_sources(
@@ -151,7 +153,8 @@ def mix_sources(
     begins = F.greatest(F.col("block") * block, "start") - F.col("start")
     ends = F.least((F.col("block") + 1) * block, F.col("start") + F.col("size")) - F.col("start")
     parts = cut.select("number", "block", "source", "id", begins.alias("first"), (ends - begins).alias("words"))
-    pieces = parts.join(draw_slots(targets, block, shard_blocks, seed), ["number", "block"]).drop("number", "block")
+    # There are as many slots as blocks, though Spark can't tell and would broadcast them.
+    pieces = parts.hint("merge").join(draw_slots(targets, block, shard_blocks, seed), ["number", "block"]).drop("number", "block")
     if with_text:
         pieces = _with_text(pieces, docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
     return pieces.withColumnRenamed("id", id_col), documents.drop("start", "number").withColumnRenamed("id", id_col)
