@@ -23,8 +23,11 @@ KINDS = ("assign", "access", "hex", "signed", "key")
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_SIGNED = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
-_PEM = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
+#: A whole first part, so that no text is read again from each place inside it, and the two that follow.
+_DOTTED = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]++(?=(\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+))")
+#: Keys in JSON or source code have their line breaks and slashes escaped.
+_PEM = re.compile(r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----((?:[A-Za-z0-9+/=\s]++|\\++[nr/])++)-----END \1PRIVATE KEY-----")
+_ESCAPES = re.compile(r"\\+[nr]?")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 _HEX_BYTES = re.compile(r"(?:[0-9a-fA-F]{2}){32,}")
 
@@ -69,7 +72,7 @@ def is_private_key(data: bytes) -> bool:
 
 def _decoded(text: str) -> bytes:
     """Bytes of base64 text in either alphabet, padded or not; empty if it is not base64."""
-    plain = "".join(text.split()).rstrip("=").replace("-", "+").replace("_", "/")
+    plain = "".join(_ESCAPES.sub("", text).split()).rstrip("=").replace("-", "+").replace("_", "/")
     try:
         return base64.b64decode(plain + "=" * (-len(plain) % 4), validate=True)
     except (binascii.Error, ValueError):
@@ -85,16 +88,29 @@ def is_signed_token(text: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
+def _signed_tokens(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of three dotted parts of which the first, from its first ``eyJ`` on, is a token's header."""
+    done = 0
+    for parts in _DOTTED.finditer(text):
+        start = text.find("eyJ", parts.start(), parts.end())
+        if start >= done and is_signed_token(text[start : parts.end()]):
+            done = parts.end(1)
+            yield start, done
+
+
 def find_secrets(text: str) -> list[tuple[int, int, str]]:
     """Spans (start, end, kind) in code points, by start and then by the order of ``KINDS``."""
     found = [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [(*m.span(), "access") for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [(*m.span(), "hex") for m in _HEX.finditer(text)]
-    found += [(*m.span(), "signed") for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
+    found += [(*span, "signed") for span in _signed_tokens(text)]
     keys = {m.span() for m in _PEM.finditer(text) if is_private_key(_decoded(m[2]))}
     keys |= {m.span() for m in _BASE64.finditer(text) if is_private_key(_decoded(m[0]))}
     keys |= {m.span() for m in _HEX_BYTES.finditer(text) if is_private_key(bytes.fromhex(m[0]))}
-    outer = [k for k in keys if not any(o != k and o[0] <= k[0] and k[1] <= o[1] for o in keys)]
+    outer: list[tuple[int, int]] = []
+    for key in sorted(keys, key=lambda k: (k[0], -k[1])):
+        if not outer or key[1] > outer[-1][1]:  # not inside another
+            outer.append(key)
     found += [(*k, "key") for k in outer]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
