@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from typing import NamedTuple
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,13 +23,20 @@ from quarry.llm.words import mix
 Q, EDITS = 8, 0.08
 #: Passages are compared in windows of this many characters; shorter ones as a whole.
 WINDOW = 80
+#: Below this length one edit can change every gram, so shorter items are found unedited only.
+SHORTEST_EDITED = 2 * Q
+#: Places of shared grams that are looked at together, to bound memory.
+MATCHES = 2_000_000
 _FILTER_BITS = 24
 #: Stands for no character.
 _NONE = 0xFFFFFFFF
 
 
 class Index(NamedTuple):
-    """Items laid end to end with room between them, their grams in order of hash, and a bitmap that rules most other grams out."""
+    """Items laid end to end with room between them, their grams in order of hash, and a bitmap that rules most other grams out.
+
+    Items shorter than a gram are in ``short``, a search automaton.
+    """
 
     codes: np.ndarray
     item: np.ndarray
@@ -37,6 +45,7 @@ class Index(NamedTuple):
     grams: np.ndarray
     place: np.ndarray
     maybe: np.ndarray
+    short: ahocorasick.Automaton
 
 
 def _codes(text: str) -> np.ndarray:
@@ -63,7 +72,7 @@ def plain(text: str) -> str:
 
 def _most(length: np.ndarray) -> np.ndarray:
     """Edits allowed in a window."""
-    return np.floor(EDITS * length).astype(np.int64)
+    return np.where(length < SHORTEST_EDITED, 0, np.floor(EDITS * length)).astype(np.int64)
 
 
 def _least(length: np.ndarray) -> np.ndarray:
@@ -77,9 +86,14 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def build_index(passages: list[tuple[int, str]]) -> Index:
-    """Index (item, text) passages; those too short for the bound to tell anything are left out."""
-    coded = [(item, _codes(plain(text))) for item, text in passages]
-    known = [(item, codes) for item, codes in coded if _least(np.int64(min(len(codes), WINDOW))) > 0]
+    """Index (item, text) passages; blank ones are left out."""
+    texts = [(item, plain(text)) for item, text in passages]
+    known = [(item, _codes(text)) for item, text in texts if len(text) >= Q]
+    short = ahocorasick.Automaton()
+    for item, text in texts:
+        if 0 < len(text) < Q:
+            short.add_word(text, (len(text), [*short.get(text, (0, []))[1], item]))
+    short.make_automaton()
     join = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
     lengths = np.array([len(codes) for _, codes in known], dtype=np.int64)
     first = np.cumsum(lengths + WINDOW) - lengths - WINDOW
@@ -88,7 +102,7 @@ def build_index(passages: list[tuple[int, str]]) -> Index:
     maybe = np.zeros(1 << _FILTER_BITS, bool)
     maybe[grams & np.uint64((1 << _FILTER_BITS) - 1)] = True
     codes = join([np.pad(codes, (0, WINDOW), constant_values=_NONE) for _, codes in known], np.uint32)
-    return Index(codes, np.array([item for item, _ in known], dtype=np.int64), first, lengths, grams[order], _ranges(first, lengths - Q + 1)[order], maybe)
+    return Index(codes, np.array([item for item, _ in known], dtype=np.int64), first, lengths, grams[order], _ranges(first, lengths - Q + 1)[order], maybe, short)
 
 
 def _match(windows: np.ndarray, regions: np.ndarray, most: int) -> np.ndarray:
@@ -115,20 +129,61 @@ def occurs(window: str, text: str, most: int) -> bool:
     return bool(_match(_codes(window)[:, None], np.pad(_codes(text), room, constant_values=_NONE)[:, None], most)[0])
 
 
+def _shorten_runs(codes: np.ndarray) -> np.ndarray:
+    """Cut long stretches that repeat one to four characters; strings of two windows' length all stay, and none are added."""
+    for period in range(1, 5):
+        same = codes[period:] == codes[:-period]
+        start, end = np.flatnonzero(np.diff(np.concatenate([[False], same, [False]]))).reshape(-1, 2).T
+        spare = (end - start - 4 * WINDOW) // period * period
+        if (spare > 0).any():
+            codes = np.delete(codes, _ranges(start[spare > 0], spare[spare > 0]))
+    return codes
+
+
+def _short_items(text: str, index: Index) -> set[int]:
+    """Items shorter than a gram that stand in the text as whole words."""
+    inside = lambda at: 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+    hits = index.short.iter(text) if len(index.short) else ()
+    return {item for last, (size, items) in hits if not inside(last + 1) and not inside(last + 1 - size) for item in items}
+
+
 def find_passages(text: str, index: Index) -> list[int]:
     """Items of which a window, wherever it starts, occurs in the text with few enough edits."""
-    codes = _codes(plain(text))
+    text = plain(text)
+    found = _short_items(text, index)
+    codes = _shorten_runs(_codes(text))
     grams = _grams(codes)
     if not len(index.grams) or not len(grams):
-        return []
+        return sorted(found)
     at = np.flatnonzero(index.maybe[grams & np.uint64((1 << _FILTER_BITS) - 1)])
     low, high = np.searchsorted(index.grams, grams[at], "left"), np.searchsorted(index.grams, grams[at], "right")
-    place, size = index.place[_ranges(low, high - low)], len(index.codes)
+    at, low, high = (x[high > low] for x in (at, low, high))
+    places, begin = index.place, 0
+    while begin < len(at):
+        # Parts of the text overlap by more than a match can span, and items already found are left out of later ones.
+        total = np.cumsum(high[begin:] - low[begin:])
+        end = begin + max(np.searchsorted(total, MATCHES), np.searchsorted(at[begin:], at[begin] + 4 * WINDOW))
+        part = slice(begin, end)
+        new = _search(codes, index, at[part], places[_ranges(low[part], high[part] - low[part])], high[part] - low[part])
+        if end >= len(at):
+            return sorted(found | new)
+        if new:
+            found |= new
+            still = ~np.isin(index.item[np.searchsorted(index.first, places, "right") - 1], list(new))
+            kept = np.concatenate([[0], np.cumsum(still)])
+            places, low, high = places[still], kept[low], kept[high]
+        begin = int(np.searchsorted(at, at[end] - 2 * WINDOW))
+    return sorted(found)
+
+
+def _search(codes: np.ndarray, index: Index, at: np.ndarray, place: np.ndarray, times: np.ndarray) -> set[int]:
+    """Items with a window in the text, given where it has grams of the index, their places there and how many each has."""
+    size = len(index.codes)
     if not len(place):
-        return []
+        return set()
     # A match's diagonals lie within the edit budget, so one of the overlapping bands holds them all.
     width = int(EDITS * WINDOW) + 1
-    band = (np.repeat(at, high - low) - place + size) // width
+    band = (np.repeat(at, times) - place + size) // width
     shared = np.unique(np.concatenate([band, np.maximum(band - 1, 0)]) * size + np.tile(place, 2))
 
     # Windows with enough shared grams: from each gram on, those that reach the last one needed.
@@ -139,7 +194,7 @@ def find_passages(text: str, index: Index) -> list[int]:
     until = shared[np.minimum(last, len(shared) - 1)]
     enough = np.flatnonzero((last < len(shared)) & (until - shared <= window - Q))
     if not len(enough):
-        return []
+        return set()
     shared_at, place, owner, window = shared[enough], place[enough], owner[enough], window[enough]
     begin = shared_at - place + index.first[owner]
     low = np.maximum(until[enough] - window + Q, begin)
@@ -155,7 +210,7 @@ def find_passages(text: str, index: Index) -> list[int]:
     items, heads = np.unique(owner, return_index=True)
     for k, head, tail in zip(items.tolist(), heads.tolist(), [*heads[1:].tolist(), len(owner)]):
         length = min(int(index.length[k]), WINDOW)
-        most, count = int(EDITS * length), 1
+        most, count = int(_most(np.int64(length))), 1
         while head < tail and int(index.item[k]) not in found:
             some = starts[head : min(head + count, tail)]
             place = some % size
@@ -164,7 +219,7 @@ def find_passages(text: str, index: Index) -> list[int]:
             if _match(windows, row[region + np.arange(length + 2 * (width + most))[:, None]], most).any():
                 found.add(int(index.item[k]))
             head, count = head + count, 256
-    return sorted(found)
+    return found
 
 
 def contaminated(
@@ -175,10 +230,11 @@ def contaminated(
 
     A passage is a window of 80 characters, or the whole item if it is shorter,
     with at most 8 % of its characters edited; case and white space don't
-    matter.  The benchmark is indexed in parts of about ``part_chars``
+    matter.  Items of under 16 characters are found unedited only, and those of
+    under 8 as whole words.  The benchmark is indexed in parts of about ``part_chars``
     characters, one pass over the documents each, so no task holds more than
-    that.  Null and empty texts hold nothing; items too short for the bound
-    (under 16 characters) are never found; other columns are ignored.
+    that.  Null and empty texts hold nothing, and blank items are never found;
+    other columns are ignored.
     """
     items = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text_col).alias("text")).where("item IS NOT NULL AND text IS NOT NULL")
     parts = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // part_chars)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime as dt
 import gzip
 import random
+import tracemalloc
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from quarry.llm.contamination import EDITS, build_index, contaminated, find_passages, occurs, plain
+from quarry.llm.contamination import EDITS, WINDOW, _codes, _shorten_runs, build_index, contaminated, find_passages, occurs, plain
 from quarry.llm.warc import derive_records, digest, plain_text, write_warc
 
 
@@ -64,6 +65,46 @@ def test_passages_are_found_wherever_they_start():
         assert find_passages(text, index) == [0] * near
 
 
+def test_short_items_are_found_unedited():
+    items = ["7", "x=1", "X=1", "is it", "sixteen?", "fourteen chars", "fifteen letters", " ", "", "no"]
+    index = build_index(list(enumerate(items)))
+    for k, item in enumerate(items[:7]):
+        equal = [1, 2] if k in (1, 2) else [k]
+        assert find_passages(item, index) == equal
+        assert find_passages(f"What\n{item.upper()}, then", index) == equal
+    assert find_passages("17 ax=1 x=10 this it. sixteen! fourteen char fourteen  cars fifteen lettres nothing", index) == []
+    assert find_passages("afourteen charsb", index) == [5]  # longer ones also inside words
+
+
+def test_long_runs_of_one_character_take_bounded_memory():
+    item = "-" * 200
+    index = build_index([(1, item), (2, "=" * 60 + "-" * 60), (3, "-" * 70 + "+" * 70)])
+    tracemalloc.start()
+    found = find_passages("-" * 10**6 + " and " + "=" * 60 + "-" * 60 + "+-=" * 10**5, index)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [1, 2] and peak < 10**9
+
+
+def test_shorter_runs_hold_the_same_strings():
+    text = "ab" * 900 + "x" + "-" * 1001 + "abc" * 400 + "ab" + "| --" * 300 + "ends"
+    short = "".join(map(chr, _shorten_runs(_codes(text)).tolist()))
+    strings = lambda t: {t[k : k + 2 * WINDOW] for k in range(len(t) - 2 * WINDOW + 1)}
+    assert len(short) < 1400 and strings(short) == strings(text)
+    assert _shorten_runs(_codes("aa")).tolist() == [97, 97] and not len(_shorten_runs(_codes("")))
+
+
+def test_parts_of_a_text_find_what_the_whole_does(monkeypatch):
+    rng = random.Random(5)
+    say = lambda n: " ".join("".join(rng.choice("aei") for _ in range(rng.randint(2, 4))) for _ in range(n))
+    items = [(k, say(60)) for k in range(40)]
+    texts = [say(200) + " ".join(_noisy(items[rng.randrange(40)][1][20:130], rng.randint(0, 9), rng) + say(30) for _ in range(6)) for _ in range(10)]
+    index = build_index(items)
+    whole = [find_passages(text, index) for text in texts]
+    monkeypatch.setattr("quarry.llm.contamination.MATCHES", 50)
+    assert [find_passages(text, index) for text in texts] == whole and any(whole)
+
+
 def test_documents_with_passages(spark):
     rng = random.Random(8)
     say = lambda n: " ".join("".join(rng.choice("aeinorst") for _ in range(rng.randint(2, 8))) for _ in range(n))
