@@ -10,7 +10,10 @@ of the query whatever the size of the corpus.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,17 +108,24 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, 1.0).otherwise(F.size(same) / F.greatest(F.size(used), F.lit(1)))
 
 
-def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", slice_rows: int = 2000, most_slices: int = 100_000) -> DataFrame:
+def _sliced(rows: DataFrame, slices: int) -> DataFrame:
+    """Number about ``slices`` ranges of ``id`` with about as many rows each in a column ``slice``."""
+    slices, number = max(slices, 2), F.col("id").cast("double")
+    bounds = rows.select(number.alias("id")).approxQuantile("id", [k / slices for k in range(1, slices)], 0.25 / slices)
+    splits = [-math.inf, *sorted(set(bounds or [0.0])), math.inf]
+    return Bucketizer(splits=splits, inputCol="number", outputCol="slice").transform(rows.withColumn("number", number)).drop("number")
+
+
+def with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", slice_rows: int = 2000, most_slices: int = 10_000) -> DataFrame:
     """Rows (id, text, next_id, next_text): each text with that of the next lower id; the lowest id is followed by the highest.
 
-    Ids are whole numbers and unique.  They are cut into slices; a slice also
-    gets the first row of the one below, so no order over all rows is needed.
+    Ids are whole numbers and unique.  They are cut at quantiles into slices of
+    about as many rows each, however uneven the ids are; a slice also gets the
+    first row of the one below, so no order over all rows is needed.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).where("id IS NOT NULL")
-    n, low, high = rows.agg(F.count("*"), F.min("id"), F.max("id")).first()
-    slices = min(-(-n // slice_rows), most_slices)
-    width = -(-(high - low + 1) // slices) if n else 1
-    rows = rows.withColumn("slice", F.floor((F.col("id") - F.lit(low or 0)) / width))
+    n, high = rows.agg(F.count("*"), F.max("id")).first()
+    rows = _sliced(rows, min(-(-n // slice_rows), most_slices))
     tops = rows.groupBy("slice").agg(F.max("id").alias("top"))  # few enough to broadcast
     below = F.coalesce(F.lag("top").over(Window.orderBy("slice")), F.lit(high))
     guests = rows.drop("slice").join(F.broadcast(tops.select("slice", below.alias("id"))), "id").select("id", "text", "slice", F.lit(True).alias("guest"))

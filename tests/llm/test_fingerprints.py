@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.llm.fingerprints import likeness, term_band, with_fingerprints, with_next
+from quarry.llm.fingerprints import _sliced, likeness, term_band, with_fingerprints, with_next
 
 
 def test_next_text_follows_ids_downwards(spark):
@@ -21,6 +21,12 @@ def test_next_text_follows_ids_downwards(spark):
     assert with_next(docs.where("doc_id = 3")).first().next_text == "t3"
 
 
+def test_slices_hold_about_as_many_rows_however_uneven_the_ids(spark):
+    rows = spark.range(4000).select(F.when(F.col("id") == 0, 2**62).otherwise(F.col("id")).alias("id"))
+    sizes = [r["count"] for r in _sliced(rows, 40).groupBy("slice").count().collect()]
+    assert len(sizes) >= 30 and max(sizes) <= 200
+
+
 def test_band_keeps_terms_by_document_frequency(spark):
     texts = [" ".join(["all", *(["half"] * 3 if k % 2 else []), f"own{k}"]) for k in range(40)]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
