@@ -2,6 +2,11 @@
 
 Each stage gets the documents that the one before it kept, as written to disk,
 and returns the columns of ``documents``; the last returns the mix.
+
+Ids are taken as unique.  Documents without text, null or empty, pass as they
+are, but count as near duplicates of each other, so one of them reaches the mix,
+which takes nothing from it.  Other columns may hold nulls.  No documents give
+an empty result.
 """
 
 from __future__ import annotations
