@@ -10,7 +10,10 @@ fitting happens on training flights only.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -41,6 +44,8 @@ FEED_COLUMNS = (
     "cancelled int, loaded_at timestamp"
 )
 
+FORECAST_COLUMNS = "flight_id long, label double, prediction double, train_flights long, month date"
+
 ACCEPTED_COLUMNS = (
     "flight_id", "label", "delay", "month_day", "week_day", "crs_dep_time", "crs_arr_time",
     "carrier", "crs_elapsed_time", "origin", "dest",
@@ -219,6 +224,17 @@ class DelayTree:
     leaves: DataFrame
 
 
+def fit_tree(train: DataFrame, seed: int = SPLIT_SEED, fraction: float = 0.15, max_depth: int = 5, max_bins: int = 32) -> tuple[PipelineModel, DataFrame]:
+    """A delay tree learned from accepted flights, and the rebalanced flights it was fitted on."""
+    from pyspark.ml import Pipeline
+
+    # Slots with few values, such as weekday and carrier, are split as categories.
+    encoder = Pipeline(stages=[*feature_stages(), FE.index_categoricals("features", "slots", max_categories=20)]).fit(train)
+    balanced = downsample_class(encoder.transform(train), "flight_id", "label", 0.0, fraction, DOWNSAMPLE_SEED)
+    tree = ML.decision_tree(max_depth=max_depth, max_bins=max_bins, seed=seed, features="slots").fit(balanced)
+    return PipelineModel(stages=[*encoder.stages, tree]), balanced
+
+
 def fit_delay_tree(
     spark: SparkSession,
     tables_dir: str,
@@ -233,19 +249,13 @@ def fit_delay_tree(
     tree's passes and the scoring then read it instead of re-running the
     de-duplication and validation each time.
     """
-    from pyspark.ml import Pipeline
-
     accepted = stage_table(flight_delay_labels(spark, tables_dir), "accepted_flights")
     tagged = accepted.withColumn("split", split_label("flight_id", (0.7, 0.3), seed))
     train = tagged.filter(F.col("split") == "train").drop("split")
     test = tagged.filter(F.col("split") == "test").drop("split")
-    # Slots with few values, such as weekday and carrier, are split as categories.
-    encoder = Pipeline(stages=[*feature_stages(), FE.index_categoricals("features", "slots", max_categories=20)]).fit(train)
-    balanced = downsample_class(encoder.transform(train), "flight_id", "label", 0.0, fraction, DOWNSAMPLE_SEED)
-    tree = ML.decision_tree(max_depth=max_depth, max_bins=max_bins, seed=seed, features="slots").fit(balanced)
-    model = PipelineModel(stages=[*encoder.stages, tree])
+    model, balanced = fit_tree(train, seed, fraction, max_depth, max_bins)
     scored = model.transform(test).select("flight_id", "label", "prediction")
-    leaves = ML.tree_leaf_report(tree, balanced)
+    leaves = ML.tree_leaf_report(model.stages[-1], balanced)
     return DelayTree(model, balanced, scored, M.accuracy(scored), leaves)
 
 
@@ -269,6 +279,43 @@ def run_flight_delay_tree(spark: SparkSession, tables_dir: str, out_dir: str) ->
     return res
 
 
+def flight_delay_backtest(spark: SparkSession, tables_dir: str, out_dir: str, parallelism: int = 4) -> DataFrame:
+    """How well the delay tree would have forecast each month, had it been refitted on the month's first day.
+
+    A month's model learns from the flights that were over and delivered (UTC)
+    before it began; months without any are left out.  Writes every forecast
+    under ``forecasts/``, a folder a month, and the summary that it returns under
+    ``months/``.  Flights without a date are never forecast, and those without a
+    delivery time never learned from.
+    """
+    flights = normalise(distinct_flights(spark, tables_dir)).where(first_failure(validation_rules()).isNull())
+    delivered = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    known = F.when(F.col("fl_date").isNotNull() & delivered.isNotNull(), F.greatest("fl_date", delivered))
+    flights = flights.withColumns({"month": F.trunc("fl_date", "MM"), "known_from": F.add_months(F.trunc(known, "MM"), 1)})
+    flights = stage_table(flights.select(*ACCEPTED_COLUMNS, "month", "known_from"), "flights-by-month")
+    months = [r.month for r in flights.where("month IS NOT NULL").select("month").distinct().orderBy("month").collect()]
+    gained = {r.known_from: r["count"] for r in flights.where("known_from IS NOT NULL").groupBy("known_from").count().collect()}
+
+    def forecast(month: date) -> None:
+        known_flights = sum(n for start, n in gained.items() if start <= month)
+        if known_flights:
+            model, _ = fit_tree(flights.where(F.col("known_from") <= F.lit(month)))
+            scored = model.transform(flights.where(F.col("month") == F.lit(month)))
+            scored = scored.select("flight_id", "label", "prediction", F.lit(known_flights).cast("long").alias("train_flights"))
+            write_table(scored, f"{out_dir}/forecasts/month={month}")
+
+    write_table(spark.createDataFrame([], FORECAST_COLUMNS), f"{out_dir}/forecasts", partition_by=["month"])
+    with ThreadPool(parallelism) as pool:
+        pool.map(inheritable_thread_target(spark)(forecast), months)
+    late, flagged = F.col("label") == 1.0, F.col("prediction") == 1.0
+    forecasts = spark.read.schema(FORECAST_COLUMNS).parquet(f"{out_dir}/forecasts")
+    summary = forecasts.groupBy("month", "train_flights").agg(
+        F.count("*").alias("flights"), F.count_if(late).alias("delayed"), F.count_if(flagged).alias("flagged"), F.count_if(late & flagged).alias("hits")
+    )
+    write_table(summary, f"{out_dir}/months")
+    return spark.read.parquet(f"{out_dir}/months")
+
+
 def flight_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many days after its flight date each flight row was delivered.
 

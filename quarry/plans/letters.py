@@ -10,14 +10,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import metrics as M
 from quarry.operators import models as ML
 from quarry.operators.features import to_vector
 from quarry.operators.records import LETTERS, distinct_by_key, ordinal_label
-from quarry.operators.sampling import train_test_split
+from quarry.operators.sampling import split_label, train_test_split
 from quarry.sources.files import read_table, write_table
 from quarry.sources.storage import stage_table
 
@@ -102,6 +103,49 @@ def write_letter_fit(fit: LetterFit, out_dir: str) -> DataFrame:
     return fit.rates.sparkSession.read.parquet(f"{out_dir}/rates")
 
 
+def confidence_threshold(scored: DataFrame, right: float = 0.99, steps: int = 1000) -> float:
+    """The lowest confidence from which on a share of at least ``right`` of the readings is correct.
+
+    Looks at ``steps`` thresholds between 0 and 1, so it needs only that many
+    counts.  Above 1, so that every reading is unsure, if none is good enough.
+    """
+    step = F.floor(F.col("confidence") * steps)
+    counts = scored.groupBy(step.alias("step")).agg(F.count("*").alias("n"), F.count_if(F.col("label") == F.col("prediction")).alias("correct"))
+    above = Window.orderBy(F.desc("step"))
+    enough = counts.select("step", (F.sum("correct").over(above) >= right * F.sum("n").over(above)).alias("enough"))
+    lowest = enough.where("enough").agg(F.min("step")).first()[0]
+    return (steps + 1 if lowest is None else lowest) / steps
+
+
+def letter_readings(spark: SparkSession, tables_dir: str, out_dir: str, seed: int = 11) -> DataFrame:
+    """Read the letters of held-out and unlabelled samples; unsure readings are marked for a person to check.
+
+    Of the labelled samples 30% are held out, 56% train a forest, and 14% set the
+    confidence that a reading needs for 99% to be right.  Missing shape features
+    count as the middle of their range.  Writes ``readings/``, those to check
+    under ``review/``, the ``threshold/`` and the ``model/``; returns the readings.
+    """
+    rows = distinct_by_key(read_table(spark, tables_dir, "letter_rows"), "sample_id")
+    shape = F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(7.5)) for c in FEATURES])
+    part = F.when(F.col("label").isNotNull(), split_label("sample_id", (0.56, 0.14, 0.3), seed, ("fit", "threshold", "held out")))
+    samples = rows.withColumn("label", ordinal_label("letter")).select("sample_id", "letter", "label", shape.alias("shape"), part.alias("part"))
+    samples = stage_table(samples, "letter-samples").withColumn("features", to_vector("shape"))
+
+    model = ML.forest(trees=60, max_depth=14, seed=seed).fit(samples.where("part = 'fit'"))
+    read = model.transform(samples).withColumn("confidence", F.array_max(vector_to_array("probability")))
+    threshold = confidence_threshold(read.where("part = 'threshold'"))
+    reading = F.element_at(F.array(*[F.lit(x) for x in LETTERS]), F.col("prediction").cast("int") + 1)
+    readings = read.where("part IS NULL OR part = 'held out'").select(
+        "sample_id", "letter", reading.alias("reading"), "confidence", (F.col("confidence") < threshold).alias("review")
+    )
+    write_table(readings, f"{out_dir}/readings")
+    readings = spark.read.parquet(f"{out_dir}/readings")
+    write_table(readings.where("review"), f"{out_dir}/review")
+    write_table(spark.createDataFrame([(threshold,)], "threshold double"), f"{out_dir}/threshold")
+    model.write().overwrite().save(f"{out_dir}/model")
+    return readings
+
+
 def letter_multinomial_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-letter precision, recall and false-positive rate of the softmax model."""
     return fit_letters_logistic(spark, tables_dir).rates

@@ -125,3 +125,18 @@ def home_neighbourhood_kmeans(spark: SparkSession, tables_dir: str, out_dir: str
 def home_price_estimates(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each home's price beside an estimate from other homes; also writes the errors over all homes."""
     return homes.home_price_estimates(spark, tables_dir, out_dir or new_folder(spark, "home-prices"))
+
+
+def flight_delay_backtest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Hits of the delay tree in each month, refitted on what was known before it; also writes every forecast."""
+    return flights.flight_delay_backtest(spark, tables_dir, out_dir or new_folder(spark, "delay-backtest"))
+
+
+def credit_scorecard(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Points for each range of each applicant field; also writes held-out scores and their AUC."""
+    return credit.credit_scorecard(spark, tables_dir, out_dir or new_folder(spark, "scorecard"))
+
+
+def letter_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Letters read from held-out and unlabelled samples; also writes those to check, the threshold and the model."""
+    return letters.letter_readings(spark, tables_dir, out_dir or new_folder(spark, "letter-readings"))

@@ -131,3 +131,19 @@ def test_split_keeps_a_space_before_a_final_line_break(spark):
 
 def test_delay_history_matches_comparison_of_all_days(spark, sf001):
     assert_matches_sql(P.flight_delay_history(spark, sf001), duck(sf001), S.FLIGHT_DELAY_HISTORY_SQL)
+
+
+def test_monthly_backtest_learns_only_from_what_was_known(spark, sf001, out_dir):
+    got = P.flight_delay_backtest(spark, sf001, out_dir)
+    con = duck(sf001)
+    con.execute(f"CREATE TABLE accepted AS SELECT DISTINCT a.flight_id, a.label, f.fl_date, f.loaded_at FROM ({S.FLIGHT_DELAY_LABELS_SQL}) a JOIN flight_rows f USING (flight_id)")
+    want = """
+        SELECT month, (SELECT count(*) FROM accepted WHERE fl_date < month AND loaded_at < month) AS train_flights, flights, delayed
+        FROM (SELECT date_trunc('month', fl_date)::DATE AS month, count(*) AS flights, count(*) FILTER (label = 1) AS delayed FROM accepted GROUP BY 1)
+        WHERE train_flights > 0"""
+    assert_matches_sql(got.select("month", "train_flights", "flights", "delayed"), con, want)
+    forecasts = spark.read.parquet(f"{out_dir}/forecasts")
+    total = got.agg(*(F.sum(c).alias(c) for c in ("flights", "delayed", "flagged", "hits"))).first()
+    assert forecasts.count() == forecasts.select("flight_id").distinct().count() == total.flights
+    assert forecasts.where("prediction = 1 AND label = 1").count() == total.hits
+    assert total.hits / total.flagged >= 1.05 * total.delayed / total.flights

@@ -246,3 +246,53 @@ def test_price_estimates_do_not_see_the_home_itself(spark, sf001, tmp_path):
     again = homes.home_price_estimates(spark, str(tmp_path / "t"), str(tmp_path / "b"))
     before, after = (df.where(F.col("home_id") == one).first().estimated_price for df in (found, again))
     assert after == pytest.approx(before, rel=1e-6)
+
+
+def test_scorecard_adds_up_to_the_written_scores(spark, sf001, out_dir):
+    card = credit.credit_scorecard(spark, sf001, out_dir).collect()
+    apps = {r.application_id: r for r in credit.distinct_applications(spark, sf001).dropna().collect()}
+    for field in credit.FEATURES:
+        ranges = sorted((r for r in card if r.field == field), key=lambda r: (r.from_value is not None, r.from_value))
+        assert ranges[0].from_value is None and ranges[-1].to_value is None
+        assert [r.to_value for r in ranges[:-1]] == [r.from_value for r in ranges[1:]]
+        assert sum(r.applications for r in ranges) == len(apps)
+
+    def held(r, app):
+        value = app[r.field]
+        return (r.from_value is None or value >= r.from_value) and (r.to_value is None or value < r.to_value)
+
+    for r in card:
+        inside = [a for a in apps.values() if held(r, a)]
+        assert (r.applications, r.bad) == (len(inside), sum(a.creditability == 0 for a in inside))
+    scores = spark.read.parquet(f"{out_dir}/scores").collect()
+    assert 0.2 * len(apps) < len(scores) < 0.4 * len(apps)
+    assert all(s.score == sum(r.points for r in card if held(r, apps[s.application_id])) for s in scores)
+    auc = spark.read.parquet(f"{out_dir}/auc").first().auc
+    assert auc == pytest.approx(_pairwise_auc([(s.label, -s.score) for s in scores])) and auc > 0.6
+
+
+def test_confidence_threshold_is_the_lowest_good_enough(spark):
+    # made-up readings: surer ones are right more often
+    rows = [(i / 400, 1.0, float(i % 7 > 0 or i > 250)) for i in range(400)]
+    df = spark.createDataFrame(rows, "confidence double, label double, prediction double")
+    share = lambda t: [a == b for c, a, b in rows if c >= t]
+    good = [k / 1000 for k in range(1001) if share(k / 1000) and sum(share(k / 1000)) >= 0.99 * len(share(k / 1000))]
+    found = letters.confidence_threshold(df)
+    assert share(found) == share(min(good))
+    assert letters.confidence_threshold(df.withColumn("prediction", F.lit(0.0))) > 1
+    assert letters.confidence_threshold(df.limit(0)) > 1
+
+
+def test_letter_readings_cover_held_out_and_unlabelled_samples(spark, sf001, out_dir):
+    readings = letters.letter_readings(spark, sf001, out_dir)
+    rows = readings.collect()
+    samples = {r.sample_id: r.letter for r in spark.read.parquet(f"{sf001}/letter_rows.parquet").collect()}
+    known = {k for k, v in samples.items() if v in set(letters.LETTERS)}
+    read = {r.sample_id: r for r in rows}
+    assert len(read) == len(rows) and set(samples) - known <= set(read)
+    assert 0.24 * len(known) < len(known & set(read)) < 0.36 * len(known)
+    threshold = spark.read.parquet(f"{out_dir}/threshold").first().threshold
+    assert all(r.letter == samples[r.sample_id] and r.review == (r.confidence < threshold) for r in rows)
+    sure = [r for r in rows if r.sample_id in known and not r.review]
+    assert len(sure) >= 0.7 * len(known & set(read)) and sum(r.reading == r.letter for r in sure) >= 0.95 * len(sure)
+    assert spark.read.parquet(f"{out_dir}/review").count() == sum(r.review for r in rows)
