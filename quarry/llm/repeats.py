@@ -1,7 +1,7 @@
 """Find every byte that lies in a long string which also starts earlier in the corpus.
 
-Suffixes are sorted by radix passes that go no deeper than ``length`` bytes,
-and each pass drops what is already unique.  Only suffixes at synchronising
+Suffixes are grouped by passes that go no deeper than ``length`` bytes, and each
+pass drops what is already unique.  Only suffixes at synchronising
 positions take part in the first pass: of each string of ``length`` bytes, the
 position whose next few bytes hash lowest.  Equal strings agree on it, so all
 repeats meet there, with one suffix in about forty.  The next pass compares all
@@ -25,6 +25,9 @@ from quarry.sources.storage import stage_table
 
 #: Bytes that the first pass compares.
 DIGIT = 20
+#: A digit is frequent if more than one position in so many has it; its rows are dealt over ``SLICES`` groups.
+FREQUENT = 10_000
+SLICES = 256
 _BASE = 0xD6E8FEB86659FD93
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTES = mix(np.arange(256, dtype=np.uint64))
@@ -96,6 +99,17 @@ def _first_pass(docs: DataFrame, length: int) -> DataFrame:
     return docs.mapInArrow(scan, "id long, at int, digit long, around long, quarters long")
 
 
+def _frequent_digits(docs: DataFrame, length: int) -> DataFrame:
+    """Digits of over 1 in ``FREQUENT`` positions, so fewer than ``FREQUENT``, by one document in 64.
+
+    Only how rows are dealt depends on them, not what is found.
+    """
+    some = docs.where(F.pmod(F.xxhash64("id"), F.lit(64)) == 0)
+    counts = stage_table(_first_pass(some, length).groupBy("digit").count(), "digit-counts")
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    return counts.where(F.col("count") > max(1, total / FREQUENT)).select("digit", F.lit(True).alias("frequent"))
+
+
 def _last_pass(docs: DataFrame, length: int) -> DataFrame:
     """Hashes of the strings in the quarters that ``open`` lists, as 4 * position + quarter: ``id``, ``start``, ``string``."""
 
@@ -123,15 +137,19 @@ def repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     are compared by 64-bit hashes.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).where("id IS NOT NULL")
-    group = Window.partitionBy("digit")
-    seen = _first_pass(docs, length).withColumns(
-        {"n": F.count("*").over(group), "before": F.lag("around").over(group.orderBy("around", "id", "at"))}
-    )
-    later = F.coalesce(F.col("before") == F.col("around"), F.lit(False))
+    # Frequent digits are dealt over many groups, which settles all but the first of each; then the firsts meet.
+    slice_ = F.when(F.col("frequent"), F.pmod(F.xxhash64("id", "at"), F.lit(SLICES)))
+    seen = _first_pass(docs, length).join(F.broadcast(_frequent_digits(docs, length)), "digit", "left").withColumn("slice", slice_)
+    group = Window.partitionBy("digit", "slice")
+    seen = seen.withColumns({"n": F.count("*").over(group), "before": F.lag("around").over(group.orderBy("around", "id", "at"))})
+    seen = seen.where("n > 1 OR frequent").withColumn("settled", F.when(F.col("before") == F.col("around"), F.xxhash64("id", "at")))
+    firsts = Window.partitionBy("digit", "around", "settled").orderBy("id", "at")
+    later = F.col("settled").isNotNull() | (F.row_number().over(firsts) > 1)
     parts = F.array(*(F.shiftrightunsigned("quarters", 16 * k).bitwiseAND(F.lit(0xFFFF)) for k in range(4)))
-    seen = seen.where("n > 1").withColumn("later", later)
+    seen = seen.withColumn("later", later)
     seen = seen.select("id", "at", "digit", "later", F.posexplode(F.when(F.col("later"), F.array(F.lit(0).cast("long"))).otherwise(parts)).alias("quarter", "part"))
-    seen = seen.withColumn("n", F.count("*").over(Window.partitionBy("digit", "later", "quarter", "part"))).where("later OR n > 1")
+    alone = F.when(F.col("later"), F.xxhash64("id", "at"))
+    seen = seen.withColumn("n", F.count("*").over(Window.partitionBy("digit", alone, "quarter", "part"))).where("later OR n > 1")
     open_ = F.when(~F.col("later"), F.col("at").cast("long") * 4 + F.col("quarter"))
     places = seen.groupBy("id").agg(F.collect_list(F.when(F.col("later"), F.col("at"))).alias("whole"), F.collect_list(open_).alias("open"))
     places = stage_table(places, "repeat-places")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from quarry.llm.repeats import kept_bytes, repeated_bytes
+from quarry.llm.repeats import _frequent_digits, kept_bytes, repeated_bytes
 
 
 def _kept(texts: dict, length: int) -> dict:
@@ -43,3 +43,13 @@ def test_removed_bytes_match_all_strings(spark):
 
 def test_no_documents(spark):
     assert repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_frequent_starts_are_dealt_over_groups_without_losing_repeats(spark):
+    line = "all of these documents share this one line, which is well over a hundred characters long, so it goes from all but the first; "
+    rows = {k: f"{k * 7919} " * (k % 3 * 9) + line * (1 + k % 4) + f"{k}" for k in range(1500)}
+    docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string").repartition(4)
+    frequent = _frequent_digits(docs.withColumnRenamed("doc_id", "id"), 100)
+    assert 0 < frequent.count() < 10_000
+    got = {r.doc_id: (bytes(r.kept), len(r.spans)) for r in kept_bytes(repeated_bytes(docs)).collect()}
+    assert got == _kept(rows, 100)
