@@ -26,8 +26,8 @@ from quarry.sources.storage import stage_table
 #: Bytes that the first pass compares.
 DIGIT = 20
 #: A digit is frequent if more than one position in so many has it; its rows are dealt over ``SLICES`` groups.
-FREQUENT = 10_000
-SLICES = 256
+FREQUENT = 1000
+SLICES = 64
 _BASE = 0xD6E8FEB86659FD93
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTES = mix(np.arange(256, dtype=np.uint64))
@@ -137,19 +137,18 @@ def repeated_bytes(docs: DataFrame, length: int = 100, id_col: str = "doc_id", t
     are compared by 64-bit hashes.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).where("id IS NOT NULL")
-    # Frequent digits are dealt over many groups, which settles all but the first of each; then the firsts meet.
-    slice_ = F.when(F.col("frequent"), F.pmod(F.xxhash64("id", "at"), F.lit(SLICES)))
-    seen = _first_pass(docs, length).join(F.broadcast(_frequent_digits(docs, length)), "digit", "left").withColumn("slice", slice_)
+    # A frequent digit is dealt over many groups.  They don't meet, so what is first in its group is left to the last pass.
+    part_of = F.when(F.col("frequent"), F.pmod(F.xxhash64("id", "at"), F.lit(SLICES)))
+    seen = _first_pass(docs, length).join(F.broadcast(_frequent_digits(docs, length)), "digit", "left").withColumn("slice", part_of)
     group = Window.partitionBy("digit", "slice")
     seen = seen.withColumns({"n": F.count("*").over(group), "before": F.lag("around").over(group.orderBy("around", "id", "at"))})
-    seen = seen.where("n > 1 OR frequent").withColumn("settled", F.when(F.col("before") == F.col("around"), F.xxhash64("id", "at")))
-    firsts = Window.partitionBy("digit", "around", "settled").orderBy("id", "at")
-    later = F.col("settled").isNotNull() | (F.row_number().over(firsts) > 1)
+    later = F.coalesce(F.col("before") == F.col("around"), F.lit(False))
     parts = F.array(*(F.shiftrightunsigned("quarters", 16 * k).bitwiseAND(F.lit(0xFFFF)) for k in range(4)))
-    seen = seen.withColumn("later", later)
-    seen = seen.select("id", "at", "digit", "later", F.posexplode(F.when(F.col("later"), F.array(F.lit(0).cast("long"))).otherwise(parts)).alias("quarter", "part"))
-    alone = F.when(F.col("later"), F.xxhash64("id", "at"))
-    seen = seen.withColumn("n", F.count("*").over(Window.partitionBy("digit", alone, "quarter", "part"))).where("later OR n > 1")
+    seen = seen.where("n > 1 OR frequent").withColumn("later", later)
+    one = F.when(F.col("later"), F.array(F.lit(0).cast("long")))
+    seen = seen.select("id", "at", "digit", "slice", "frequent", "later", F.posexplode(one.otherwise(parts)).alias("quarter", "part"))
+    same = Window.partitionBy("digit", "slice", "later", "quarter", "part")
+    seen = seen.withColumn("n", F.count("*").over(same)).where("later OR frequent OR n > 1")
     open_ = F.when(~F.col("later"), F.col("at").cast("long") * 4 + F.col("quarter"))
     places = seen.groupBy("id").agg(F.collect_list(F.when(F.col("later"), F.col("at"))).alias("whole"), F.collect_list(open_).alias("open"))
     places = stage_table(places, "repeat-places")

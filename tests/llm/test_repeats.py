@@ -50,6 +50,6 @@ def test_frequent_starts_are_dealt_over_groups_without_losing_repeats(spark):
     rows = {k: f"{k * 7919} " * (k % 3 * 9) + line * (1 + k % 4) + f"{k}" for k in range(1500)}
     docs = spark.createDataFrame(list(rows.items()), "doc_id long, text string").repartition(4)
     frequent = _frequent_digits(docs.withColumnRenamed("doc_id", "id"), 100)
-    assert 0 < frequent.count() < 10_000
+    assert 0 < frequent.count() < 1000
     got = {r.doc_id: (bytes(r.kept), len(r.spans)) for r in kept_bytes(repeated_bytes(docs)).collect()}
     assert got == _kept(rows, 100)
