@@ -8,7 +8,8 @@ removed from the baskets first; by anti-monotonicity no itemset containing
 such an item can reach the minimum, so the result is exact and the
 enumeration shrinks.
 
-Frequent itemsets of unbounded size use Spark's distributed FP-Growth.
+Itemsets that a fair share of the baskets hold are mined in blocks instead
+(:mod:`quarry.operators.itemsets`), so their cost grows with the baskets alone.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.strings import java_trim
+from quarry.operators.itemsets import LEAST_SHARE, frequent_by_group
 from quarry.operators.joins import broadcast_if_small
 from quarry.sources.storage import stage_table
 
@@ -106,6 +108,12 @@ def prune_rare_items(baskets: DataFrame, key: str, items: str, min_count: int, m
     return joined.groupBy(key).agg(F.array_sort(F.collect_list("item")).alias(items))
 
 
+def _frequent(baskets: DataFrame, min_count: int, items: str, max_len: int | None = None) -> DataFrame:
+    """``itemset, freq`` of the itemsets that at least ``min_count`` baskets hold."""
+    rows = baskets.select(F.lit(0).alias("all"), F.col(items).alias("itemset"), F.lit(baskets.count()).alias("total"), F.lit(min_count).alias("least"))
+    return frequent_by_group(rows, "all", "itemset", max_len).drop("all")
+
+
 def itemset_counts(
     baskets: DataFrame,
     n_baskets: int,
@@ -122,10 +130,11 @@ def itemset_counts(
     source = baskets
     if min_count > 1 and key is not None:
         source = prune_rare_items(baskets.select(key, items), key, items, min_count)
-    subsets = basket_subsets(source.select(items), items=items, min_len=min_len, max_len=max_len, out="itemset")
-    counts = subsets.groupBy("itemset").agg(F.count(F.lit(1)).alias("freq"))
-    if min_count > 1:
-        counts = counts.filter(F.col("freq") >= min_count)
+    if min_count > 1 and min_count >= LEAST_SHARE * n_baskets:
+        counts = _frequent(source, min_count, items, max_len).where(F.size("itemset") >= min_len)
+    else:
+        subsets = basket_subsets(source.select(items), items=items, min_len=min_len, max_len=max_len, out="itemset")
+        counts = subsets.groupBy("itemset").agg(F.count(F.lit(1)).alias("freq")).filter(F.col("freq") >= min_count)
     return counts.select(
         F.col("itemset").alias("items"),
         F.size("itemset").alias("size"),
@@ -214,16 +223,21 @@ def frequent_itemsets(
 ) -> DataFrame:
     """All itemsets of any size found in at least ``ceil(min_support * N)`` baskets.
 
-    Runs Spark's parallel FP-Growth.  Returns ``items`` (sorted), ``size``,
-    ``freq`` and ``support``.
+    Mined in blocks; Spark's parallel FP-Growth, in ``num_partitions`` parts,
+    finds those of a support below ``LEAST_SHARE``.  Returns ``items``
+    (sorted), ``size``, ``freq`` and ``support``.
     """
     from pyspark.ml.fpm import FPGrowth
 
-    fp = FPGrowth(itemsCol=items, minSupport=min_support, minConfidence=1.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
-    model = fp.fit(baskets.select(F.array_distinct(F.col(items)).alias(items)).filter(F.size(items) > 0))
-    found = model.freqItemsets
+    filled = baskets.select(F.array_distinct(F.col(items)).alias("items")).filter(F.size("items") > 0)
+    if min_support >= LEAST_SHARE:
+        filled = stage_table(filled, "filled-baskets")
+        found = _frequent(filled, max(min_count_for(min_support, filled.count()), 1), "items").withColumnRenamed("itemset", "items")
+    else:
+        fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=1.0)
+        if num_partitions:
+            fp = fp.setNumPartitions(num_partitions)
+        found = fp.fit(filled).freqItemsets
     return found.select(
         F.array_sort("items").alias("items"),
         F.size("items").alias("size"),

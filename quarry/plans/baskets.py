@@ -147,7 +147,7 @@ def store_distinct_items_approx(spark: SparkSession, tables_dir: str, rsd: float
 
 
 def basket_frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: float = 0.01) -> DataFrame:
-    """All frequent itemsets of any size (FP-Growth) at ``min_support``."""
+    """All frequent itemsets of any size at ``min_support``."""
     baskets = checkout_baskets(spark, tables_dir)
     return B.frequent_itemsets(baskets, baskets.count(), min_support=min_support)
 
