@@ -28,3 +28,9 @@ def test_blocks_find_what_fp_growth_finds(spark, sf0001, small_blocks):
     grown = FPGrowth(itemsCol="items", minSupport=0.01).fit(baskets).freqItemsets.select(F.array_sort("items").alias("items"), "freq")
     found = B.frequent_itemsets(baskets, baskets.count(), min_support=0.01).select("items", "freq")
     assert sorted(rows_of(found)) == sorted(rows_of(grown))
+
+
+def test_rules_do_not_depend_on_blocks(spark, sf0001, monkeypatch):
+    rules = P.frequent_itemset_rules(spark, sf0001)
+    monkeypatch.setattr(itemsets, "BLOCK_BASKETS", 200)
+    assert sorted(rows_of(P.frequent_itemset_rules(spark, sf0001))) == sorted(rows_of(rules))
