@@ -16,12 +16,15 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.strings import java_trim
-from quarry.operators.itemsets import LEAST_SHARE, frequent_by_group
+from quarry.operators.itemsets import LEAST_SHARE, frequent_by_group, held_items
 from quarry.operators.joins import broadcast_if_small
 from quarry.sources.storage import stage_table
 
@@ -273,18 +276,48 @@ def top_rules_per_consequent(rules: DataFrame, k: int = 5) -> DataFrame:
 def recommend_items(baskets: DataFrame, rules: DataFrame, k: int = 3, key: str = "basket_id", items: str = "items") -> DataFrame:
     """The ``k`` best further items of each basket: ``key, rank, item, confidence``.
 
-    A rule applies to a basket that holds its whole antecedent, of one or two
-    items, but not its consequent; an item scores the highest confidence among
-    these.  Ties go to the first item in order.  Rules are found by their
-    antecedent, so no basket is compared with every rule.  There are only as
-    many rules as the minimum count allows, whatever the number of baskets.
+    A rule applies to a basket that holds its whole antecedent but not its
+    consequent; an item scores the highest confidence among these.  Ties go to
+    the first item in order.  The rules are tried from the most confident on,
+    each on a whole batch of baskets, so nothing but the result leaves a batch.
+    There are only as many rules as the minimum count allows, whatever the
+    number of baskets; every task gets them all.
     """
-    by_antecedent = rules.groupBy("antecedent").agg(F.collect_list(F.struct(F.col("consequent").alias("item"), "confidence")).alias("implied"))
-    subsets = basket_subsets(baskets.select(key, items, F.col(items).alias("held")), items, max_len=2, out="antecedent")
-    applied = subsets.join(broadcast_if_small(by_antecedent, 200_000), "antecedent").select(key, "held", F.inline("implied"))
-    scores = applied.where(~F.array_contains("held", F.col("item"))).groupBy(key, "item").agg(F.max("confidence").alias("confidence"))
-    order = Window.partitionBy(key).orderBy(F.desc("confidence"), "item")
-    return scores.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(key, "rank", "item", "confidence")
+    ranked = rules.orderBy(F.desc("confidence"), "consequent").select("antecedent", "consequent", "confidence").collect()
+    known = sorted({item for rule in ranked for item in (*rule.antecedent, rule.consequent)})
+    place = {item: n for n, item in enumerate(known)}
+    coded = [([place[x] for x in rule.antecedent], place[rule.consequent], rule.confidence) for rule in ranked]
+
+    def recommend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.array(known, pa.string())
+        for batch in batches:
+            held = np.ascontiguousarray(held_items(batch["items"], names).T)
+            closed = held.copy()  # items that a basket holds or was recommended
+            given = np.zeros(batch.num_rows, dtype=np.int32)
+            wanting = np.ones(batch.num_rows, dtype=bool)
+            found = [(np.zeros(0, np.int64), np.zeros(0, np.int32), 0, 0.0)]
+            for antecedent, item, confidence in coded:
+                rows = np.flatnonzero(np.logical_and.reduce(held[antecedent]) & wanting & ~closed[item])
+                if len(rows):
+                    closed[item, rows] = True
+                    given[rows] += 1
+                    wanting[rows] = given[rows] < k
+                    found.append((rows, given[rows], item, confidence))
+            rows, ranks, chosen, scores = zip(*found)
+            sizes = [len(r) for r in rows]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch["key"].take(pa.array(np.concatenate(rows))),
+                    pa.array(np.concatenate(ranks)),
+                    names.take(pa.array(np.repeat(chosen, sizes))) if known else names,
+                    pa.array(np.repeat(scores, sizes)),
+                ],
+                ["key", "rank", "item", "confidence"],
+            )
+
+    rows = baskets.select(F.col(key).alias("key"), F.col(items).alias("items"))
+    kind = rows.schema["key"].dataType.simpleString()
+    return rows.mapInArrow(recommend, f"key {kind}, rank int, item string, confidence double").withColumnRenamed("key", key)
 
 
 def item_basket_counts(baskets: DataFrame, items: str = "items") -> DataFrame:

@@ -34,3 +34,7 @@ def test_rules_do_not_depend_on_blocks(spark, sf0001, monkeypatch):
     rules = P.frequent_itemset_rules(spark, sf0001)
     monkeypatch.setattr(itemsets, "BLOCK_BASKETS", 200)
     assert sorted(rows_of(P.frequent_itemset_rules(spark, sf0001))) == sorted(rows_of(rules))
+
+
+def test_recommendations_need_no_shuffle(spark, sf0001):
+    assert "Exchange" not in plan_of(P.basket_recommendations(spark, sf0001))
