@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import baskets as B
@@ -111,18 +111,17 @@ def basket_recommendation_backtest(spark: SparkSession, tables_dir: str, cutoff:
     baskets = stored_baskets(spark, tables_dir)
     earlier = F.col("purchased_at") < F.lit(cutoff).cast("timestamp")
     past, later = baskets.where(earlier), baskets.where(~earlier & (F.col("n_items") > 1))
-    cases = later.select("basket_id", F.explode("items").alias("hidden"), "items", "n_items")
+    cases = later.select("basket_id", F.explode("items").alias("hidden"), "items")
     left = cases.select(F.struct("basket_id", "hidden").alias("case"), F.array_remove("items", F.col("hidden")).alias("items"))
-    found = B.recommend_items(left, rules_of(past), key="case").where("item = case.hidden").select("case.*", F.lit(1).alias("hit"))
+    found = B.recommend_items(left, rules_of(past), key="case").where("item = case.hidden").select("item", F.lit("hits").alias("kind"))
 
-    # Bestsellers that can be among the first three outside a basket.
+    # Of the bestsellers, as many as the basket has items and three more hold the first three outside it.
     most = later.agg(F.max("n_items")).first()[0] or 0
-    best = B.top_items(past, 1, most + 3).select(F.col("item").alias("hidden"), F.col("rank").alias("place"))
-    skipped = F.row_number().over(Window.partitionBy("basket_id").orderBy("place")) - 1
-    sold = cases.select("basket_id", "hidden").join(F.broadcast(best), "hidden")
-    sold = sold.withColumn("skipped", skipped).where("place - skipped <= 3").select("basket_id", "hidden", F.lit(1).alias("sold"))
-    tried = cases.select("basket_id", "hidden").join(found, ["basket_id", "hidden"], "left").join(sold, ["basket_id", "hidden"], "left")
-    return tried.groupBy(F.col("hidden").alias("item")).agg(F.count("*").alias("cases"), F.count("hit").alias("hits"), F.count("sold").alias("bestseller_hits"))
+    best = F.array(*(F.lit(r.item) for r in B.top_items(past, 1, most + 3).orderBy("rank").collect())).cast("array<string>")
+    offered = F.slice(F.array_except(F.slice(best, 1, F.size("items") + 3), "items"), 1, 3)
+    sold = left.where(F.array_contains(offered, F.col("case.hidden"))).select("case.hidden", F.lit("bestseller_hits"))
+    tried = cases.select("hidden", F.lit("cases")).union(sold).union(found).toDF("item", "kind")
+    return tried.groupBy("item").agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("cases", "hits", "bestseller_hits")))
 
 
 def top_rules_per_consequent(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:

@@ -38,3 +38,7 @@ def test_rules_do_not_depend_on_blocks(spark, sf0001, monkeypatch):
 
 def test_recommendations_need_no_shuffle(spark, sf0001):
     assert "Exchange" not in plan_of(P.basket_recommendations(spark, sf0001))
+
+
+def test_backtest_joins_no_cases(spark, sf0001):
+    assert "Join" not in plan_of(P.basket_recommendation_backtest(spark, sf0001))
