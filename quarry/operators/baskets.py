@@ -358,14 +358,24 @@ def distinct_items_per_group(baskets: DataFrame, group: str, items: str = "items
     )
 
 
-def grouped_itemset_counts(baskets: DataFrame, group: str, items: str = "items", max_len: int = 3) -> DataFrame:
+def grouped_itemset_counts(
+    baskets: DataFrame, group: str, items: str = "items", max_len: int = 3, group_sizes: DataFrame | None = None, min_support: float = 0.0
+) -> DataFrame:
     """Baskets containing each itemset within each group: ``group, items, size, freq``.
 
-    The count is keyed on ``(group, itemset)`` with partial aggregation, so a
-    group holding a large share of the baskets is combined map-side.
+    With ``group_sizes`` (``group, n``: baskets per group), only itemsets that
+    ``ceil(min_support * n)`` of their group's baskets hold.  Otherwise the count
+    is keyed on ``(group, itemset)`` with partial aggregation, so a group
+    holding a large share of the baskets is combined map-side.
     """
-    subsets = basket_subsets(baskets.select(group, items), items=items, max_len=max_len, out="itemset")
-    counts = subsets.groupBy(group, "itemset").agg(F.count(F.lit(1)).alias("freq"))
+    if group_sizes is not None and min_support >= LEAST_SHARE:
+        least = F.ceil(F.lit(min_support) * F.col("n").cast("double"))
+        sizes = group_sizes.select(group, F.col("n").alias("total"), least.alias("least"))
+        rows = baskets.select(group, F.col(items).alias("itemset")).join(broadcast_if_small(sizes), group)
+        counts = frequent_by_group(rows, group, "itemset", max_len)
+    else:
+        subsets = basket_subsets(baskets.select(group, items), items=items, max_len=max_len, out="itemset")
+        counts = subsets.groupBy(group, "itemset").agg(F.count(F.lit(1)).alias("freq"))
     return counts.select(group, F.col("itemset").alias("items"), F.size("itemset").alias("size"), "freq")
 
 

@@ -228,7 +228,7 @@ def basket_rules_by_store(spark: SparkSession, tables_dir: str, min_support: flo
     ``N_store`` counts the store's non-empty baskets, so the large hub store's
     buying patterns can be compared with the rest.
     """
-    baskets = checkout_baskets(spark, tables_dir)
+    baskets = stored_baskets(spark, tables_dir)
     sizes = baskets.groupBy("store_id").agg(F.count(F.lit(1)).alias("n"))
-    counts = B.grouped_itemset_counts(baskets, "store_id")
+    counts = B.grouped_itemset_counts(baskets, "store_id", group_sizes=sizes, min_support=min_support)
     return B.grouped_association_rules(counts, sizes, "store_id", min_support)

@@ -42,3 +42,13 @@ def test_recommendations_need_no_shuffle(spark, sf0001):
 
 def test_backtest_joins_no_cases(spark, sf0001):
     assert "Join" not in plan_of(P.basket_recommendation_backtest(spark, sf0001))
+
+
+def test_group_counts_with_a_floor_match_all_counts(spark, sf0001, small_blocks):
+    baskets = P.checkout_baskets(spark, sf0001).withColumn("store_id", F.when(F.col("store_id") == 101, 1).otherwise(2))
+    sizes = {r.store_id: r["count"] for r in baskets.groupBy("store_id").count().collect()}
+    every = B.grouped_itemset_counts(baskets, "store_id").collect()
+    want = sorted(tuple(r) for r in every if r.freq >= math.ceil(0.02 * sizes[r.store_id]))
+    per_store = spark.createDataFrame(list(sizes.items()), "store_id int, n long")
+    found = B.grouped_itemset_counts(baskets, "store_id", group_sizes=per_store, min_support=0.02)
+    assert sorted(tuple(r) for r in found.collect()) == want
