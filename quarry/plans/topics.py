@@ -9,8 +9,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import LDAModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import topics as TP
 from quarry.plans.messages import message_vectors
@@ -65,8 +66,13 @@ def topic_term_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_fit_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log likelihood and log perplexity of the corpus under the fitted model."""
+    """Log likelihood and log perplexity of the corpus under the fitted model.
+
+    The perplexity is the likelihood per unit of term weight, so the topics of
+    each message are inferred once for both.
+    """
     fit = fit_message_topics(spark, tables_dir)
     ll = float(fit.model.logLikelihood(fit.corpus))
-    lp = float(fit.model.logPerplexity(fit.corpus))
-    return spark.createDataFrame([(fit.corpus.count(), ll, lp)], "documents long, log_likelihood double, log_perplexity double")
+    weight = F.aggregate(vector_to_array("features"), F.lit(0.0), lambda total, x: total + x)
+    documents, total = fit.corpus.agg(F.count("*"), F.sum(weight)).first()
+    return spark.createDataFrame([(documents, ll, -ll / total)], "documents long, log_likelihood double, log_perplexity double")

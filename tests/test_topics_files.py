@@ -39,6 +39,14 @@ def test_topic_fit_metrics(spark, sf0001):
     assert m.log_likelihood < 0 and m.log_perplexity > 0 and m.documents > 0
 
 
+def test_topic_fit_metrics_infer_topics_once(spark, sf0001, monkeypatch):
+    fit = topics.fit_message_topics(spark, sf0001)
+    want = fit.model.logPerplexity(fit.corpus)
+    monkeypatch.setattr(topics, "fit_message_topics", lambda *_: fit)
+    monkeypatch.setattr(type(fit.model), "logPerplexity", None)
+    assert abs(topics.topic_fit_metrics(spark, sf0001).first().log_perplexity - want) < 1e-9
+
+
 def test_whole_files_round_trip(spark, out_dir):
     # made-up text lines for the round trip
     df = spark.createDataFrame([("alpha beta",), ("gamma",), ("δέλτα",)], "value string").coalesce(1)
