@@ -358,6 +358,11 @@ def distinct_items_per_group(baskets: DataFrame, group: str, items: str = "items
     )
 
 
+# In a group so small that fewer baskets make an itemset frequent, nearly all
+# itemsets are, and listing them is faster than mining.
+MIN_MINED_COUNT = 5
+
+
 def grouped_itemset_counts(
     baskets: DataFrame, group: str, items: str = "items", max_len: int = 3, group_sizes: DataFrame | None = None, min_support: float = 0.0
 ) -> DataFrame:
@@ -372,7 +377,10 @@ def grouped_itemset_counts(
         least = F.ceil(F.lit(min_support) * F.col("n").cast("double"))
         sizes = group_sizes.select(group, F.col("n").alias("total"), least.alias("least"))
         rows = baskets.select(group, F.col(items).alias("itemset")).join(broadcast_if_small(sizes), group)
-        counts = frequent_by_group(rows, group, "itemset", max_len)
+        few = F.col("least") < MIN_MINED_COUNT
+        subsets = basket_subsets(rows.where(few).drop("total"), items="itemset", max_len=max_len, out="itemset")
+        counted = subsets.groupBy(group, "itemset", "least").agg(F.count(F.lit(1)).alias("freq")).where("freq >= least").drop("least")
+        counts = frequent_by_group(rows.where(~few), group, "itemset", max_len).unionByName(counted)
     else:
         subsets = basket_subsets(baskets.select(group, items), items=items, max_len=max_len, out="itemset")
         counts = subsets.groupBy(group, "itemset").agg(F.count(F.lit(1)).alias("freq"))
