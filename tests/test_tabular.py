@@ -192,6 +192,16 @@ def test_forest_tuning_reports_grid_and_best(spark, sf0001):
     assert chosen[0].validated_auc == max(r.validated_auc for r in grid)
 
 
+def test_forest_tuning_fits_few_applications_in_one_partition(spark, sf0001, monkeypatch):
+    def fit(tuner, data):
+        train, _ = tuner._kFold(data)[0]
+        raise RuntimeError(f"{train.cache().rdd.getNumPartitions()} partitions")
+
+    monkeypatch.setattr(credit.CrossValidator, "fit", fit)
+    with pytest.raises(RuntimeError, match="^1 partitions"):
+        credit.credit_forest_tuning(spark, sf0001)
+
+
 def test_point_writers_split_rows(spark, odd_dir, out_dir):
     ok, bad = tumors.run_labeled_points(spark, odd_dir, out_dir, "diagnosis")
     total = tumors.diagnosis_split(spark, odd_dir)
