@@ -68,8 +68,8 @@ def validation_rules() -> list[tuple[str, Column]]:
     ]
 
 
-def normalise(raw: DataFrame) -> DataFrame:
-    """Typed flight records with normalised airports and the delay label (not yet validated)."""
+def normalise(raw: DataFrame, *more: str) -> DataFrame:
+    """Typed flight records with normalised airports and the delay label (not yet validated), and ``more`` columns as they are."""
     return raw.select(
         "flight_id",
         threshold_label("dep_delay", 60.0).alias("label"),
@@ -84,7 +84,7 @@ def normalise(raw: DataFrame) -> DataFrame:
         airport_code("dest").alias("dest"),
         "dep_delay",
         "loaded_at",
-        "fl_date",
+        *more,
     )
 
 
@@ -193,7 +193,7 @@ def flight_delay_history(spark: SparkSession, tables_dir: str, days: int = 30) -
     the features hold nothing that a forecast made the night before could not
     have used.  Without such flights the share is null.
     """
-    flights = normalise(distinct_flights(spark, tables_dir)).where(first_failure(validation_rules()).isNull())
+    flights = normalise(distinct_flights(spark, tables_dir), "fl_date").where(first_failure(validation_rules()).isNull())
     delivered = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
     flights = stage_table(flights.select("flight_id", "label", "fl_date", "carrier", "origin", delivered.alias("delivered")), "dated-flights")
     found = flights.select("flight_id", "label", "fl_date", "carrier", "origin")
@@ -288,7 +288,7 @@ def flight_delay_backtest(spark: SparkSession, tables_dir: str, out_dir: str, pa
     ``months/``.  Flights without a date are never forecast, and those without a
     delivery time never learned from.
     """
-    flights = normalise(distinct_flights(spark, tables_dir)).where(first_failure(validation_rules()).isNull())
+    flights = normalise(distinct_flights(spark, tables_dir), "fl_date").where(first_failure(validation_rules()).isNull())
     delivered = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
     known = F.when(F.col("fl_date").isNotNull() & delivered.isNotNull(), F.greatest("fl_date", delivered))
     flights = flights.withColumns({"month": F.trunc("fl_date", "MM"), "known_from": F.add_months(F.trunc(known, "MM"), 1)})

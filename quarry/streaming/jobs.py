@@ -84,7 +84,7 @@ def run_airport_daily_delays(spark: SparkSession, folder: str, work: str, name:
     """
     prefer_rocksdb_state(spark)
     rows = table_stream(spark, folder, name, max_files_per_trigger).dropDuplicates(["flight_id"])
-    flights = FL.normalise(rows).where(first_failure(FL.validation_rules()).isNull())
+    flights = FL.normalise(rows, "fl_date").where(first_failure(FL.validation_rules()).isNull())
     days = flights.groupBy("fl_date", "origin").agg(F.count(F.lit(1)).alias("flights"), F.sum(F.col("label").cast("long")).alias("delayed"))
     writer = days.writeStream.outputMode("update").option("checkpointLocation", f"{work}/checkpoint").foreachBatch(snapshot_writer(f"{work}/days"))
     run_available(writer)
