@@ -131,7 +131,9 @@ def letter_readings(spark: SparkSession, tables_dir: str, out_dir: str, seed: in
     samples = rows.withColumn("label", ordinal_label("letter")).select("sample_id", "letter", "label", shape.alias("shape"), part.alias("part"))
     samples = stage_table(samples, "letter-samples").withColumn("features", to_vector("shape"))
 
-    model = ML.forest(trees=60, max_depth=14, seed=seed).fit(samples.where("part = 'fit'"))
+    # Deep trees: keep each row's node id between passes instead of re-walking the tree.
+    forest = ML.forest(trees=60, max_depth=14, seed=seed).setCacheNodeIds(True).setMaxMemoryInMB(512)
+    model = forest.fit(samples.where("part = 'fit'"))
     read = model.transform(samples).withColumn("confidence", F.array_max(vector_to_array("probability")))
     threshold = confidence_threshold(read.where("part = 'threshold'"))
     reading = F.element_at(F.array(*[F.lit(x) for x in LETTERS]), F.col("prediction").cast("int") + 1)
