@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
@@ -228,9 +229,14 @@ def fit_tree(train: DataFrame, seed: int = SPLIT_SEED, fraction: float = 0.15, m
     """A delay tree learned from accepted flights, and the rebalanced flights it was fitted on."""
     from pyspark.ml import Pipeline
 
+    indexes = Pipeline(stages=feature_stages()).fit(train)
     # Slots with few values, such as weekday and carrier, are split as categories.
-    encoder = Pipeline(stages=[*feature_stages(), FE.index_categoricals("features", "slots", max_categories=20)]).fit(train)
-    balanced = downsample_class(encoder.transform(train), "flight_id", "label", 0.0, fraction, DOWNSAMPLE_SEED)
+    inputs = [c.removesuffix("_code") for c in FEATURE_SLOTS]
+    slots = FE.index_categoricals("features", "slots", max_categories=20).fit(indexes.transform(FE.every_value(train, inputs)))
+    encoder = PipelineModel(stages=[*indexes.stages, slots])
+    # Rebalanced before they are encoded, and stored, as the tree goes over them several times.
+    balanced = encoder.transform(downsample_class(train, "flight_id", "label", 0.0, fraction, DOWNSAMPLE_SEED))
+    balanced = stage_table(balanced.select("flight_id", "label", "slots"), "balanced-flights")
     tree = ML.decision_tree(max_depth=max_depth, max_bins=max_bins, seed=seed, features="slots").fit(balanced)
     return PipelineModel(stages=[*encoder.stages, tree]), balanced
 
@@ -305,8 +311,10 @@ def flight_delay_backtest(spark: SparkSession, tables_dir: str, out_dir: str, pa
             write_table(scored, f"{out_dir}/forecasts/month={month}")
 
     write_table(spark.createDataFrame([], FORECAST_COLUMNS), f"{out_dir}/forecasts", partition_by=["month"])
+    # A target for each month, as threads that share one also share, and overwrite, Spark's properties of the running query.
+    forecasts = [inheritable_thread_target(spark)(partial(forecast, month)) for month in months]
     with ThreadPool(parallelism) as pool:
-        pool.map(inheritable_thread_target(spark)(forecast), months)
+        pool.map(lambda run: run(), forecasts, chunksize=1)
     late, flagged = F.col("label") == 1.0, F.col("prediction") == 1.0
     forecasts = spark.read.schema(FORECAST_COLUMNS).parquet(f"{out_dir}/forecasts")
     summary = forecasts.groupBy("month", "train_flights").agg(

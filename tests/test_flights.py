@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+import threading
+import time
 
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from quarry.operators import features as FE
 from quarry.plans import flights as P
 from quarry.plans import flights_sql as S
 from tests.helpers import assert_matches_sql, duck, rows_of
@@ -147,3 +150,37 @@ def test_monthly_backtest_learns_only_from_what_was_known(spark, sf001, out_dir)
     assert forecasts.count() == forecasts.select("flight_id").distinct().count() == total.flights
     assert forecasts.where("prediction = 1 AND label = 1").count() == total.hits
     assert total.hits / total.flagged >= 1.05 * total.delayed / total.flights
+
+
+def test_every_value_of_a_column_is_kept_in_few_rows(spark):
+    rows = spark.createDataFrame([(k % 7, f"v{k % 3}") for k in range(100)], "a int, b string")
+    kept = FE.every_value(rows, ["a", "b"]).collect()
+    assert len(kept) == 7
+    assert {r.a for r in kept} == set(range(7)) and {r.b for r in kept} == {"v0", "v1", "v2"}
+
+
+def test_tree_passes_over_stored_rebalanced_flights(spark, sf0001):
+    train = P.flight_delay_labels(spark, sf0001)
+    model, balanced = P.fit_tree(train)
+    assert balanced.inputFiles() and all("balanced-flights" in f for f in balanced.inputFiles())
+    over_all = FE.index_categoricals("features", "slots", max_categories=20).fit(PipelineModel(model.stages[:-2]).transform(train))
+    assert model.stages[-2].categoryMaps == over_all.categoryMaps
+
+
+def test_monthly_forecasts_do_not_share_query_properties(spark, sf0001, out_dir, monkeypatch):
+    kept = []
+
+    class Never:
+        def transform(self, flights):
+            return flights.withColumn("prediction", F.lit(0.0))
+
+    def fit(train):
+        own = str(len(kept)) + threading.current_thread().name
+        spark.sparkContext.setLocalProperty("test.month", own)
+        time.sleep(0.3)
+        kept.append(spark.sparkContext.getLocalProperty("test.month") == own)
+        return Never(), train
+
+    monkeypatch.setattr(P, "fit_tree", fit)
+    P.flight_delay_backtest(spark, sf0001, out_dir)
+    assert len(kept) > 1 and all(kept)
