@@ -147,7 +147,9 @@ def run_flight_scoring(spark: SparkSession, folder: str, work: str, model_path:
     """
     prefer_rocksdb_state(spark)
     model = PipelineModel.load(model_path)
-    rows = table_stream(spark, folder, name, max_files_per_trigger).dropDuplicates(["flight_id"])
+    rows = table_stream(spark, folder, name, max_files_per_trigger)
+    # Rows are shuffled by id, so columns that no later step reads are dropped first.
+    rows = rows.drop("fl_date", "flight_num", "arr_delay_minutes", "distance", "cancelled").dropDuplicates(["flight_id"])
     tagged = FL.normalise(rows).withColumn("rule", first_failure(FL.validation_rules()))
 
     def write(batch: DataFrame, batch_id: int) -> None:
